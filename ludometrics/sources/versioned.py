@@ -1,0 +1,157 @@
+"""Tables replaced atomically by commit markers.
+
+Plain Parquet folders cannot be replaced atomically: an overwrite deletes the
+old files before the new ones are complete, so a job that stops part way
+leaves a half-written table. Here every write goes to a new folder under
+``<path>/_data/<version>`` and becomes visible only when a commit marker
+``<path>/_commits/<version>`` listing the table's data folders is written
+after it. Readers use the newest marker, so a table is always either the old
+or the new one. Nothing is deleted; old versions stay until an operator
+removes them.
+
+A commit lists data folders. For a table partitioned by a column each folder
+is one partition, which lets a refresh swap only some partitions.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_MARKER_SCHEMA = (
+    "version string, parts array<string>, partition_column string, partition_values array<string>, "
+    "partition_type string"
+)
+
+
+def new_version() -> str:
+    """A version id that sorts by creation time."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+class VersionedTable:
+    """A table at ``path`` stored as Parquet (or JSON lines with ``fmt='json'``)."""
+
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", options: dict[str, str] | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.fmt = fmt
+        self.options = options or {}
+
+    # -- reading -----------------------------------------------------------
+    def current(self):
+        """The newest commit marker as a Row, or None for an empty table."""
+        try:
+            markers = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self.path}/_commits/*")
+        except Exception:
+            return None
+        # One row per commit of this table: small, and only the newest is kept.
+        rows = markers.orderBy(F.desc("version")).limit(1).collect()
+        return rows[0] if rows else None
+
+    def exists(self) -> bool:
+        return self.current() is not None
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The committed rows of the table."""
+        marker = self.current()
+        if marker is None:
+            raise FileNotFoundError(f"no committed version at {self.path}")
+        if not marker.parts:
+            if schema is None:
+                raise ValueError(f"{self.path} is committed empty; pass its schema")
+            return self.spark.createDataFrame([], schema)
+        col = marker.partition_column
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if not col:
+            return reader.format(self.fmt).load(list(marker.parts))
+        # Partition folders of one version share a base folder; each version
+        # is read once with partition discovery, so the plan stays small.
+        by_base: dict[str, list[str]] = {}
+        for folder in marker.parts:
+            by_base.setdefault(folder.rsplit("/", 1)[0], []).append(folder)
+        parts = [
+            self.spark.read.option("basePath", base).parquet(*folders)
+            .withColumn(col, F.col(col).cast(marker.partition_type))
+            for base, folders in sorted(by_base.items())
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.select(*(schema.fieldNames() if schema is not None else out.columns))
+
+    # -- writing -----------------------------------------------------------
+    def _commit(self, version: str, parts: list[str], partition_column: str | None = None,
+                partition_values: list[str] | None = None, partition_type: str | None = None) -> str:
+        marker = self.spark.createDataFrame(
+            [(version, parts, partition_column, partition_values, partition_type)], _MARKER_SCHEMA
+        )
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version}")
+        return version
+
+    def _write(self, df: DataFrame, folder: str, partition_by: str | None, sort_by: list[str] | None) -> None:
+        out = df
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+        writer = out.write.mode("errorifexists").format(self.fmt)
+        if self.fmt == "parquet":
+            writer = writer.option("compression", "snappy")
+        writer = writer.options(**self.options)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.save(folder)
+
+    def _partition_folders(self, folder: str, column: str) -> tuple[list[str], list[str], str]:
+        # Partition values come from the folder listing of the new version
+        # (one value per partition folder, so this stays small).
+        written = self.spark.read.parquet(folder)
+        values = sorted(str(r[0]) for r in written.select(column).distinct().collect())
+        return [f"{folder}/{column}={v}" for v in values], values, written.schema[column].dataType.simpleString()
+
+    def replace(self, df: DataFrame, partition_by: str | None = None, sort_by: list[str] | None = None) -> str:
+        """Make ``df`` the whole table in one commit."""
+        version = new_version()
+        folder = f"{self.path}/_data/{version}"
+        if partition_by and df.isEmpty():
+            return self._commit(version, [], partition_by, [], None)
+        self._write(df, folder, partition_by, sort_by)
+        if partition_by:
+            parts, values, ptype = self._partition_folders(folder, partition_by)
+            return self._commit(version, parts, partition_by, values, ptype)
+        return self._commit(version, [folder])
+
+    def append(self, df: DataFrame) -> str:
+        """Add ``df``'s rows to the table in one commit (unpartitioned tables)."""
+        marker = self.current()
+        version = new_version()
+        folder = f"{self.path}/_data/{version}"
+        self._write(df, folder, None, None)
+        base = list(marker.parts) if marker is not None else []
+        return self._commit(version, base + [folder])
+
+    def replace_partitions(self, df: DataFrame, column: str, values: list[str],
+                           sort_by: list[str] | None = None) -> str:
+        """Swap the partitions in ``values`` for ``df``'s rows, keeping the others.
+
+        A value in ``values`` for which ``df`` has no rows ends up with no
+        partition at all; rerunning with the same input changes nothing.
+        """
+        marker = self.current()
+        if marker is None or marker.partition_column != column:
+            raise ValueError(f"{self.path} is not partitioned by {column}")
+        wanted = {str(v) for v in values}
+        kept = [(p, v) for p, v in zip(marker.parts, marker.partition_values) if v not in wanted]
+        version = new_version()
+        folder = f"{self.path}/_data/{version}"
+        self._write(df, folder, column, sort_by)
+        if df.isEmpty():
+            fresh = []
+        else:
+            new_parts, new_values, _ = self._partition_folders(folder, column)
+            fresh = [(p, v) for p, v in zip(new_parts, new_values) if v in wanted]
+        merged = sorted(kept + fresh, key=lambda pv: pv[1])
+        return self._commit(version, [p for p, _ in merged], column, [v for _, v in merged], marker.partition_type)
