@@ -24,7 +24,11 @@ from pyspark.sql.types import DecimalType
 
 from ludometrics.functions import MONEY, money, money_sum, ratio
 
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero():
+    """Money zero."""
+    return F.lit(0).cast(MONEY)
 
 
 def report(df: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def daily_ads(ads: DataFrame) -> DataFrame:
     return ads.groupBy("event_date", "user_pseudo_id").agg(
         F.count_if(name == "ad_request").alias("ad_request_count"),
         F.count_if(name == "ad_impression").alias("ad_impression_count"),
-        F.coalesce(money_sum(F.when(name == "ad_revenue", F.col("revenue_usd"))), ZERO).alias("ad_revenue_usd"),
+        F.coalesce(money_sum(F.when(name == "ad_revenue", F.col("revenue_usd"))), _zero()).alias("ad_revenue_usd"),
     )
 
 
@@ -68,7 +72,7 @@ def daily_purchases(purchases: DataFrame) -> DataFrame:
     """Per (date, player) of the purchase log: purchase count and amount paid."""
     return purchases.groupBy("event_date", "user_pseudo_id").agg(
         F.count(F.lit(1)).alias("iap_purchase_count"),
-        F.coalesce(money_sum("price_usd"), ZERO).alias("iap_revenue_usd"),
+        F.coalesce(money_sum("price_usd"), _zero()).alias("iap_revenue_usd"),
     )
 
 
@@ -126,9 +130,9 @@ def revenue_daily(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) ->
         F.sum("gp").alias("gameplay_event_count"),
         F.sum("req").alias("ad_request_count"),
         F.sum("imp").alias("ad_impression_count"),
-        F.coalesce(money_sum("ad_rev"), ZERO).alias("ad_revenue_usd"),
+        F.coalesce(money_sum("ad_rev"), _zero()).alias("ad_revenue_usd"),
         F.sum("iap_n").alias("iap_purchase_count"),
-        F.coalesce(money_sum("iap_rev"), ZERO).alias("iap_revenue_usd"),
+        F.coalesce(money_sum("iap_rev"), _zero()).alias("iap_revenue_usd"),
     )
     known = F.col("user_pseudo_id").isNotNull()
 
@@ -143,9 +147,9 @@ def revenue_daily(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) ->
         measure("gameplay_event_count", lzero),
         measure("ad_request_count", lzero),
         measure("ad_impression_count", lzero),
-        measure("ad_revenue_usd", ZERO),
+        measure("ad_revenue_usd", _zero()),
         measure("iap_purchase_count", lzero),
-        measure("iap_revenue_usd", ZERO),
+        measure("iap_revenue_usd", _zero()),
     )
     return out.select(
         "*",
@@ -219,9 +223,9 @@ def players(daily: DataFrame, purchases: DataFrame) -> DataFrame:
         F.min("event_date").alias("first_seen_date"),
         F.max("event_date").alias("last_seen_date"),
         F.count_if(F.col("is_active_today")).alias("days_active"),
-        F.coalesce(money_sum("ad_revenue_usd"), ZERO).alias("total_ad_revenue_usd"),
-        F.coalesce(money_sum("iap_revenue_usd"), ZERO).alias("total_iap_revenue_usd"),
-        F.coalesce(money_sum("total_revenue_usd"), ZERO).alias("ltv_usd"),
+        F.coalesce(money_sum("ad_revenue_usd"), _zero()).alias("total_ad_revenue_usd"),
+        F.coalesce(money_sum("iap_revenue_usd"), _zero()).alias("total_iap_revenue_usd"),
+        F.coalesce(money_sum("total_revenue_usd"), _zero()).alias("ltv_usd"),
         F.coalesce(F.sum("iap_purchase_count"), F.lit(0).cast("long")).alias("total_iap_purchases"),
         F.min(F.when(F.col("is_paying_today"), F.col("event_date"))).alias("first_purchase_date"),
         F.max("label").alias("label"),
