@@ -193,7 +193,9 @@ def revenue_concentration(players_df: DataFrame) -> DataFrame:
     banded = ranks.groupBy(band.alias("band")).agg(
         F.sum("cnt").cast("long").alias("users"), F.sum("value_total").cast(MONEY).alias("revenue_usd")
     )
-    total = players_df.agg(money_sum("ltv_usd").alias("grand_total"))
+    # The total comes from the same ranked table, so the player table is
+    # computed once for the whole report.
+    total = ranks.agg(F.sum("value_total").cast(MONEY).alias("grand_total"))
     return banded.crossJoin(F.broadcast(total)).select(
         "band",
         "users",

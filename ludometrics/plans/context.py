@@ -1,8 +1,14 @@
 """Lazily built staged logs and marts of one dataset folder.
 
-A plan asks for what it needs; each piece is built once per context, so a
-plan that uses the daily fact twice uses one DataFrame and Spark can reuse
-its shuffle.
+A plan asks for what it needs; each piece is built once per context.
+
+Branches of one plan that read the daily fact or the player table push
+different filters and column sets into them, so Spark cannot reuse their
+shuffles and would rebuild them from the raw logs once per branch. Plans
+that consume the marts more than once therefore create the context with
+``share=True``: the daily fact and the player table are then materialised
+once with a reliable checkpoint in the shared ``spark.checkpoint.dir`` (which
+also cuts the lineage, so a lost executor does not replay the log scans).
 """
 
 from __future__ import annotations
@@ -12,13 +18,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ludometrics.operators import marts, staging
+from ludometrics.session import ensure_checkpoint_dir
 from ludometrics.sources.tables import LogTables
 
 
 class Marts:
     def __init__(self, spark: SparkSession, root: str, window: tuple[str, str] = staging.GAMEPLAY_WINDOW,
-                 max_offset: int = 30):
+                 max_offset: int = 30, share: bool = False):
         self.spark = spark
+        self.share = share
         self.root = root
         self.tables = LogTables(spark, root)
         self.window = window
@@ -36,13 +44,19 @@ class Marts:
     def purchases(self) -> DataFrame:
         return staging.stage_purchases(self.tables.iap_events)
 
+    def _shared(self, df: DataFrame) -> DataFrame:
+        if not self.share:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def daily(self) -> DataFrame:
-        return marts.revenue_daily(self.gameplay, self.ads, self.purchases)
+        return self._shared(marts.revenue_daily(self.gameplay, self.ads, self.purchases))
 
     @cached_property
     def players(self) -> DataFrame:
-        return marts.players(self.daily, self.purchases)
+        return self._shared(marts.players(self.daily, self.purchases))
 
     @cached_property
     def cohorts(self) -> DataFrame:

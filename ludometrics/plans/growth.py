@@ -14,23 +14,23 @@ from ludometrics.plans.sql_fragments import COHORTS, PLAYERS, REVENUE_DAILY, wit
 
 def assign_payer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Whale/dolphin/minnow by actual spend against exact percentiles."""
-    return report(segments.assign_payer_segments(Marts(spark, root).players))
+    return report(segments.assign_payer_segments(Marts(spark, root, share=True).players))
 
 
 def assign_payer_segments_approx(spark: SparkSession, root: str) -> DataFrame:
     """Spend segments with sketch-based percentile cutoffs."""
-    return report(segments.assign_payer_segments_approx(Marts(spark, root).players))
+    return report(segments.assign_payer_segments_approx(Marts(spark, root, share=True).players))
 
 
 def players_spend_segments(spark: SparkSession, root: str) -> DataFrame:
     """Player rows with segments from actual spend."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     return report(segments.with_spend_segments(m.players, segments.assign_payer_segments(m.players)))
 
 
 def windowed_ltv(spark: SparkSession, root: str) -> DataFrame:
     """Revenue within 7/30/90/365 days of first seen, fully observed windows only."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     return report(growth.windowed_ltv(spark, m.players, m.daily))
 
 
@@ -52,14 +52,14 @@ def metric_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_by_device_os(spark: SparkSession, root: str) -> DataFrame:
     """Retention cohorts split by each player's device operating system."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     dims = m.gameplay.groupBy("user_pseudo_id").agg(F.min("device_os").alias("device_os"))
     return growth.retention_by(m.players, m.daily, dims, ["device_os"], m.max_offset)
 
 
 def retention_by_country_tier(spark: SparkSession, root: str) -> DataFrame:
     """Retention cohorts split by the market tier of each player's country."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     countries = m.gameplay.groupBy("user_pseudo_id").agg(F.min(F.nullif(F.col("country"), F.lit(""))).alias("country"))
     dims = with_country_tier(countries, m.tables.country_tiers)
     out = growth.retention_by(m.players, m.daily, dims, ["tier"], m.max_offset)
@@ -81,7 +81,7 @@ def funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def first_session_profile(spark: SparkSession, root: str) -> DataFrame:
     """Day-0 play of D1 returners against churners."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     return growth.first_session_profile(m.players, m.daily, m.gameplay)
 
 
@@ -92,20 +92,20 @@ def assign_variant(spark: SparkSession, root: str) -> DataFrame:
 
 def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
     """Per-arm readout of the welcome bundle price test over first seven days."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     return report(experiments.experiment_readout(m.players, m.daily, m.purchases, m.tables.products))
 
 
 def test_sample_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Players per arm and days to read buyer-share lifts per product."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     sales = report(products.product_sales(m.tables.iap_events, m.players))
     return experiments.test_sample_sizes(spark, sales, m.players)
 
 
 def retention_test_sample_size(spark: SparkSession, root: str) -> DataFrame:
     """Players per arm and days to read a 4.6-point D1 retention lift."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     return experiments.retention_test_sample_size(mx.retention_at(m.cohorts, 1), m.players)
 
 

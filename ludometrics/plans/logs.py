@@ -40,7 +40,7 @@ def ad_events_with_tier(spark: SparkSession, root: str) -> DataFrame:
 
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
     """Buyers, purchases and revenue per product."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     return report(products.product_sales(m.tables.iap_events, m.players))
 
 

@@ -54,22 +54,22 @@ def whale_share_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_at(spark: SparkSession, root: str, n: int = 7) -> DataFrame:
     """Size-weighted day-7 retention."""
-    return mx.retention_at(Marts(spark, root).cohorts, n)
+    return mx.retention_at(Marts(spark, root, share=True).cohorts, n)
 
 
 def retention_curve(spark: SparkSession, root: str) -> DataFrame:
     """Size-weighted retention at every offset."""
-    return mx.retention_curve(Marts(spark, root).cohorts)
+    return mx.retention_curve(Marts(spark, root, share=True).cohorts)
 
 
 def retention_vs_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """D1/D7/D14/D30 retention against genre benchmarks."""
-    return mx.retention_vs_benchmark(spark, mx.retention_curve(Marts(spark, root).cohorts, [1, 7, 14, 30]))
+    return mx.retention_vs_benchmark(spark, mx.retention_curve(Marts(spark, root, share=True).cohorts, [1, 7, 14, 30]))
 
 
 def conditional_retention(spark: SparkSession, root: str) -> DataFrame:
     """D7/D1 and D30/D7 retention ratios."""
-    return mx.conditional_retention(spark, mx.retention_curve(Marts(spark, root).cohorts, [1, 7, 30]))
+    return mx.conditional_retention(spark, mx.retention_curve(Marts(spark, root, share=True).cohorts, [1, 7, 30]))
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +89,7 @@ def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Revenue share of the top 1/5/10/50% of players by LTV."""
-    return report(mx.revenue_concentration(Marts(spark, root).players))
+    return report(mx.revenue_concentration(Marts(spark, root, share=True).players))
 
 
 def revenue_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,7 @@ def revenue_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row glossary summary of the headline metrics."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     ltv = m.players.agg(ratio(F.sum("ltv_usd"), F.count(F.lit(1))).alias("ltv_per_user_usd"))
     parts = [
         mx.arpdau_pooled(m.daily).select("arpdau_usd"),

@@ -113,43 +113,43 @@ def _coverage(m: Marts) -> DataFrame:
 
 def check_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Every checked table is non-empty."""
-    return q.union_reports(_run(Marts(spark, root), [_row_checks("row_count")]))
+    return q.union_reports(_run(Marts(spark, root, share=True), [_row_checks("row_count")]))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Required columns have no NULLs."""
-    return q.union_reports(_run(Marts(spark, root), [_row_checks("not_null")]))
+    return q.union_reports(_run(Marts(spark, root, share=True), [_row_checks("not_null")]))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Mart keys are unique."""
-    return q.union_reports(_unique_checks(Marts(spark, root)))
+    return q.union_reports(_unique_checks(Marts(spark, root, share=True)))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Prices come from the price list and segment labels from their vocabularies."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     return q.union_reports([_price_check(m), *_run(m, [_row_checks("accepted")])])
 
 
 def check_failed_rows(spark: SparkSession, root: str) -> DataFrame:
     """No row meets a fail condition."""
-    return q.union_reports(_run(Marts(spark, root), [_row_checks("failed")]))
+    return q.union_reports(_run(Marts(spark, root, share=True), [_row_checks("failed")]))
 
 
 def check_metric_between(spark: SparkSession, root: str) -> DataFrame:
     """Raw whale share and paying conversion lie in their bands."""
-    return q.union_reports(_metric_checks(Marts(spark, root)))
+    return q.union_reports(_metric_checks(Marts(spark, root, share=True)))
 
 
 def check_date_coverage(spark: SparkSession, root: str) -> DataFrame:
     """The daily fact covers the expected window."""
-    return _coverage(Marts(spark, root))
+    return _coverage(Marts(spark, root, share=True))
 
 
 def quality_scan(spark: SparkSession, root: str, row_count_bands: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """The full report of every check; see ``run_quality_scan`` for the failing job."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     row_level = _run(m, [_row_checks(c, row_count_bands) if c == "row_count" else _row_checks(c)
                          for c in ("row_count", "not_null", "accepted", "failed")])
     return q.union_reports([*row_level, _price_check(m), *_unique_checks(m), *_metric_checks(m), _coverage(m)])
@@ -167,7 +167,7 @@ def run_quality_scan(spark: SparkSession, root: str, report_path: str | None = N
 
 def mart_column_tests(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen column tests declared on the marts."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     return q.union_reports([
         q.column_tests(m.daily, "revenue_daily",
                        ["event_date", "user_pseudo_id", "total_revenue_usd", "is_active_today", "is_paying_today"]),
@@ -179,7 +179,7 @@ def mart_column_tests(spark: SparkSession, root: str) -> DataFrame:
 
 def check_result(spark: SparkSession, root: str) -> DataFrame:
     """Analyst query results checked against their structural expectations."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     return q.union_reports([
         q.check_result(report(mx.arpdau_pooled(m.daily)), "arpdau_pooled", row_count_exact=1, column_count=3),
         q.check_result(mx.paying_conversion(m.players), "paying_conversion", row_count_exact=1, column_count=3),
