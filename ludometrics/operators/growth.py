@@ -49,27 +49,32 @@ def windowed_ltv(spark: SparkSession, players_df: DataFrame, daily: DataFrame,
     )
 
 
-def arpdau_breakdown(daily: DataFrame) -> DataFrame:
-    """Daily ARPDAU split into ad and purchase parts for payers and non-payers.
+def arpdau_breakdown(daily: DataFrame, by: str = "is_payer", attributes: DataFrame | None = None) -> DataFrame:
+    """Daily ARPDAU split into ad and purchase parts per player group, with day-on-day change.
 
-    Payer status is lifetime: a player with any paying day. It is derived from
-    the daily fact with a window keyed by player (one shuffle; a player has at
-    most one row per day) instead of joining the player table.
+    By default the group is lifetime payer status (a player with any paying
+    day), derived from the daily fact with a window keyed by player (one
+    shuffle; a player has at most one row per day) instead of joining the
+    player table. Other groupings (segment, country, tier) come from
+    ``attributes``, a table of ``user_pseudo_id`` and the column ``by``.
     """
     known = daily.where(F.col("user_pseudo_id").isNotNull())
-    flagged = known.withColumn("is_payer", F.max("is_paying_today").over(Window.partitionBy("user_pseudo_id")))
-    agg = flagged.groupBy("event_date", "is_payer").agg(
+    if attributes is None:
+        flagged = known.withColumn(by, F.max("is_paying_today").over(Window.partitionBy("user_pseudo_id")))
+    else:
+        flagged = known.join(attributes.select("user_pseudo_id", by), "user_pseudo_id", "left")
+    agg = flagged.groupBy("event_date", by).agg(
         F.count_if(F.col("is_active_today")).alias("dau"),
         money_sum("ad_revenue_usd").alias("ad"),
         money_sum("iap_revenue_usd").alias("iap"),
         money_sum("total_revenue_usd").alias("total"),
     )
     arpdau = ratio(F.col("total"), F.col("dau"))
-    # One row per (date, payer status): the series per status is small.
-    prev = F.lag(arpdau).over(Window.partitionBy("is_payer").orderBy("event_date"))
+    # One row per (date, group): each group's series is short.
+    prev = F.lag(arpdau).over(Window.partitionBy(by).orderBy("event_date"))
     return agg.select(
         "event_date",
-        "is_payer",
+        by,
         "dau",
         ratio(F.col("ad"), F.col("dau")).alias("ad_arpdau_usd"),
         ratio(F.col("iap"), F.col("dau")).alias("iap_arpdau_usd"),
@@ -177,10 +182,20 @@ def retention_by(players_df: DataFrame, daily: DataFrame, dims: DataFrame, dim_c
     )
 
 
+def _after(prev: str, within_us: int | None):
+    later = F.col("event_timestamp_us") > F.col(prev)
+    if within_us is None:
+        return later
+    return later & (F.col("event_timestamp_us") <= F.col(prev) + F.lit(within_us))
+
+
 def funnel(gameplay: DataFrame, purchases: DataFrame, steps: tuple[str, str] = ("session_start", "level_complete"),
-           final_step: str = "iap_purchase") -> DataFrame:
+           final_step: str = "iap_purchase", within_us: int | None = None) -> DataFrame:
     """Players reaching each ordered step, each strictly after the one before.
 
+    With ``within_us`` a step only counts when it comes at most that many
+    microseconds after the previous step.
+
     Step times are per-player minima, so each stage is an aggregation keyed by
     player (map-side combined) followed by a join on the player id; a player
     with a huge share of rows is split across tasks by adaptive skew handling.
@@ -191,12 +206,12 @@ def funnel(gameplay: DataFrame, purchases: DataFrame, steps: tuple[str, str] = (
         F.min("event_timestamp_us").alias("t1"))
     t2 = (
         known.where(F.col("event_name") == second_name).select("user_pseudo_id", "event_timestamp_us")
-        .join(t1, "user_pseudo_id").where(F.col("event_timestamp_us") > F.col("t1"))
+        .join(t1, "user_pseudo_id").where(_after("t1", within_us))
         .groupBy("user_pseudo_id").agg(F.min("event_timestamp_us").alias("t2"))
     )
     t3 = (
         purchases.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", "event_timestamp_us")
-        .join(t2, "user_pseudo_id").where(F.col("event_timestamp_us") > F.col("t2"))
+        .join(t2, "user_pseudo_id").where(_after("t2", within_us))
         .groupBy("user_pseudo_id").agg(F.min("event_timestamp_us").alias("t3"))
     )
     counts = [
@@ -266,3 +281,24 @@ def first_session_profile(players_df: DataFrame, daily: DataFrame, gameplay: Dat
         ratio(F.col("f0"), F.col("s0")).alias("day0_fail_start_ratio"),
         ratio(F.col("f1"), F.col("s1")).alias("later_fail_start_ratio"),
     )
+
+
+def traffic_source_ltv(players_df: DataFrame, gameplay: DataFrame) -> DataFrame:
+    """Players, payers and lifetime value per install traffic source.
+
+    A player's source is the smallest non-null source name and medium pair on
+    their gameplay rows; players without one form the NULL group.
+    """
+    sources = gameplay.groupBy("user_pseudo_id").agg(
+        F.min(F.when(F.col("traffic_source_name").isNotNull(),
+                     F.struct("traffic_source_name", "traffic_source_medium"))).alias("src"))
+    tagged = players_df.where(F.col("user_pseudo_id").isNotNull()).join(sources, "user_pseudo_id", "left")
+    agg = tagged.groupBy(F.col("src.traffic_source_name").alias("traffic_source_name"),
+                         F.col("src.traffic_source_medium").alias("traffic_source_medium")).agg(
+        F.count(F.lit(1)).alias("players"),
+        F.count_if(F.col("is_payer")).alias("payers"),
+        money_sum("ltv_usd").alias("total_ltv_usd"),
+    )
+    return agg.select("traffic_source_name", "traffic_source_medium", "players", "payers",
+                      ratio(F.col("payers"), F.col("players")).alias("conversion_rate"), "total_ltv_usd",
+                      ratio(F.col("total_ltv_usd"), F.col("players")).alias("avg_ltv_usd"))

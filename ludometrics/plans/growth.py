@@ -109,6 +109,12 @@ def retention_test_sample_size(spark: SparkSession, root: str) -> DataFrame:
     return experiments.retention_test_sample_size(mx.retention_at(m.cohorts, 1), m.players)
 
 
+def traffic_source_ltv(spark: SparkSession, root: str) -> DataFrame:
+    """Players, payers and LTV per install traffic source."""
+    m = Marts(spark, root)
+    return report(growth.traffic_source_ltv(m.players, m.gameplay))
+
+
 _SPEND = PLAYERS + """,
 spend AS (SELECT user_pseudo_id, total_iap_revenue_usd AS s FROM players WHERE is_payer AND user_pseudo_id IS NOT NULL),
 cuts AS (SELECT quantile_cont(CAST(s AS DOUBLE), 0.9) AS w, quantile_cont(CAST(s AS DOUBLE), 0.6) AS d FROM spend),
@@ -290,3 +296,15 @@ SELECT p1, p1 + 0.046 AS p2,
        2.0 * ceil(7.839999999999999 * (p1 * (1 - p1) + (p1 + 0.046) * (1 - (p1 + 0.046))) / (0.046 * 0.046))
            / installs_per_day AS days_to_read
 FROM p, installs WHERE p1 IS NOT NULL AND p1 + 0.046 < 1""")
+
+TRAFFIC_SOURCE_LTV_SQL = with_ctes(PLAYERS + """,
+src AS (
+    SELECT user_pseudo_id, MIN({'n': traffic_source_name, 'm': traffic_source_medium})
+               FILTER (WHERE traffic_source_name IS NOT NULL) AS s
+    FROM staged_gameplay GROUP BY 1
+)""", """
+SELECT s.s.n AS traffic_source_name, s.s.m AS traffic_source_medium, COUNT(*) AS players,
+       COUNT(*) FILTER (WHERE p.is_payer) AS payers, COUNT(*) FILTER (WHERE p.is_payer) / COUNT(*) AS conversion_rate,
+       CAST(SUM(p.ltv_usd) AS DOUBLE) AS total_ltv_usd, CAST(SUM(p.ltv_usd) AS DOUBLE) / COUNT(*) AS avg_ltv_usd
+FROM players p LEFT JOIN src s ON s.user_pseudo_id = p.user_pseudo_id
+WHERE p.user_pseudo_id IS NOT NULL GROUP BY 1, 2""")

@@ -100,6 +100,16 @@ def session_id_audit(spark: SparkSession, root: str) -> DataFrame:
     return activity.session_id_audit({"ad_events": t.ad_events, "iap_events": t.iap_events})
 
 
+def ad_network_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions, revenue and eCPM per ad network and placement."""
+    return report(ads.ad_network_yield(Marts(spark, root).tables.ad_events))
+
+
+def dau_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Active players and events per date and platform."""
+    return activity.dau_by_platform(Marts(spark, root).gameplay)
+
+
 _TIER = """
 tiered AS (
     SELECT a.*, CAST(COALESCE(t.tier, 3) AS INTEGER) AS tier
@@ -216,3 +226,15 @@ UNION ALL
 SELECT 'iap_events', COUNT(*), COUNT(*) FILTER (WHERE ga_session_id IS DISTINCT FROM {_SID})
 FROM iap_events WHERE user_pseudo_id IS NOT NULL
 """
+
+AD_NETWORK_YIELD_SQL = """
+SELECT ad_network, placement, COUNT(*) FILTER (WHERE event_name = 'ad_impression') AS impressions,
+       COALESCE(SUM(revenue_usd) FILTER (WHERE event_name = 'ad_revenue'), 0) AS revenue_usd,
+       1000.0 * COALESCE(SUM(revenue_usd) FILTER (WHERE event_name = 'ad_revenue'), 0)
+           / NULLIF(COUNT(*) FILTER (WHERE event_name = 'ad_impression'), 0) AS ecpm_usd
+FROM ad_events WHERE ad_network IS NOT NULL GROUP BY ad_network, placement
+"""
+
+DAU_BY_PLATFORM_SQL = with_ctes(STAGED_GAMEPLAY, """
+SELECT event_date, platform, COUNT(DISTINCT user_pseudo_id) AS active_players, COUNT(*) AS events
+FROM staged_gameplay GROUP BY event_date, platform""")
