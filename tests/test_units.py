@@ -260,3 +260,35 @@ def test_streaming_restart_counts_late_rows_once(spark, fixture_logs):
     run_revenue_daily_stream(spark, *paths, f"{base}/fact", f"{base}/ckpt")
     got = {(r.event_date, r.user_pseudo_id): r.gameplay_event_count for r in read_fact(spark, f"{base}/fact").collect()}
     assert got == {(D(2026, 3, 2), "u1"): 3, (D(2026, 3, 3), "u2"): 1}
+
+
+def test_approx_segments_within_rank_error(spark, data_dir):
+    from ludometrics.plans.context import Marts
+    m = Marts(spark, os.path.join(data_dir, "sf0.01"))
+    rows = segments.assign_payer_segments_approx(m.players).collect()
+    exact = {r.user_pseudo_id: r.payer_segment for r in segments.assign_payer_segments(m.players).collect()}
+    labels = [(float(r.spend_usd), r.payer_segment) for r in rows]
+    spends = sorted(x for x, _ in labels)
+    n = len(spends)
+    assert {r.user_pseudo_id for r in rows} == set(exact)
+    for allowed, qq in ((("whale",), 0.9), (("whale", "dolphin"), 0.6)):
+        cut = min(x for x, lab in labels if lab in allowed)
+        # Labels follow one cutoff: everyone at or above it has the label, nobody below.
+        assert all((lab in allowed) == (x >= cut) for x, lab in labels)
+        pos = qq * (n - 1)
+        assert min(abs(i - pos) for i, x in enumerate(spends) if x == cut) <= 0.01 * n + 1
+
+
+def test_funnel_brute_force_with_time_limit(spark):
+    from ludometrics.operators.growth import funnel
+    game = [
+        ("a", 10, "session_start"), ("a", 20, "level_complete"), ("a", 5, "level_complete"),
+        ("b", 10, "session_start"), ("b", 10, "level_complete"),  # same microsecond does not advance
+        ("c", 10, "session_start"), ("c", 500, "level_complete"),
+    ]
+    g = spark.createDataFrame(game, "user_pseudo_id string, event_timestamp_us long, event_name string")
+    p = spark.createDataFrame([("a", 25), ("c", 600)], "user_pseudo_id string, event_timestamp_us long")
+    no_limit = [r.users for r in funnel(g, p).orderBy("step_number").collect()]
+    assert no_limit == [3, 2, 2]
+    limited = [r.users for r in funnel(g, p, within_us=100).orderBy("step_number").collect()]
+    assert limited == [3, 1, 1]
