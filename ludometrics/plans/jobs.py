@@ -43,6 +43,16 @@ def _mart_column_tests(daily: DataFrame, players_df: DataFrame, cohorts: DataFra
     ])
 
 
+def by_date_and_player(daily: DataFrame) -> DataFrame:
+    """Range-partition the fact by (date, player) before a date-partitioned write.
+
+    Each task then holds a contiguous slice of one or a few dates, so every
+    date gets a handful of large files sorted by player instead of one small
+    file per task, and a busy date is still split across several tasks.
+    """
+    return daily.repartitionByRange("event_date", "user_pseudo_id")
+
+
 def write_marts(spark: SparkSession, daily: DataFrame, purchases: DataFrame, out: str,
                 max_offset: int = 30) -> dict[str, VersionedTable]:
     """Write the daily fact, then players and cohorts built from the written fact.
@@ -54,7 +64,7 @@ def write_marts(spark: SparkSession, daily: DataFrame, purchases: DataFrame, out
     """
     root = out.rstrip("/")
     fact = VersionedTable(spark, f"{root}/revenue_daily")
-    fact.replace(daily, partition_by="event_date", sort_by=["user_pseudo_id"])
+    fact.replace(by_date_and_player(daily), partition_by="event_date", sort_by=["user_pseudo_id"])
     stored = fact.read()
     players_df = marts.players(stored, purchases)
     pl = VersionedTable(spark, f"{root}/players")
@@ -83,11 +93,10 @@ def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def late_rows(gameplay: DataFrame, since: dt.date) -> DataFrame:
+def is_late(since: dt.date):
     """Staged rows that came late (shard date after the timestamp's UTC date) on shards from ``since``."""
-    return gameplay.where(
-        (F.col("event_date") > F.to_date("event_timestamp")) & (F.col("event_date") >= F.lit(since))
-    )
+    late = (F.col("event_date") > F.to_date("event_timestamp")) & (F.col("event_date") >= F.lit(since))
+    return F.coalesce(late, F.lit(False))
 
 
 def refresh_dates(spark: SparkSession, fact: VersionedTable, gameplay: DataFrame, ads: DataFrame,
@@ -105,7 +114,8 @@ def refresh_dates(spark: SparkSession, fact: VersionedTable, gameplay: DataFrame
         return df.where(F.col("event_date").isin(wanted))
 
     fresh = marts.revenue_daily(only(gameplay), only(ads), only(purchases))
-    fact.replace_partitions(fresh, "event_date", [d.isoformat() for d in dates], sort_by=["user_pseudo_id"])
+    fact.replace_partitions(by_date_and_player(fresh), "event_date", [d.isoformat() for d in dates],
+                            sort_by=["user_pseudo_id"])
     return fact
 
 
@@ -116,11 +126,11 @@ def refresh_revenue_daily(spark: SparkSession, root: str, out: str | None = None
     """
     dest = (out or scratch_path(spark, "refresh")).rstrip("/")
     m = Marts(spark, root)
-    held_back = late_rows(m.gameplay, REFRESH_FROM)
-    stale_gameplay = m.gameplay.exceptAll(held_back)
+    held_back = m.gameplay.where(is_late(REFRESH_FROM))
+    stale_gameplay = m.gameplay.where(~is_late(REFRESH_FROM))
     stale = marts.revenue_daily(stale_gameplay, m.ads, m.purchases)
     fact = VersionedTable(spark, f"{dest}/revenue_daily")
-    fact.replace(stale, partition_by="event_date", sort_by=["user_pseudo_id"])
+    fact.replace(by_date_and_player(stale), partition_by="event_date", sort_by=["user_pseudo_id"])
     # One row per touched shard date: a short list.
     dates = [r[0] for r in held_back.select("event_date").distinct().collect()]
     refresh_dates(spark, fact, m.gameplay, m.ads, m.purchases, dates)
