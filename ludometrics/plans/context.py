@@ -18,8 +18,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ludometrics.operators import marts, staging
+from ludometrics.schemas import PLAYERS_COLUMNS, RETENTION_COHORTS_COLUMNS, REVENUE_DAILY_COLUMNS
 from ludometrics.session import ensure_checkpoint_dir
 from ludometrics.sources.tables import LogTables
+from ludometrics.sources.versioned import VersionedTable
 
 
 class Marts:
@@ -61,3 +63,31 @@ class Marts:
     @cached_property
     def cohorts(self) -> DataFrame:
         return marts.retention_cohorts(self.players, self.daily, self.max_offset)
+
+
+class StoredMarts(Marts):
+    """Marts read from the versioned tables a mart build wrote under ``store``.
+
+    Reports run this way scan the stored daily fact (pruned by date
+    partition) and player table instead of rebuilding them from the logs;
+    staged logs are still read from ``root`` when a report needs them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, store: str, **kwargs):
+        super().__init__(spark, root, **kwargs)
+        self.store = store.rstrip("/")
+
+    def _stored(self, name: str) -> DataFrame:
+        return VersionedTable(self.spark, f"{self.store}/{name}").read()
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return self._stored("revenue_daily").select(*REVENUE_DAILY_COLUMNS)
+
+    @cached_property
+    def players(self) -> DataFrame:
+        return self._stored("players").select(*PLAYERS_COLUMNS)
+
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        return self._stored("retention_cohorts").select(*RETENTION_COHORTS_COLUMNS)

@@ -308,3 +308,57 @@ SELECT s.s.n AS traffic_source_name, s.s.m AS traffic_source_medium, COUNT(*) AS
        CAST(SUM(p.ltv_usd) AS DOUBLE) AS total_ltv_usd, CAST(SUM(p.ltv_usd) AS DOUBLE) / COUNT(*) AS avg_ltv_usd
 FROM players p LEFT JOIN src s ON s.user_pseudo_id = p.user_pseudo_id
 WHERE p.user_pseudo_id IS NOT NULL GROUP BY 1, 2""")
+
+EXPERIMENT_READOUT_SQL = with_ctes(COHORTS + """,
+arms AS (
+    SELECT p.user_pseudo_id, p.first_seen_date,
+           CASE WHEN ('0x' || left(md5('welcome_bundle_test:' || p.user_pseudo_id), 13))::BIGINT % 2 = 0
+                THEN 'control' ELSE 'treatment' END AS variant
+    FROM players p, horizon WHERE p.user_pseudo_id IS NOT NULL AND p.first_seen_date + 6 <= horizon.h
+),
+ladder AS (
+    SELECT product_id, LAG(product_id) OVER (ORDER BY price_usd, product_id) AS below,
+           LEAD(product_id) OVER (ORDER BY price_usd, product_id) AS above
+    FROM products WHERE on_sale
+),
+neighbours AS (
+    SELECT below AS product_id FROM ladder WHERE product_id = 'welcome_bundle' AND below IS NOT NULL
+    UNION SELECT above FROM ladder WHERE product_id = 'welcome_bundle' AND above IS NOT NULL
+),
+per_user AS (
+    SELECT a.user_pseudo_id, a.variant,
+           (SELECT SUM(d.total_revenue_usd) FROM revenue_daily d WHERE d.user_pseudo_id = a.user_pseudo_id
+              AND d.event_date - a.first_seen_date < 7) AS rev,
+           EXISTS (SELECT 1 FROM revenue_daily d WHERE d.user_pseudo_id = a.user_pseudo_id AND d.is_active_today
+                   AND d.event_date = a.first_seen_date + 1) AS d1,
+           EXISTS (SELECT 1 FROM revenue_daily d WHERE d.user_pseudo_id = a.user_pseudo_id AND d.is_active_today
+                   AND d.event_date = a.first_seen_date + 2) AS d2,
+           EXISTS (SELECT 1 FROM revenue_daily d WHERE d.user_pseudo_id = a.user_pseudo_id AND d.is_active_today
+                   AND d.event_date = a.first_seen_date + 7) AS d7,
+           EXISTS (SELECT 1 FROM staged_purchases i WHERE i.user_pseudo_id = a.user_pseudo_id
+                   AND i.product_id = 'welcome_bundle' AND i.event_date - a.first_seen_date < 7) AS bought,
+           (SELECT SUM(CAST(i.price_usd AS DECIMAL(28, 9))) FROM staged_purchases i
+            WHERE i.user_pseudo_id = a.user_pseudo_id AND i.product_id IN (SELECT product_id FROM neighbours)
+              AND i.event_date - a.first_seen_date < 7) AS nrev
+    FROM arms a
+),
+agg AS (
+    SELECT variant, COUNT(*) AS players, COALESCE(SUM(rev), 0) AS revenue_usd,
+           COUNT(*) FILTER (WHERE bought) AS buyers, COALESCE(SUM(nrev), 0) AS neighbour_revenue_usd,
+           COUNT(*) FILTER (WHERE d1) AS d1_users, COUNT(*) FILTER (WHERE d2) AS d2_users,
+           COUNT(*) FILTER (WHERE d7) AS d7_users
+    FROM per_user GROUP BY variant
+),
+z AS (
+    SELECT (t.buyers / t.players - c.buyers / c.players)
+           / sqrt(((c.buyers + t.buyers) / (c.players + t.players))
+                  * (1 - (c.buyers + t.buyers) / (c.players + t.players)) * (1 / c.players + 1 / t.players))
+           AS z_conversion
+    FROM agg c, agg t WHERE c.variant = 'control' AND t.variant = 'treatment'
+)""", """
+SELECT variant, players, CAST(revenue_usd AS DOUBLE) AS revenue_usd,
+       CAST(revenue_usd AS DOUBLE) / players AS revenue_per_player_usd, buyers, buyers / players AS conversion_rate,
+       CAST(neighbour_revenue_usd AS DOUBLE) AS neighbour_revenue_usd, d1_users / players AS d1_retention,
+       d2_users / players AS d2_retention, d7_users / players AS d7_retention,
+       (SELECT z_conversion FROM z) AS z_conversion
+FROM agg""")

@@ -292,3 +292,19 @@ def test_funnel_brute_force_with_time_limit(spark):
     assert no_limit == [3, 2, 2]
     limited = [r.users for r in funnel(g, p, within_us=100).orderBy("step_number").collect()]
     assert limited == [3, 1, 1]
+
+
+def test_reports_from_stored_marts_match_rebuilt(spark, data_dir):
+    from ludometrics.operators import metrics as mx2
+    from ludometrics.plans.context import Marts, StoredMarts
+    from ludometrics.plans.jobs import build_marts
+    root = os.path.join(data_dir, "odd")
+    out = tempfile.mkdtemp(prefix="lm-marts-")
+    counts = {r.table_name: r.row_count for r in build_marts(spark, root, out).collect()}
+    stored, rebuilt = StoredMarts(spark, root, out), Marts(spark, root)
+    assert counts["players"] == rebuilt.players.count()
+    for fn in (lambda m: mx2.retention_curve(m.cohorts), lambda m: mx2.segment_summary(m.players),
+               lambda m: mx2.arpdau_daily(m.daily)):
+        got = sorted(tuple(r) for r in marts.report(fn(stored)).collect())
+        exp = sorted(tuple(r) for r in marts.report(fn(rebuilt)).collect())
+        assert got == exp
