@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ludometrics.functions import MONEY, money_sum, ratio
 from ludometrics.operators.marts import activity_horizon, retained_counts
+from ludometrics.operators.skew import skew_safe_join
 
 LTV_HORIZONS = [7, 30, 90, 365]
 
@@ -197,21 +198,22 @@ def funnel(gameplay: DataFrame, purchases: DataFrame, steps: tuple[str, str] = (
     microseconds after the previous step.
 
     Step times are per-player minima, so each stage is an aggregation keyed by
-    player (map-side combined) followed by a join on the player id; a player
-    with a huge share of rows is split across tasks by adaptive skew handling.
+    player (map-side combined) followed by a join on the player id. The joins
+    salt players holding a large share of the rows (a test device), so no
+    task receives all of one player's events.
     """
     first_name, second_name = steps
     known = gameplay.where(F.col("user_pseudo_id").isNotNull())
     t1 = known.where(F.col("event_name") == first_name).groupBy("user_pseudo_id").agg(
         F.min("event_timestamp_us").alias("t1"))
+    second = known.where(F.col("event_name") == second_name).select("user_pseudo_id", "event_timestamp_us")
     t2 = (
-        known.where(F.col("event_name") == second_name).select("user_pseudo_id", "event_timestamp_us")
-        .join(t1, "user_pseudo_id").where(_after("t1", within_us))
+        skew_safe_join(second, t1, "user_pseudo_id").where(_after("t1", within_us))
         .groupBy("user_pseudo_id").agg(F.min("event_timestamp_us").alias("t2"))
     )
+    buys = purchases.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", "event_timestamp_us")
     t3 = (
-        purchases.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", "event_timestamp_us")
-        .join(t2, "user_pseudo_id").where(_after("t2", within_us))
+        skew_safe_join(buys, t2, "user_pseudo_id").where(_after("t2", within_us))
         .groupBy("user_pseudo_id").agg(F.min("event_timestamp_us").alias("t3"))
     )
     counts = [

@@ -308,3 +308,13 @@ def test_reports_from_stored_marts_match_rebuilt(spark, data_dir):
         got = sorted(tuple(r) for r in marts.report(fn(stored)).collect())
         exp = sorted(tuple(r) for r in marts.report(fn(rebuilt)).collect())
         assert got == exp
+
+
+def test_skew_safe_join_equals_plain_join(spark):
+    from ludometrics.operators.skew import skew_safe_join
+    big = spark.createDataFrame([("hot", i) for i in range(3000)] + [(f"k{i}", i) for i in range(50)] + [(None, 1)],
+                                "k string, v long")
+    small = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k2", "B"), (None, "N")], "k string, w string")
+    got = sorted(tuple(r) for r in skew_safe_join(big, small, "k", share=0.01, salts=8).select("k", "v", "w").collect())
+    exp = sorted(tuple(r) for r in big.join(small, "k").select("k", "v", "w").collect())
+    assert got == exp and len(got) == 3002
