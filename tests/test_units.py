@@ -16,6 +16,7 @@ from ludometrics.functions import hash13, session_id
 from ludometrics.operators import export, marts, metrics as mx, quality as q, ranking, sampling, segments, staging
 from ludometrics.schemas import AD_EVENTS, GAME_EVENTS, IAP_EVENTS
 from ludometrics.sources.versioned import VersionedTable
+from tests.compare import assert_same_rows
 
 D = dt.date
 
@@ -318,3 +319,30 @@ def test_skew_safe_join_equals_plain_join(spark):
     got = sorted(tuple(r) for r in skew_safe_join(big, small, "k", share=0.01, salts=8).select("k", "v", "w").collect())
     exp = sorted(tuple(r) for r in big.join(small, "k").select("k", "v", "w").collect())
     assert got == exp and len(got) == 3002
+
+
+def test_invariants_and_partitioning(spark, data_dir):
+    from decimal import Decimal
+    from ludometrics.plans.context import Marts
+    root = os.path.join(data_dir, "odd")
+    m = Marts(spark, root)
+    t = m.tables
+    # Revenue from known players is conserved from the logs to the player table.
+    ad_rev = t.ad_events.where(F.col("user_pseudo_id").isNotNull() & (F.col("event_name") == "ad_revenue")).agg(
+        F.sum(F.col("revenue_usd").cast("decimal(28,9)"))).first()[0] or Decimal(0)
+    iap_rev = t.iap_events.where(F.col("user_pseudo_id").isNotNull()).agg(
+        F.sum(F.col("price_usd").cast("decimal(28,9)"))).first()[0] or Decimal(0)
+    ltv = m.players.agg(F.sum("ltv_usd")).first()[0]
+    assert ltv == ad_rev + iap_rev
+    # Grains are unique and retained never exceeds the cohort.
+    assert m.daily.groupBy("event_date", "user_pseudo_id").count().where("count > 1").count() == 0
+    assert m.players.groupBy("user_pseudo_id").count().where("count > 1").count() == 0
+    assert m.cohorts.where(F.col("retained_users") > F.col("cohort_size")).count() == 0
+    # Concentration bands add up to all players and all revenue.
+    bands = mx.revenue_concentration(m.players).agg(F.sum("users"), F.sum("revenue_usd")).first()
+    assert bands[0] == m.players.count() and bands[1] == ltv
+    # Repartitioning the inputs changes nothing.
+    shuffled = Marts(spark, root)
+    shuffled.tables.read = (lambda orig: (lambda name: orig(name).repartition(13)))(shuffled.tables.read)
+    for a, b in ((m.players, shuffled.players), (m.cohorts, shuffled.cohorts)):
+        assert_same_rows(a.collect(), b.collect(), rel=0.0)
