@@ -41,3 +41,20 @@ def read_event_shards(spark: SparkSession, path: str, start: dt.date | str, end:
 def shards_in_range(raw: DataFrame, start: str, end: str) -> DataFrame:
     """Filter an already loaded gameplay log to shard suffixes in ``[start, end]``."""
     return raw.where(F.col("shard_suffix").between(start, end))
+
+
+def read_shard_folders(spark: SparkSession, root: str, start: dt.date | str, end: dt.date | str,
+                       prefix: str = "events_") -> DataFrame:
+    """Gameplay stored as one folder per daily shard (``<root>/<prefix>YYYYMMDD``).
+
+    Only the folders of the range are named, through one brace glob, so shards
+    outside the range are never listed or opened; missing days are skipped.
+    ``event_date`` comes from the folder name of each row's file.
+    """
+    lo = dt.date.fromisoformat(start) if isinstance(start, str) else start
+    hi = dt.date.fromisoformat(end) if isinstance(end, str) else end
+    days = [(lo + dt.timedelta(days=i)).strftime("%Y%m%d") for i in range((hi - lo).days + 1)]
+    pattern = f"{root.rstrip('/')}/{prefix}{{{','.join(days)}}}"
+    raw = spark.read.schema(GAME_EVENTS).parquet(pattern)
+    folder_day = F.regexp_extract(F.col("_metadata.file_path"), prefix + r"(\d{8})", 1)
+    return raw.withColumn("event_date", F.to_date(folder_day, "yyyyMMdd"))

@@ -346,3 +346,18 @@ def test_invariants_and_partitioning(spark, data_dir):
     shuffled.tables.read = (lambda orig: (lambda name: orig(name).repartition(13)))(shuffled.tables.read)
     for a, b in ((m.players, shuffled.players), (m.cohorts, shuffled.cohorts)):
         assert_same_rows(a.collect(), b.collect(), rel=0.0)
+
+
+def test_shard_folders_read_only_the_range(spark):
+    from ludometrics.sources.shards import read_shard_folders
+    base = tempfile.mkdtemp(prefix="lm-shards-")
+    for day in ["2026-03-09", "2026-03-10", "2026-03-12", "2026-03-20"]:
+        sfx = day.replace("-", "")
+        # The late row's timestamp is a day before its shard: its date must come from the folder.
+        rows = [_game("u1", day, shard=sfx), _game("u2", "2026-03-01", shard=sfx)]
+        spark.createDataFrame(rows, GAME_EVENTS).write.parquet(f"{base}/events_{sfx}")
+    df = read_shard_folders(spark, base, "2026-03-10", "2026-03-15")
+    got = Counter(r.event_date for r in df.collect())
+    assert got == {D(2026, 3, 10): 2, D(2026, 3, 12): 2}
+    files = df.inputFiles()
+    assert files and all(("20260310" in f) or ("20260312" in f) for f in files)
