@@ -17,14 +17,19 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_raw(spark: SparkSession, df: DataFrame, path: str, schema: StructType, mode: str = "replace") -> bool:
+def write_raw(spark: SparkSession, df: DataFrame, path: str, schema: StructType, mode: str = "replace",
+              is_synthetic: bool | None = None) -> bool:
     """Write a raw log; ``mode`` is 'replace' or 'append'. Empty input writes nothing.
 
+    ``is_synthetic`` stamps the provenance flag on every row when given (for
+    logs produced by a generator); by default values pass through unchanged.
     Returns whether anything was written. Rows are neither filtered nor
     deduplicated.
     """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
+    if is_synthetic is not None:
+        df = df.withColumn("is_synthetic", F.lit(is_synthetic))
     rows = conform(df, schema)
     if rows.isEmpty():
         return False

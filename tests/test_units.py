@@ -361,3 +361,14 @@ def test_shard_folders_read_only_the_range(spark):
     assert got == {D(2026, 3, 10): 2, D(2026, 3, 12): 2}
     files = df.inputFiles()
     assert files and all(("20260310" in f) or ("20260312" in f) for f in files)
+
+
+def test_weighted_variants_are_stable(spark):
+    from ludometrics.operators.experiments import assign_variant
+    ids = spark.createDataFrame([(f"P{i:05d}",) for i in range(4000)], "user_pseudo_id string")
+    a = {r.user_pseudo_id: r.variant for r in assign_variant(ids, "s", {"a": 0.2, "b": 0.3, "c": 0.5}).collect()}
+    b = {r.user_pseudo_id: r.variant for r in assign_variant(ids.repartition(7), "s",
+                                                               {"a": 0.2, "b": 0.3, "c": 0.5}).collect()}
+    assert a == b
+    share = Counter(a.values())
+    assert abs(share["a"] / 4000 - 0.2) < 0.03 and abs(share["c"] / 4000 - 0.5) < 0.03
