@@ -41,10 +41,15 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.fmt = fmt
         self.options = options or {}
+        # The marker this object committed last; a single writer per table
+        # can read it back without listing the commit log again.
+        self._own = None
 
     # -- reading -----------------------------------------------------------
     def current(self):
         """The newest commit marker as a Row, or None for an empty table."""
+        if self._own is not None:
+            return self._own
         try:
             markers = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self.path}/_commits/*")
         except Exception:
@@ -91,6 +96,7 @@ class VersionedTable:
             [(version, parts, partition_column, partition_values, partition_type)], _MARKER_SCHEMA
         )
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version}")
+        self._own = marker.first()
         return version
 
     def _write(self, df: DataFrame, folder: str, partition_by: str | None, sort_by: list[str] | None) -> None:
