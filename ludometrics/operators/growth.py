@@ -304,3 +304,46 @@ def traffic_source_ltv(players_df: DataFrame, gameplay: DataFrame) -> DataFrame:
     return agg.select("traffic_source_name", "traffic_source_medium", "players", "payers",
                       ratio(F.col("payers"), F.col("players")).alias("conversion_rate"), "total_ltv_usd",
                       ratio(F.col("total_ltv_usd"), F.col("players")).alias("avg_ltv_usd"))
+
+
+CONVERSION_LATENCY_DAYS = [0, 1, 7, 30]
+
+
+def payer_conversion_latency(players_df: DataFrame, daily: DataFrame, days: list[int] | None = None) -> DataFrame:
+    """Per first-seen cohort: players, payers, and payers whose first purchase came within N days.
+
+    A cohort reports ``within_N`` only when day N is observed (cohort date + N
+    on or before the activity horizon); otherwise it is NULL.
+    """
+    ns = sorted(days or CONVERSION_LATENCY_DAYS)
+    lag = F.datediff("first_purchase_date", "first_seen_date")
+    horizon = F.broadcast(activity_horizon(daily))
+    agg = players_df.where(F.col("user_pseudo_id").isNotNull()).groupBy(
+        F.col("first_seen_date").alias("cohort_date")
+    ).agg(
+        F.count(F.lit(1)).alias("players"),
+        F.count_if(F.col("is_payer")).alias("payers"),
+        *[F.count_if(F.col("is_payer") & (lag <= n)).alias(f"_w{n}") for n in ns],
+    ).crossJoin(horizon)
+    return agg.select(
+        "cohort_date", "players", "payers",
+        *[F.when(F.date_add("cohort_date", n) <= F.col("horizon"), F.col(f"_w{n}")).alias(f"payers_within_{n}d")
+          for n in ns],
+    )
+
+
+def session_length_daily(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per date: player-day sessions, their mean length and approximate median and 90th percentile.
+
+    Quantiles use a bounded mergeable sketch per date (rank error at most
+    sessions / ``accuracy``), so a date with very many sessions does not
+    gather them in one task.
+    """
+    secs = (F.col("end_us") - F.col("start_us")).cast("double") / F.lit(1_000_000.0)
+    agg = sessions.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(secs).alias("mean_seconds"),
+        F.percentile_approx(secs, [0.5, 0.9], accuracy).alias("_q"),
+    )
+    return agg.select("event_date", "sessions", "mean_seconds", F.col("_q")[0].alias("p50_seconds"),
+                      F.col("_q")[1].alias("p90_seconds"))

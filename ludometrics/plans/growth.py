@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludometrics.operators import experiments, growth, metrics as mx, products, segments
+from ludometrics.operators import activity, experiments, growth, metrics as mx, products, segments
 from ludometrics.operators.lookups import DEFAULT_TIER, with_country_tier
 from ludometrics.operators.marts import report
 from ludometrics.plans.context import Marts
@@ -109,6 +109,17 @@ def retention_test_sample_size(spark: SparkSession, root: str) -> DataFrame:
     return experiments.retention_test_sample_size(mx.retention_at(m.cohorts, 1), m.players)
 
 
+def payer_conversion_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: payers converting within 0, 1, 7 and 30 days of first seen."""
+    m = Marts(spark, root, share=True)
+    return growth.payer_conversion_latency(m.players, m.daily)
+
+
+def session_length_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: sessions, mean and approximate median / p90 session length."""
+    return growth.session_length_daily(activity.user_day_sessions(Marts(spark, root).gameplay))
+
+
 def traffic_source_ltv(spark: SparkSession, root: str) -> DataFrame:
     """Players, payers and LTV per install traffic source."""
     m = Marts(spark, root)
@@ -362,3 +373,15 @@ SELECT variant, players, CAST(revenue_usd AS DOUBLE) AS revenue_usd,
        d2_users / players AS d2_retention, d7_users / players AS d7_retention,
        (SELECT z_conversion FROM z) AS z_conversion
 FROM agg""")
+
+PAYER_CONVERSION_LATENCY_SQL = with_ctes(COHORTS, """
+SELECT first_seen_date AS cohort_date, COUNT(*) AS players, COUNT(*) FILTER (WHERE is_payer) AS payers,
+       CASE WHEN first_seen_date + 0 <= horizon.h
+            THEN COUNT(*) FILTER (WHERE is_payer AND first_purchase_date - first_seen_date <= 0) END AS payers_within_0d,
+       CASE WHEN first_seen_date + 1 <= horizon.h
+            THEN COUNT(*) FILTER (WHERE is_payer AND first_purchase_date - first_seen_date <= 1) END AS payers_within_1d,
+       CASE WHEN first_seen_date + 7 <= horizon.h
+            THEN COUNT(*) FILTER (WHERE is_payer AND first_purchase_date - first_seen_date <= 7) END AS payers_within_7d,
+       CASE WHEN first_seen_date + 30 <= horizon.h
+            THEN COUNT(*) FILTER (WHERE is_payer AND first_purchase_date - first_seen_date <= 30) END AS payers_within_30d
+FROM players, horizon WHERE user_pseudo_id IS NOT NULL GROUP BY first_seen_date, horizon.h""")

@@ -372,3 +372,20 @@ def test_weighted_variants_are_stable(spark):
     assert a == b
     share = Counter(a.values())
     assert abs(share["a"] / 4000 - 0.2) < 0.03 and abs(share["c"] / 4000 - 0.5) < 0.03
+
+
+def test_session_length_quantiles_near_brute_force(spark, data_dir):
+    from ludometrics.operators.activity import user_day_sessions
+    from ludometrics.operators.growth import session_length_daily
+    from ludometrics.plans.context import Marts
+    sess = user_day_sessions(Marts(spark, os.path.join(data_dir, "sf0.01")).gameplay)
+    by_day = {}
+    for r in sess.collect():
+        by_day.setdefault(r.event_date, []).append((r.end_us - r.start_us) / 1e6)
+    for r in session_length_daily(sess).collect():
+        vals = sorted(by_day[r.event_date])
+        n = len(vals)
+        assert r.sessions == n and r.mean_seconds == pytest.approx(sum(vals) / n)
+        for got, qq in ((r.p50_seconds, 0.5), (r.p90_seconds, 0.9)):
+            rank = vals.index(got)
+            assert abs(rank - qq * (n - 1)) <= max(1, 0.01 * n) + 1
