@@ -389,3 +389,27 @@ def test_session_length_quantiles_near_brute_force(spark, data_dir):
         for got, qq in ((r.p50_seconds, 0.5), (r.p90_seconds, 0.9)):
             rank = vals.index(got)
             assert abs(rank - qq * (n - 1)) <= max(1, 0.01 * n) + 1
+
+
+def test_quality_run_reports_then_fails(spark, data_dir):
+    from ludometrics.plans.quality import run_quality_scan
+    root = os.path.join(data_dir, "odd")
+    report_path = tempfile.mkdtemp(prefix="lm-quality-") + "/report"
+    with pytest.raises(q.QualityCheckFailed):
+        run_quality_scan(spark, root, report_path)
+    written = spark.read.parquet(report_path)
+    assert written.count() == 27 and written.where(~F.col("passed")).count() > 0
+
+
+def test_mart_build_restart_matches_clean_run(spark, data_dir):
+    from ludometrics.plans.jobs import build_marts
+    root = os.path.join(data_dir, "odd")
+    out = tempfile.mkdtemp(prefix="lm-restart-")
+    first = {r.table_name: r.row_count for r in build_marts(spark, root, out).collect()}
+    before = VersionedTable(spark, out + "/players").read().collect()
+    # A run that stopped part way: data written without its commit marker.
+    spark.createDataFrame([("junk",)], "user_pseudo_id string").write.parquet(out + "/players/_data/99999999999999999999-x")
+    assert_same_rows(VersionedTable(spark, out + "/players").read().collect(), before, rel=0.0)
+    again = {r.table_name: r.row_count for r in build_marts(spark, root, out).collect()}
+    assert again == first
+    assert_same_rows(VersionedTable(spark, out + "/players").read().collect(), before, rel=0.0)
