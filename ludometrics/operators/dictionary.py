@@ -1,0 +1,83 @@
+"""Order-preserving dictionary codes for picking one string per group.
+
+``min``/``max`` over a string column cannot run in Spark's hash aggregation
+(its buffers must be fixed-width), so such an aggregation falls back to a
+sort-based one that sorts every input row. Replacing the strings by integer
+codes whose order matches the wanted preference keeps the aggregation
+hash-based: rows are tagged with their code by a broadcast join, the group
+takes ``min(code)``, and the code is decoded afterwards.
+
+The dictionary holds the distinct values of the column (country names,
+segment labels: a small vocabulary). It is built in one job that stops after
+``MAX_ENTRIES + 1`` values; only a dictionary within that bound is kept and
+broadcast, otherwise callers fall back to the plain string aggregate.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+MAX_ENTRIES = 200_000
+
+
+def build_dictionary(values: DataFrame, column: str, order: list[Column],
+                     max_entries: int = MAX_ENTRIES) -> DataFrame | None:
+    """``value, code`` for the distinct non-null values, code ascending in ``order``.
+
+    ``order`` is written over a column named ``value``. Returns None when the
+    column is streaming or has more than ``max_entries`` distinct values.
+    """
+    if values.isStreaming:
+        return None
+    spark = values.sparkSession
+    distinct = values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
+    # At most ``max_entries + 1`` rows are ranked (in one partition) and fetched.
+    bounded = distinct.limit(max_entries + 1)
+    coded = bounded.select("value", F.row_number().over(Window.orderBy(*order)).cast("int").alias("code"))
+    rows = coded.collect()
+    if len(rows) > max_entries:
+        return None
+    schema = StructType([StructField("value", distinct.schema["value"].dataType), StructField("code", IntegerType())])
+    return F.broadcast(spark.createDataFrame(rows, schema))
+
+
+def encode(df: DataFrame, column: str, dictionary: DataFrame, code_col: str) -> DataFrame:
+    """Adds ``code_col``, the code of ``column`` (NULL for NULL values)."""
+    d = dictionary.select(F.col("value").alias(f"_{code_col}_v"), F.col("code").alias(code_col))
+    return df.join(d, F.col(column) == F.col(f"_{code_col}_v"), "left").drop(f"_{code_col}_v")
+
+
+def decode(df: DataFrame, code_col: str, dictionary: DataFrame, out_col: str) -> DataFrame:
+    """Replaces ``code_col`` by ``out_col``, the value it stands for."""
+    d = dictionary.select(F.col("code").alias(f"_{code_col}_c"), F.col("value").alias(out_col))
+    return df.join(d, F.col(code_col) == F.col(f"_{code_col}_c"), "left").drop(f"_{code_col}_c", code_col)
+
+
+def non_empty_first(v: Column) -> list[Column]:
+    """Preference: non-empty values by code point, then the empty string."""
+    return [(v == F.lit("")).asc(), v.asc()]
+
+
+def real_name_first(v: Column) -> list[Column]:
+    """Preference: real names by code point, then 'unknown', then the empty string."""
+    cls = F.when(v == F.lit(""), 2).when(v == F.lit("unknown"), 1).otherwise(0)
+    return [cls.asc(), v.asc()]
+
+
+def group_pick(df: DataFrame, keys: list[str], column: str, out_col: str, order: list[Column],
+               fallback: Column, extra: list[Column] | None = None) -> DataFrame:
+    """Per group of ``keys``: the first non-null ``column`` value in ``order``, plus ``extra`` aggregates.
+
+    Hash-aggregated through dictionary codes when the dictionary is small,
+    otherwise ``fallback``, a plain aggregate expressing the same preference.
+    """
+    extra = extra or []
+    codes = build_dictionary(df, column, order)
+    if codes is None:
+        return df.groupBy(*keys).agg(fallback.alias(out_col), *extra)
+    rows = encode(df, column, codes, "_pick")
+    agg = rows.groupBy(*keys).agg(F.min("_pick").alias("_pick"), *extra)
+    return decode(agg, "_pick", codes, out_col)

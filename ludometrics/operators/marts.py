@@ -12,6 +12,10 @@ Plan shape, chosen for very large logs:
 * ``players`` aggregates the daily fact (one row per player-day) together with
   the purchase rows' segment labels in one more shuffle on the player id,
   instead of two aggregations and a join.
+* Picking one country (or label) per group is a string ``min``, which Spark
+  cannot hash-aggregate. Over raw rows the strings are replaced by dictionary
+  codes (``ludometrics.operators.dictionary``); over the daily fact the pick
+  runs after a per-(player, country) reduction, on a few rows per player.
 * ``cohort_grid`` works on cohorts (one row per first-seen date), never on
   players, and joins the one-row horizon by broadcast.
 """
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ludometrics.functions import MONEY, money, money_sum, ratio
+from ludometrics.operators.dictionary import build_dictionary, decode, encode, non_empty_first
 
 
 
@@ -52,10 +57,17 @@ def _day_country(country: Column) -> Column:
 
 def daily_activity(gameplay: DataFrame) -> DataFrame:
     """Per (date, player) of staged gameplay: event count and the day's country."""
-    return gameplay.groupBy("event_date", "user_pseudo_id").agg(
-        F.count(F.lit(1)).alias("gameplay_event_count"),
-        _day_country(F.col("country")).alias("country"),
-    )
+    codes = build_dictionary(gameplay, "country", non_empty_first(F.col("value")))
+    if codes is None:
+        return gameplay.groupBy("event_date", "user_pseudo_id").agg(
+            F.count(F.lit(1)).alias("gameplay_event_count"),
+            _day_country(F.col("country")).alias("country"),
+        )
+    rows = encode(gameplay.select("event_date", "user_pseudo_id", "country"), "country", codes, "_cc")
+    agg = rows.groupBy("event_date", "user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("gameplay_event_count"), F.min("_cc").alias("_cc"))
+    return decode(agg, "_cc", codes, "country").select(
+        "event_date", "user_pseudo_id", "gameplay_event_count", "country")
 
 
 def daily_ads(ads: DataFrame) -> DataFrame:
@@ -76,15 +88,20 @@ def daily_purchases(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _measure_rows(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The three sources in one narrow shape, one row per source row."""
+def _measure_rows(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame, country: str = "country",
+                  country_type: str = "string") -> DataFrame:
+    """The three sources in one narrow shape, one row per source row.
+
+    ``country`` names the gameplay column carried along (the name itself or
+    its dictionary code); the other sources carry NULL there.
+    """
     zero = F.lit(0).cast("long")
     no_money = F.lit(None).cast(MONEY)
     name = F.col("event_name")
     g = gameplay.select(
         "event_date",
         "user_pseudo_id",
-        F.col("country"),
+        F.col(country).alias("country"),
         F.lit(1).cast("long").alias("gp"),
         zero.alias("req"),
         zero.alias("imp"),
@@ -95,7 +112,7 @@ def _measure_rows(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) ->
     a = ads.select(
         "event_date",
         "user_pseudo_id",
-        F.lit(None).cast("string").alias("country"),
+        F.lit(None).cast(country_type).alias("country"),
         zero.alias("gp"),
         (name == "ad_request").cast("long").alias("req"),
         (name == "ad_impression").cast("long").alias("imp"),
@@ -106,7 +123,7 @@ def _measure_rows(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) ->
     p = purchases.select(
         "event_date",
         "user_pseudo_id",
-        F.lit(None).cast("string").alias("country"),
+        F.lit(None).cast(country_type).alias("country"),
         zero.alias("gp"),
         zero.alias("req"),
         zero.alias("imp"),
@@ -124,9 +141,16 @@ def revenue_daily(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) ->
     logs) gives one row per date with every measure 0, both flags false and
     country 'unknown', as a left join onto known players would.
     """
-    rows = _measure_rows(gameplay, ads, purchases)
+    codes = build_dictionary(gameplay, "country", non_empty_first(F.col("value")))
+    if codes is not None:
+        gameplay = encode(gameplay, "country", codes, "_cc")
+        rows = _measure_rows(gameplay, ads, purchases, "_cc", "int")
+        day_country = F.min("country").alias("_cc")
+    else:
+        rows = _measure_rows(gameplay, ads, purchases)
+        day_country = _day_country(F.col("country")).alias("country")
     agg = rows.groupBy("event_date", "user_pseudo_id").agg(
-        _day_country(F.col("country")).alias("country"),
+        day_country,
         F.sum("gp").alias("gameplay_event_count"),
         F.sum("req").alias("ad_request_count"),
         F.sum("imp").alias("ad_impression_count"),
@@ -134,6 +158,8 @@ def revenue_daily(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) ->
         F.sum("iap_n").alias("iap_purchase_count"),
         F.coalesce(money_sum("iap_rev"), _zero()).alias("iap_revenue_usd"),
     )
+    if codes is not None:
+        agg = decode(agg, "_cc", codes, "country")
     known = F.col("user_pseudo_id").isNotNull()
 
     def measure(c: str, zero: Column) -> Column:
@@ -178,7 +204,12 @@ def payer_segment_lookup(purchases: DataFrame) -> DataFrame:
     A player whose rows carry several labels gets the greatest one, so the
     choice does not depend on row order.
     """
-    return purchases.groupBy("user_pseudo_id").agg(F.max("payer_segment").alias("payer_segment"))
+    codes = build_dictionary(purchases, "payer_segment", [F.col("value").asc()])
+    if codes is None:
+        return purchases.groupBy("user_pseudo_id").agg(F.max("payer_segment").alias("payer_segment"))
+    rows = encode(purchases.select("user_pseudo_id", "payer_segment"), "payer_segment", codes, "_lc")
+    agg = rows.groupBy("user_pseudo_id").agg(F.max("_lc").alias("_lc"))
+    return decode(agg, "_lc", codes, "payer_segment")
 
 
 def _player_country(country: Column) -> Column:
@@ -190,13 +221,17 @@ def _player_country(country: Column) -> Column:
 def players(daily: DataFrame, purchases: DataFrame) -> DataFrame:
     """Player dimension from the daily fact and the staged purchase log.
 
-    The purchase rows contribute only their segment label; both inputs are
-    aggregated in one pass keyed by player.
+    The purchase rows contribute only their segment labels, first reduced to
+    distinct (player, label) pairs. Both inputs are shuffled once by player;
+    inside each partition rows are aggregated per (player, country, label),
+    which leaves a handful of rows per player, and then per player, where the
+    country and label choices (string aggregates) only see those few rows.
     """
     nul = F.lit(None)
     fact = daily.select(
         "user_pseudo_id",
         "country",
+        nul.cast("string").alias("label"),
         "event_date",
         "is_active_today",
         "is_paying_today",
@@ -204,11 +239,13 @@ def players(daily: DataFrame, purchases: DataFrame) -> DataFrame:
         "iap_revenue_usd",
         "total_revenue_usd",
         "iap_purchase_count",
-        nul.cast("string").alias("label"),
     )
-    labels = purchases.select(
+    label_pairs = purchases.groupBy("user_pseudo_id", F.col("payer_segment").alias("label")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    labels = label_pairs.select(
         "user_pseudo_id",
         nul.cast("string").alias("country"),
+        "label",
         nul.cast("date").alias("event_date"),
         nul.cast("boolean").alias("is_active_today"),
         nul.cast("boolean").alias("is_paying_today"),
@@ -216,20 +253,31 @@ def players(daily: DataFrame, purchases: DataFrame) -> DataFrame:
         nul.cast(MONEY).alias("iap_revenue_usd"),
         nul.cast(MONEY).alias("total_revenue_usd"),
         nul.cast("long").alias("iap_purchase_count"),
-        F.col("payer_segment").alias("label"),
     )
-    agg = fact.unionByName(labels).groupBy("user_pseudo_id").agg(
-        _player_country(F.col("country")).alias("country"),
+    by_player = fact.unionByName(labels).repartition("user_pseudo_id")
+    partial = by_player.groupBy("user_pseudo_id", "country", "label").agg(
         F.min("event_date").alias("first_seen_date"),
         F.max("event_date").alias("last_seen_date"),
         F.count_if(F.col("is_active_today")).alias("days_active"),
-        F.coalesce(money_sum("ad_revenue_usd"), _zero()).alias("total_ad_revenue_usd"),
-        F.coalesce(money_sum("iap_revenue_usd"), _zero()).alias("total_iap_revenue_usd"),
-        F.coalesce(money_sum("total_revenue_usd"), _zero()).alias("ltv_usd"),
-        F.coalesce(F.sum("iap_purchase_count"), F.lit(0).cast("long")).alias("total_iap_purchases"),
+        money_sum("ad_revenue_usd").alias("ad"),
+        money_sum("iap_revenue_usd").alias("iap"),
+        money_sum("total_revenue_usd").alias("total"),
+        F.sum("iap_purchase_count").alias("purchases"),
         F.min(F.when(F.col("is_paying_today"), F.col("event_date"))).alias("first_purchase_date"),
+        F.count(F.col("event_date")).alias("fact_rows"),
+    )
+    agg = partial.groupBy("user_pseudo_id").agg(
+        _player_country(F.col("country")).alias("country"),
+        F.min("first_seen_date").alias("first_seen_date"),
+        F.max("last_seen_date").alias("last_seen_date"),
+        F.sum("days_active").cast("long").alias("days_active"),
+        F.coalesce(money_sum("ad"), _zero()).alias("total_ad_revenue_usd"),
+        F.coalesce(money_sum("iap"), _zero()).alias("total_iap_revenue_usd"),
+        F.coalesce(money_sum("total"), _zero()).alias("ltv_usd"),
+        F.coalesce(F.sum("purchases"), F.lit(0).cast("long")).alias("total_iap_purchases"),
+        F.min("first_purchase_date").alias("first_purchase_date"),
         F.max("label").alias("label"),
-        F.count(F.col("event_date")).alias("_fact_rows"),
+        F.sum("fact_rows").alias("_fact_rows"),
     )
     segment = F.when(F.col("user_pseudo_id").isNull(), F.lit("non_payer")).otherwise(
         F.coalesce(F.col("label"), F.lit("non_payer"))
