@@ -234,3 +234,19 @@ def check_result(result: DataFrame, query: str, row_count_exact: int | None = No
         k = len(result.columns)
         add("column_count", str(column_count), F.lit(k), F.lit(k == column_count))
     return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def relationships(child: DataFrame, parent: DataFrame, key: str, table: str,
+                  parent_key: str | None = None) -> DataFrame:
+    """Child rows whose non-NULL key has no parent row (orphans), as a check row."""
+    pk = parent_key or key
+    parents = parent.select(F.col(pk).alias(key)).distinct()
+    orphans = child.where(F.col(key).isNotNull()).join(parents, key, "left_anti")
+    v = F.count(F.lit(1))
+    return orphans.agg(v.alias("v")).select(
+        F.lit(table).alias("table_name"),
+        F.lit(f"relationships:{key}").alias("check"),
+        F.col("v").cast("double").alias("observed"),
+        F.col("v").cast("long").alias("failed_rows"),
+        (F.col("v") == 0).alias("passed"),
+    )

@@ -413,3 +413,11 @@ def test_mart_build_restart_matches_clean_run(spark, data_dir):
     again = {r.table_name: r.row_count for r in build_marts(spark, root, out).collect()}
     assert again == first
     assert_same_rows(VersionedTable(spark, out + "/players").read().collect(), before, rel=0.0)
+
+
+def test_relationships_finds_orphans(spark):
+    child = spark.createDataFrame([("a",), ("b",), (None,), ("b",)], "k string")
+    parent = spark.createDataFrame([("a",)], "k string")
+    row = q.relationships(child, parent, "k", "child").first()
+    assert (row.failed_rows, row.passed) == (2, False)
+    assert q.relationships(child.where("k = 'a'"), parent, "k", "child").first().passed
