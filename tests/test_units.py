@@ -421,3 +421,17 @@ def test_relationships_finds_orphans(spark):
     row = q.relationships(child, parent, "k", "child").first()
     assert (row.failed_rows, row.passed) == (2, False)
     assert q.relationships(child.where("k = 'a'"), parent, "k", "child").first().passed
+
+
+def test_heavy_aggregations_are_hash_based(spark, data_dir):
+    from ludometrics.plans.context import Marts
+    m = Marts(spark, os.path.join(data_dir, "sf0.01"))
+    daily_plan = m.daily._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in daily_plan and "HashAggregate" in daily_plan
+    # The player table may pick strings with a sort-based aggregate only after
+    # its per-(player, country, label) reduction, never next to a file scan.
+    players_plan = m.players._jdf.queryExecution().executedPlan().toString()
+    lines = players_plan.split("\n")
+    sort_lines = [i for i, line in enumerate(lines) if "SortAggregate" in line]
+    first_hash = min(i for i, line in enumerate(lines) if "HashAggregate" in line)
+    assert all(i < first_hash for i in sort_lines)
