@@ -3,13 +3,11 @@
 import datetime as dt
 import glob
 import json
-import math
 import os
 import tempfile
 from collections import Counter
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ludometrics.functions import hash13, session_id
