@@ -433,3 +433,28 @@ def test_heavy_aggregations_are_hash_based(spark, data_dir):
     sort_lines = [i for i, line in enumerate(lines) if "SortAggregate" in line]
     first_hash = min(i for i, line in enumerate(lines) if "HashAggregate" in line)
     assert all(i < first_hash for i in sort_lines)
+
+
+def test_streaming_many_batches_equals_batch_fact(spark):
+    from ludometrics.streaming.revenue_daily import read_fact, run_revenue_daily_stream
+    base = tempfile.mkdtemp(prefix="lm-stream-many-")
+    game_parts = [
+        [_game("u1", "2026-03-02"), _game("u2", "2026-03-02", country="")],
+        [_game("u1", "2026-03-02", sec=9), _game("u2", "2026-03-02", country="Brazil")],
+        [_game("u1", "2026-03-01", shard="20260302", sec=86000), _game(None, "2026-03-03")],
+    ]
+    ads = [_ad("u1", "2026-03-02", "ad_revenue", rev=0.25), _ad(None, "2026-03-04", "ad_revenue", rev=1.0)]
+    iap = [_iap("u2", "2026-03-02", 4.99, "minnow")]
+    for i, rows in enumerate(game_parts):
+        spark.createDataFrame(rows, GAME_EVENTS).coalesce(1).write.parquet(f"{base}/game/p{i}")
+    spark.createDataFrame(ads, AD_EVENTS).coalesce(1).write.parquet(f"{base}/ads/p0")
+    spark.createDataFrame(iap, IAP_EVENTS).coalesce(1).write.parquet(f"{base}/iap/p0")
+    run_revenue_daily_stream(spark, f"{base}/game/*", f"{base}/ads/*", f"{base}/iap/*", f"{base}/fact",
+                             f"{base}/ckpt", max_files_per_trigger=1)
+    streamed = read_fact(spark, f"{base}/fact")
+    batch = marts.report(marts.revenue_daily(
+        staging.stage_gameplay(spark.read.schema(GAME_EVENTS).parquet(f"{base}/game/*")),
+        staging.stage_ads(spark.read.schema(AD_EVENTS).parquet(f"{base}/ads/*")),
+        staging.stage_purchases(spark.read.schema(IAP_EVENTS).parquet(f"{base}/iap/*"))))
+    assert_same_rows(streamed.collect(), batch.select(*streamed.columns).collect())
+    assert len(glob.glob(f"{base}/fact/_incoming/*")) >= 3
