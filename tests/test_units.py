@@ -458,3 +458,40 @@ def test_streaming_many_batches_equals_batch_fact(spark):
         staging.stage_purchases(spark.read.schema(IAP_EVENTS).parquet(f"{base}/iap/*"))))
     assert_same_rows(streamed.collect(), batch.select(*streamed.columns).collect())
     assert len(glob.glob(f"{base}/fact/_incoming/*")) >= 3
+
+
+def test_check_result_criteria(spark):
+    df = spark.createDataFrame([("whale", 1.0), ("minnow", 2.0)], "payer_segment string, v double")
+    rows = {r.check: r.passed for r in q.check_result(
+        df, "t", row_count_exact=2, row_count_max=1, label_column="payer_segment",
+        labels=["whale", "dolphin"], column_count=2).collect()}
+    assert rows == {"row_count_exact": True, "row_count_max": False, "labels:payer_segment": False,
+                    "column_count": True}
+    one = spark.createDataFrame([(0.2756,)], "arpdau double")
+    assert q.check_result(one, "t", column="arpdau", approx=0.2760, tolerance=0.001).first().passed
+
+
+def test_raw_loads_replace_append_and_skip_empty(spark):
+    from ludometrics.sources.raw_logs import read_loaded, write_raw
+    dest = tempfile.mkdtemp(prefix="lm-raw-") + "/ads"
+    rows = spark.createDataFrame([_ad("u1", "2026-03-02", "ad_request"), _ad(None, "2026-03-02", "ad_request")],
+                                 AD_EVENTS)
+    assert write_raw(spark, rows, dest, AD_EVENTS, "replace")
+    assert write_raw(spark, rows, dest, AD_EVENTS, "append")
+    assert read_loaded(spark, dest, AD_EVENTS).count() == 4
+    assert not write_raw(spark, rows.limit(0), dest, AD_EVENTS, "replace")
+    assert read_loaded(spark, dest, AD_EVENTS).count() == 4
+    write_raw(spark, rows, dest, AD_EVENTS, "replace")
+    back = read_loaded(spark, dest, AD_EVENTS)
+    assert back.schema == AD_EVENTS and back.count() == 2
+    assert glob.glob(dest + "/_data/*/*.snappy.parquet")
+
+
+def test_snapshots_copy_and_replace(spark):
+    from ludometrics.sources.snapshots import snapshot_tables
+    dest = tempfile.mkdtemp(prefix="lm-snap-")
+    a = spark.createDataFrame([(1,), (1,), (2,)], "x int")
+    first = {r.snapshot_name: r.row_count for r in snapshot_tables(spark, {"raw__a": a}, dest).collect()}
+    second = {r.snapshot_name: r.row_count for r in snapshot_tables(spark, {"raw__a": a.limit(1)}, dest).collect()}
+    assert first == {"raw__a": 3} and second == {"raw__a": 1}
+    assert VersionedTable(spark, dest + "/raw__a").read().count() == 1
