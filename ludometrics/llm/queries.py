@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludometrics.llm import bpe, packing, partitions, quality, secrets, toxicity, vectors
+from ludometrics.llm import bpe, near_duplicates, packing, partitions, quality, secrets, toxicity, vectors
 from ludometrics.llm.common import read_table
 
 
@@ -64,3 +64,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def judged(scores: DataFrame, least: float) -> DataFrame:
     held_out = F.coalesce(remainder("doc_id", 5) == 0, F.lit(False)).alias("held_out")
     return scores.select("doc_id", held_out, "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), size=4, percent=80)
