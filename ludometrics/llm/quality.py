@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludometrics.llm.common import batch_of, id_and_text, text_slices
@@ -163,13 +163,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: int
     return QualityModel([np.frombuffer(b, "<u4").astype(np.int64) for b in rows["features"].to_pylist()], truth)
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: better) of every row; 0.5 without a model. Null texts count as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def quality_score(spark: SparkSession, model: QualityModel | None) -> Callable[[Column], Column]:
+    """A column function from text to its score (0 to 1, higher: better); 0.5 without a model. Null texts count as empty."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
-        for batch in text_slices(batches):
-            yield batch_of(schema, doc_id=batch.column("doc_id"), score=shared.value.score(batch.column("text")) if shared.value else np.full(len(batch), 0.5))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        if not shared.value:
+            return pa.array(np.full(len(texts), 0.5))
+        parts = text_slices([pa.record_batch([texts], ["text"])])
+        return pa.array(np.concatenate([shared.value.score(part.column("text")) for part in parts] or [np.zeros(0)]))
 
-    return id_and_text(docs).mapInArrow(score, "doc_id long, score double")
+    return lambda text: score(F.coalesce(text, F.lit("")))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludometrics.llm import bpe, near_duplicates, packing, partitions, quality, secrets, toxicity, vectors
+from ludometrics.llm import bpe, near_duplicates, ngrams, packing, partitions, quality, repeats, secrets, toxicity, vectors
 from ludometrics.llm.common import read_table
 
 
@@ -51,7 +51,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
     docs = read_table(spark, root, "documents")
     model = quality.fit_quality(docs, read_table(spark, root, "labels"), remainder("doc_id", 5) != 0)
-    return judged(quality.score_quality(docs, model), 0.3)
+    score = quality.quality_score(spark, model)
+    return judged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), score(F.col("text")).alias("score")), 0.3)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +70,15 @@ def judged(scores: DataFrame, least: float) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), size=4, percent=80)
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What every document keeps once strings of 100 bytes that occur earlier are gone."""
+    kept = repeats.without_repeats(read_table(spark, root, "documents"), length=100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a bigram model of six sevenths of them."""
+    apart = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False))
+    return ngrams.score_texts(read_table(spark, root, "documents"), ~apart).withColumn("held_out", apart)

@@ -80,7 +80,7 @@ def find_secrets(docs: DataFrame, repository: str, owner: str) -> DataFrame:
 
     ``repository`` and ``owner`` name columns of ``docs``; a null one counts as
     one unnamed repository or owner. Returns one row per row of ``docs``:
-    ``doc_id``, ``base`` (spans that the fixed patterns give), ``spans`` (those and
+    ``doc_id``, ``text_hash`` (xxhash64 of the text), ``base`` (spans that the fixed patterns give), ``spans`` (those and
     unlabelled random-looking strings that only one owner has), ``n_live`` (hits
     held by one owner) and ``n_copied`` (by more). Null and empty texts have no spans.
     """
@@ -103,5 +103,17 @@ def find_secrets(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     apart = lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
     rows = rows.withColumn("base", base)
     return rows.select(
-        "doc_id", "base", F.filter("found", lambda x: (x["kind"] < len(BASE)) | (is_live(x) & apart(x))).alias("spans"),
+        "doc_id", "text_hash", "base", F.filter("found", lambda x: (x["kind"] < len(BASE)) | (is_live(x) & apart(x))).alias("spans"),
         F.size(F.filter("found", is_live)).alias("n_live"), F.size(F.filter("found", lambda x: ~is_live(x))).alias("n_copied"))
+
+
+def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
+    """``text`` with a mark in place of each span; spans come by start and may overlap."""
+
+    def step(done: Column, x: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
+        added = F.when(x["start"] >= done["at"], F.concat(done["text"], gap, F.lit(mark))).otherwise(done["text"])
+        return F.struct(F.greatest(x["end"], done["at"]).alias("at"), added.alias("text"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    return F.aggregate(spans, begin, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
