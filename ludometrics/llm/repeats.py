@@ -26,6 +26,8 @@ from ludometrics.llm.quality import mixed
 
 #: Bytes of an anchor.
 ANCHOR = 32
+#: Text hashed at once; a slice takes about a hundred times its size while its windows are compared.
+WINDOW_BYTES = 1 << 20
 #: Batches that a corpus is indexed in.
 BATCHES = 4
 POSITION = np.uint64((1 << 28) - 1)
@@ -87,7 +89,7 @@ def suffixes(docs: DataFrame, length: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, WINDOW_BYTES):
             found = windows_of([t.encode() for t in batch.column("text").to_pylist()], length)
             if found is None or not len(found[0]):
                 continue
@@ -170,7 +172,7 @@ def unsettled_windows(docs: DataFrame, firsts: DataFrame, length: int) -> DataFr
     open_ones = open_ones.agg(F.collect_list(F.struct("first.start", "first.windows")).alias("runs"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, WINDOW_BYTES):
             runs = batch.column("runs").to_pylist()
             found = windows_of([t.encode() for t in batch.column("text").to_pylist()], length)
             if found is None:
