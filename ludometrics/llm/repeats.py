@@ -33,8 +33,10 @@ BATCHES = 4
 POSITION = np.uint64((1 << 28) - 1)
 NO_ID = -(1 << 63)
 KEYS = ["anchor", "suffix"]
-SUFFIX = pa.schema([("anchor", pa.int64()), ("suffix", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("known", pa.bool_())])
-SUFFIX_SCHEMA = "anchor long, suffix long, doc_id long, start int, windows int, known boolean"
+PLACE = ["doc_id", "start", "windows", "left", "right"]
+SUFFIX = pa.schema([("anchor", pa.int64()), ("suffix", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()),
+                    ("left", pa.int32()), ("right", pa.int32()), ("known", pa.bool_())])
+SUFFIX_SCHEMA = "anchor long, suffix long, doc_id long, start int, windows int, left int, right int, known boolean"
 
 
 def rolling(data: np.ndarray, size: int) -> dict[int, np.ndarray]:
@@ -63,7 +65,10 @@ def least_in(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def windows_of(texts: list[bytes], length: int) -> tuple[np.ndarray, ...] | None:
-    """Of every window: text, start, anchor hash, offset of the anchor, and the window's own hash."""
+    """Of every window: text, start, anchor hash, offset of the anchor, the window's own hash, and the hashes of the anchor with what lies close on its left and right.
+
+    A window holds the whole of one of these two, or of both.
+    """
     sizes = np.array([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
@@ -77,7 +82,9 @@ def windows_of(texts: list[bytes], length: int) -> tuple[np.ndarray, ...] | None
     text = np.repeat(np.arange(len(texts)), sizes)[: len(at)]
     start = np.arange(len(at)) - (np.cumsum(sizes) - sizes)[text]
     inside = np.flatnonzero(start + length <= sizes[text])
-    return text[inside], start[inside], grams[at[inside]], at[inside] - inside, whole[inside]
+    side = (length - ANCHOR + 1) // 2
+    beside, at = np.append(run_hash(hashes, ANCHOR + side), np.zeros(length, np.uint64)), at[inside]
+    return text[inside], start[inside], grams[at], at - inside, whole[inside], beside[np.maximum(at - side, 0)], beside[at]
 
 
 def suffixes(docs: DataFrame, length: int) -> DataFrame:
@@ -93,7 +100,7 @@ def suffixes(docs: DataFrame, length: int) -> DataFrame:
             found = windows_of([t.encode() for t in batch.column("text").to_pylist()], length)
             if found is None or not len(found[0]):
                 continue
-            text, start, anchor, offset, whole = found
+            text, start, anchor, offset, whole, left, right = found
             new = np.append(True, (text[1:] != text[:-1]) | (start[1:] + offset[1:] != start[:-1] + offset[:-1]))
             first = np.flatnonzero(new)
             last = np.append(first[1:], len(text)) - 1
@@ -103,8 +110,12 @@ def suffixes(docs: DataFrame, length: int) -> DataFrame:
             probe = np.unique(code[known], return_index=True)[1]
             probe = np.flatnonzero(known)[probe]
             count = (last - first + 1).astype(np.int32)
-            columns = [anchor[first].view(np.int64), mixed(whole[first], whole[last], count).view(np.int64), doc, start[first].astype(np.int32), count, known]
-            probes = [c[probe] for c in columns[:4]] + [np.zeros(len(probe), np.int32), np.zeros(len(probe), bool)]
+            side = (length - ANCHOR + 1) // 2
+            left = np.where(offset[first] >= side, (left[first] >> np.uint64(33)).astype(np.int64) + 1, 0)
+            right = np.where(offset[last] <= length - ANCHOR - side, (right[last] >> np.uint64(33)).astype(np.int64) + 1, 0)
+            beside = [np.minimum(x, (1 << 31) - 1).astype(np.int32) for x in (left, right)]
+            columns = [anchor[first].view(np.int64), mixed(whole[first], whole[last], count).view(np.int64), doc, start[first].astype(np.int32), count, *beside, known]
+            probes = [c[probe] for c in columns[:4]] + [np.zeros(len(probe), np.int32)] * 3 + [np.zeros(len(probe), bool)]
             yield batch_of(SUFFIX, **{f.name: np.concatenate(c) for f, c in zip(SUFFIX, zip(columns, probes))})
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,23 +138,17 @@ class SuffixLevels:
 
     def scan(self, batch: DataFrame) -> DataFrame:
         """Add a batch of later documents; returns those of its suffixes that occur earlier."""
-        own = batch.groupBy(*KEYS).agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"))
-        for _, level in self.levels:
-            own = own.join(level.select(*KEYS), KEYS, "left_anti")
+        own = batch.groupBy(*KEYS).agg(F.min(F.struct(*PLACE)).alias("first"))
+        if self.levels:
+            own = own.join(self.firsts().select(*KEYS), KEYS, "left_anti")
         own = saved(own.sortWithinPartitions(*KEYS))
-        later = self._merge_scan(batch, [own, *(level for _, level in self.levels)])
         self.levels.append((0, own))
+        later = saved(batch.join(self.firsts(), KEYS).where(F.struct(*PLACE) > F.col("first")).select("doc_id", "start", "windows"))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, a), (_, b) = self.levels.pop(), self.levels.pop()
             self.levels.append((size + 1, saved(a.union(b).sortWithinPartitions(*KEYS))))
         return later
 
-    @staticmethod
-    def _merge_scan(batch: DataFrame, arrays: list[DataFrame]) -> DataFrame:
-        place = F.struct("doc_id", "start", "windows")
-        found = [batch.join(array, KEYS).where(place > F.col("first")).select("doc_id", "start", "windows") for array in arrays]
-        return saved(union(found))
-
     def firsts(self) -> DataFrame:
         return union([level for _, level in self.levels])
 
@@ -166,10 +171,16 @@ def indexed(entries: DataFrame, edges: list[float]) -> tuple[DataFrame, DataFram
 
 
 def unsettled_windows(docs: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
-    """Single windows of first suffixes whose anchor continues in several ways; parts of these may still repeat."""
-    several = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    open_ones = firsts.join(several, "anchor", "left_semi").groupBy(F.col("first.doc_id").alias("doc_id"))
-    open_ones = open_ones.agg(F.collect_list(F.struct("first.start", "first.windows")).alias("runs"))
+    """Single windows of first suffixes that others resemble around their anchor; parts of these may still repeat.
+
+    Two suffixes can only share a window if they agree on the left or on the right of the anchor.
+    """
+    sides = firsts.select("anchor", F.col("first.doc_id").alias("doc_id"), F.struct("first.start", "first.windows").alias("run"),
+                          F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("first.left").alias("text")), F.struct(F.lit(1).alias("side"), F.col("first.right").alias("text")))).alias("beside"))
+    sides = sides.where("beside.text <> 0")
+    several = sides.groupBy("anchor", "beside").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    open_ones = sides.join(several, ["anchor", "beside"], "left_semi").groupBy("doc_id")
+    open_ones = open_ones.agg(F.collect_set("run").alias("runs"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, WINDOW_BYTES):
@@ -177,11 +188,11 @@ def unsettled_windows(docs: DataFrame, firsts: DataFrame, length: int) -> DataFr
             found = windows_of([t.encode() for t in batch.column("text").to_pylist()], length)
             if found is None:
                 continue
-            text, start, anchor, offset, whole = found
+            text, start, anchor, offset, whole, _, _ = found
             first = np.searchsorted(text, np.arange(len(runs) + 1))
             at = np.concatenate([first[i] + np.arange(r["start"], r["start"] + r["windows"]) for i, own in enumerate(runs) for r in own])
             yield batch_of(SUFFIX, anchor=anchor[at].view(np.int64), suffix=mixed(whole[at], offset[at]).view(np.int64), doc_id=np.asarray(batch.column("doc_id"))[text[at]],
-                           start=start[at].astype(np.int32), windows=np.ones(len(at), np.int32), known=np.ones(len(at), bool))
+                           start=start[at].astype(np.int32), windows=np.ones(len(at), np.int32), left=np.zeros(len(at), np.int32), right=np.zeros(len(at), np.int32), known=np.ones(len(at), bool))
 
     return docs.join(open_ones, "doc_id").select("doc_id", "text", "runs").mapInArrow(spread, SUFFIX_SCHEMA).drop("known")
 
