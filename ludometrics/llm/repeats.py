@@ -87,14 +87,37 @@ def windows_of(texts: list[bytes], length: int) -> tuple[np.ndarray, ...] | None
     return text[inside], start[inside], grams[at], at - inside, whole[inside], beside[np.maximum(at - side, 0)], beside[at]
 
 
-def suffixes(docs: DataFrame, length: int) -> DataFrame:
-    """Suffixes of every document whose anchor occurs more than once in the corpus.
+def flagged(anchor: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Entries, with those marked whose anchor repeats in this slice; one probe for each such anchor tells the other slices."""
+    _, code, times = np.unique(anchor, return_inverse=True, return_counts=True)
+    known = times[code] > 1
+    probe = np.flatnonzero(known)[np.unique(code[known], return_index=True)[1]]
+    rows = [anchor.view(np.int64), *columns, known]
+    probes = [rows[0][probe], *(np.zeros(len(probe), c.dtype) for c in rows[1:])]
+    return batch_of(SUFFIX, **{f.name: np.concatenate(c) for f, c in zip(SUFFIX, zip(rows, probes))})
+
+
+def only_repeated(entries: DataFrame) -> DataFrame:
+    """Entries whose anchor occurs more than once.
 
-    An anchor that repeats inside one slice of documents is known to repeat there:
-    its suffixes pass on as they are, and a single probe tells the other slices.
-    So a passage in a third of all documents does not gather in one task.
+    Marked ones pass on as they are and are spread evenly, so a passage in a third
+    of all documents does not gather in one task; only the others meet by anchor.
     """
 
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, SUFFIX).combine_chunks()
+        if len(table):
+            _, code, times = np.unique(np.asarray(table["anchor"]), return_inverse=True, return_counts=True)
+            keep = (np.asarray(table["known"]) | (times[code] > 1)) & (np.asarray(table["windows"]) > 0)
+            yield from table.filter(pa.array(keep)).to_batches()
+
+    place = F.when(F.col("known"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
+    return entries.repartition(partitions(entries.sparkSession), place).mapInArrow(repeated, SUFFIX_SCHEMA).drop("known")
+
+
+def suffixes(docs: DataFrame, length: int) -> DataFrame:
+    """Suffixes of every document whose anchor occurs more than once in the corpus."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, WINDOW_BYTES):
             found = windows_of([t.encode() for t in batch.column("text").to_pylist()], length)
@@ -104,30 +127,15 @@ def suffixes(docs: DataFrame, length: int) -> DataFrame:
             new = np.append(True, (text[1:] != text[:-1]) | (start[1:] + offset[1:] != start[:-1] + offset[:-1]))
             first = np.flatnonzero(new)
             last = np.append(first[1:], len(text)) - 1
-            _, code, times = np.unique(anchor[first], return_inverse=True, return_counts=True)
             doc = np.asarray(batch.column("doc_id"))[text[first]]
-            known = times[code] > 1
-            probe = np.unique(code[known], return_index=True)[1]
-            probe = np.flatnonzero(known)[probe]
             count = (last - first + 1).astype(np.int32)
             side = (length - ANCHOR + 1) // 2
             left = np.where(offset[first] >= side, (left[first] >> np.uint64(33)).astype(np.int64) + 1, 0)
             right = np.where(offset[last] <= length - ANCHOR - side, (right[last] >> np.uint64(33)).astype(np.int64) + 1, 0)
             beside = [np.minimum(x, (1 << 31) - 1).astype(np.int32) for x in (left, right)]
-            columns = [anchor[first].view(np.int64), mixed(whole[first], whole[last], count).view(np.int64), doc, start[first].astype(np.int32), count, *beside, known]
-            probes = [c[probe] for c in columns[:4]] + [np.zeros(len(probe), np.int32)] * 3 + [np.zeros(len(probe), bool)]
-            yield batch_of(SUFFIX, **{f.name: np.concatenate(c) for f, c in zip(SUFFIX, zip(columns, probes))})
+            yield flagged(anchor[first], mixed(whole[first], whole[last], count).view(np.int64), doc, start[first].astype(np.int32), count, *beside)
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, SUFFIX).combine_chunks()
-        if len(table):
-            _, code, times = np.unique(np.asarray(table["anchor"]), return_inverse=True, return_counts=True)
-            keep = (np.asarray(table["known"]) | (times[code] > 1)) & (np.asarray(table["windows"]) > 0)
-            yield from table.filter(pa.array(keep)).to_batches()
-
-    place = F.when(F.col("known"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
-    dealt = docs.mapInArrow(cut, SUFFIX_SCHEMA).repartition(partitions(docs.sparkSession), place)
-    return dealt.mapInArrow(repeated, SUFFIX_SCHEMA).drop("known")
+    return only_repeated(docs.mapInArrow(cut, SUFFIX_SCHEMA))
 
 
 class SuffixLevels:
@@ -191,10 +199,11 @@ def unsettled_windows(docs: DataFrame, firsts: DataFrame, length: int) -> DataFr
             text, start, anchor, offset, whole, _, _ = found
             first = np.searchsorted(text, np.arange(len(runs) + 1))
             at = np.concatenate([first[i] + np.arange(r["start"], r["start"] + r["windows"]) for i, own in enumerate(runs) for r in own])
-            yield batch_of(SUFFIX, anchor=anchor[at].view(np.int64), suffix=mixed(whole[at], offset[at]).view(np.int64), doc_id=np.asarray(batch.column("doc_id"))[text[at]],
-                           start=start[at].astype(np.int32), windows=np.ones(len(at), np.int32), left=np.zeros(len(at), np.int32), right=np.zeros(len(at), np.int32), known=np.ones(len(at), bool))
+            one, none = np.ones(len(at), np.int32), np.zeros(len(at), np.int32)
+            own = mixed(anchor[at], whole[at], offset[at])
+            yield flagged(own, whole[at].view(np.int64), np.asarray(batch.column("doc_id"))[text[at]], start[at].astype(np.int32), one, none, none)
 
-    return docs.join(open_ones, "doc_id").select("doc_id", "text", "runs").mapInArrow(spread, SUFFIX_SCHEMA).drop("known")
+    return only_repeated(docs.join(open_ones, "doc_id").select("doc_id", "text", "runs").mapInArrow(spread, SUFFIX_SCHEMA))
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
