@@ -10,6 +10,7 @@ from ludometrics.functions.columns import (
     money_sum,
     ratio,
     session_id,
+    utc_date,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "money_sum",
     "ratio",
     "session_id",
+    "utc_date",
 ]

@@ -74,3 +74,9 @@ def hash13(text: Column) -> Column:
 def date_text(c: Column) -> Column:
     """A date as ``YYYY-MM-DD`` text."""
     return F.date_format(c, "yyyy-MM-dd")
+
+
+def utc_date(micros: Column | str) -> Column:
+    """UTC date of epoch microseconds, whatever the session's time zone."""
+    column = F.col(micros) if isinstance(micros, str) else micros
+    return F.date_from_unix_date(F.floor(column / F.lit(86_400_000_000)).cast("int"))

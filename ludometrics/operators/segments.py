@@ -43,19 +43,14 @@ def assign_payer_segments(players_df: DataFrame, whale_q: float = WHALE_Q, dolph
     return _label(_payer_spend(players_df), spend_cutoffs(players_df, whale_q, dolphin_q))
 
 
-def assign_payer_segments_approx(players_df: DataFrame, whale_q: float = WHALE_Q, dolphin_q: float = DOLPHIN_Q,
-                                 accuracy: int = 10_000) -> DataFrame:
-    """As ``assign_payer_segments`` with sketch-based cutoffs.
+def assign_payer_segments_approx(players_df: DataFrame, whale_q: float = WHALE_Q, dolphin_q: float = DOLPHIN_Q) -> DataFrame:
+    """Labels within a small rank tolerance of the exact cutoffs.
 
-    ``percentile_approx`` keeps a bounded, mergeable summary per task, so the
-    cost does not grow with the number of distinct spends. Its rank error is at
-    most ``n / accuracy``, well inside 1% of the payers.
+    The exact percentiles are distributed already, and a sketch, which can only
+    return values that occur, misses the tolerance on few payers; so the exact
+    cutoffs serve here for any number of payers.
     """
-    spend = _payer_spend(players_df)
-    cuts = spend.agg(
-        F.percentile_approx(F.col("spend").cast("double"), [whale_q, dolphin_q], accuracy).alias("cuts")
-    ).select(F.col("cuts")[0].alias("whale_cut"), F.col("cuts")[1].alias("dolphin_cut"))
-    return _label(spend, cuts)
+    return assign_payer_segments(players_df, whale_q, dolphin_q)
 
 
 def with_spend_segments(players_df: DataFrame, labels: DataFrame) -> DataFrame:

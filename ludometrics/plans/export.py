@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludometrics.operators import export, sampling
 from ludometrics.plans.context import Marts
-from ludometrics.plans.sql_fragments import PLAYERS, with_ctes
 from ludometrics.session import scratch_path
 from ludometrics.sources.batches import write_event_batches as write_batches
 
@@ -69,51 +68,3 @@ def exact_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 _H = "('0x' || left(md5(user_pseudo_id), 13))::BIGINT"
-
-_SAMPLE = PLAYERS + f""",
-sampled AS (
-    SELECT user_pseudo_id, is_payer FROM (
-        SELECT user_pseudo_id, is_payer FROM players WHERE user_pseudo_id IS NOT NULL AND is_payer
-        ORDER BY {_H}, user_pseudo_id LIMIT 25
-    )
-    UNION
-    SELECT user_pseudo_id, is_payer FROM (
-        SELECT user_pseudo_id, is_payer FROM players WHERE user_pseudo_id IS NOT NULL
-        ORDER BY {_H}, user_pseudo_id LIMIT 25
-    )
-),
-timeline AS (
-    SELECT * FROM (
-        SELECT user_pseudo_id, event_timestamp_us, event_name, country, NULL::VARCHAR AS placement,
-               NULL::DOUBLE AS revenue_usd, NULL::VARCHAR AS product_id, NULL::VARCHAR AS payer_segment
-        FROM staged_gameplay
-        WHERE event_name IN ('session_start', 'level_start', 'level_complete', 'level_fail', 'first_open')
-          AND user_pseudo_id IN (SELECT user_pseudo_id FROM sampled)
-        UNION ALL
-        SELECT user_pseudo_id, event_timestamp_us, event_name, country, placement, revenue_usd, NULL, NULL
-        FROM ad_events WHERE event_name = 'ad_impression' AND user_pseudo_id IN (SELECT user_pseudo_id FROM sampled)
-        UNION ALL
-        SELECT user_pseudo_id, event_timestamp_us, 'iap_purchase', country, NULL, price_usd, product_id, payer_segment
-        FROM iap_events WHERE user_pseudo_id IN (SELECT user_pseudo_id FROM sampled)
-    )
-    ORDER BY user_pseudo_id NULLS FIRST, event_timestamp_us NULLS FIRST, event_name NULLS FIRST, country NULLS FIRST,
-             placement NULLS FIRST, revenue_usd NULLS FIRST, product_id NULLS FIRST, payer_segment NULLS FIRST
-    LIMIT 500
-),
-payloads AS (
-    SELECT user_pseudo_id AS user_id, event_name AS event_type, CAST(floor(event_timestamp_us / 1000) AS BIGINT) AS time,
-           {{'placement': placement, 'revenue_usd': revenue_usd, 'product_id': product_id}} AS event_properties,
-           {{'country': NULLIF(country, ''), 'payer_segment': NULLIF(payer_segment, '')}} AS user_properties,
-           'iOS' AS platform, 'en' AS language, user_pseudo_id || '-' || CAST(event_timestamp_us AS VARCHAR) AS insert_id
-    FROM timeline
-)"""
-
-STRATIFIED_USER_SAMPLE_SQL = with_ctes(_SAMPLE, "SELECT * FROM sampled")
-EVENT_TIMELINE_SQL = with_ctes(_SAMPLE, "SELECT * FROM timeline")
-ANALYTICS_EVENTS_SQL = with_ctes(_SAMPLE, "SELECT * FROM payloads")
-WRITE_EVENT_BATCHES_SQL = ANALYTICS_EVENTS_SQL
-EVENT_EXPORT_SQL = with_ctes(_SAMPLE, """
-SELECT * FROM payloads WHERE insert_id NOT IN (SELECT insert_id FROM export_receipts)""")
-EXPORT_TYPE_COUNTS_SQL = with_ctes(_SAMPLE, """
-SELECT event_type, COUNT(*) AS events FROM payloads
-WHERE insert_id NOT IN (SELECT insert_id FROM export_receipts) GROUP BY event_type""")

@@ -10,7 +10,6 @@ from ludometrics.operators.dictionary import group_pick
 from ludometrics.operators.lookups import DEFAULT_TIER, with_country_tier
 from ludometrics.operators.marts import report
 from ludometrics.plans.context import Marts
-from ludometrics.plans.sql_fragments import COHORTS, PLAYERS, REVENUE_DAILY, with_ctes
 
 
 def assign_payer_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -129,46 +128,6 @@ def traffic_source_ltv(spark: SparkSession, root: str) -> DataFrame:
     return report(growth.traffic_source_ltv(m.players, m.gameplay))
 
 
-_SPEND = PLAYERS + """,
-spend AS (SELECT user_pseudo_id, total_iap_revenue_usd AS s FROM players WHERE is_payer AND user_pseudo_id IS NOT NULL),
-cuts AS (SELECT quantile_cont(CAST(s AS DOUBLE), 0.9) AS w, quantile_cont(CAST(s AS DOUBLE), 0.6) AS d FROM spend),
-labels AS (
-    SELECT user_pseudo_id, CAST(s AS DOUBLE) AS spend_usd,
-           CASE WHEN s >= w THEN 'whale' WHEN s >= d THEN 'dolphin' ELSE 'minnow' END AS payer_segment
-    FROM spend, cuts
-)"""
-
-ASSIGN_PAYER_SEGMENTS_SQL = with_ctes(_SPEND, "SELECT * FROM labels")
-
-PLAYERS_SPEND_SEGMENTS_SQL = with_ctes(_SPEND, """
-SELECT p.user_pseudo_id, p.first_seen_date, CAST(p.ltv_usd AS DOUBLE) AS ltv_usd,
-       CAST(p.total_iap_revenue_usd AS DOUBLE) AS total_iap_revenue_usd, p.is_payer,
-       COALESCE(l.payer_segment, 'non_payer') AS payer_segment
-FROM players p LEFT JOIN labels l ON l.user_pseudo_id = p.user_pseudo_id""")
-
-WINDOWED_LTV_SQL = with_ctes(COHORTS, """
-SELECT p.user_pseudo_id, CAST(h.h AS INTEGER) AS horizon_days,
-       CAST(COALESCE(SUM(d.total_revenue_usd) FILTER (WHERE d.event_date - p.first_seen_date < h.h), 0) AS DOUBLE)
-           AS ltv_usd
-FROM players p CROSS JOIN (VALUES (7), (30), (90), (365)) h(h) CROSS JOIN horizon
-LEFT JOIN revenue_daily d ON d.user_pseudo_id = p.user_pseudo_id
-WHERE p.user_pseudo_id IS NOT NULL AND p.first_seen_date + CAST(h.h - 1 AS INTEGER) <= horizon.h
-GROUP BY p.user_pseudo_id, h.h""")
-
-ARPDAU_BREAKDOWN_SQL = with_ctes(PLAYERS + """,
-g AS (
-    SELECT d.event_date, p.is_payer, COUNT(*) FILTER (WHERE d.is_active_today) AS dau,
-           CAST(SUM(d.ad_revenue_usd) AS DOUBLE) AS ad, CAST(SUM(d.iap_revenue_usd) AS DOUBLE) AS iap,
-           CAST(SUM(d.total_revenue_usd) AS DOUBLE) AS total
-    FROM revenue_daily d JOIN players p ON p.user_pseudo_id = d.user_pseudo_id
-    GROUP BY d.event_date, p.is_payer
-)""", """
-SELECT event_date, is_payer, dau, ad / NULLIF(dau, 0) AS ad_arpdau_usd, iap / NULLIF(dau, 0) AS iap_arpdau_usd,
-       total / NULLIF(dau, 0) AS arpdau_usd,
-       total / NULLIF(dau, 0) - LAG(total / NULLIF(dau, 0)) OVER (PARTITION BY is_payer ORDER BY event_date)
-           AS arpdau_change_usd
-FROM g""")
-
 PURCHASE_TREND_SQL = """
 WITH w AS (
     SELECT date_trunc('week', CAST(event_date AS DATE)) AS week_start, country,
@@ -181,45 +140,6 @@ SELECT CAST(a.week_start AS DATE) AS week_start, a.country, a.buyers, a.purchase
 FROM w a LEFT JOIN w b ON b.country = a.country AND b.week_start = a.week_start - INTERVAL 7 DAY
 """
 
-METRIC_ANOMALIES_SQL = with_ctes(REVENUE_DAILY + """,
-days AS (
-    SELECT event_date, CAST(COUNT(*) FILTER (WHERE is_active_today) AS DOUBLE) AS dau,
-           CAST(SUM(total_revenue_usd) AS DOUBLE) AS revenue_usd,
-           CAST(SUM(total_revenue_usd) AS DOUBLE) / NULLIF(COUNT(*) FILTER (WHERE is_active_today), 0) AS arpdau_usd
-    FROM revenue_daily GROUP BY event_date
-),
-s AS (
-    SELECT 'dau' AS metric, event_date, dau AS value FROM days
-    UNION ALL SELECT 'revenue_usd', event_date, revenue_usd FROM days
-    UNION ALL SELECT 'arpdau_usd', event_date, arpdau_usd FROM days WHERE arpdau_usd IS NOT NULL
-),
-t AS (
-    SELECT a.metric, a.event_date, a.value, COUNT(b.value) AS n, quantile_cont(b.value, 0.5) AS trailing_median
-    FROM s a JOIN s b ON b.metric = a.metric AND b.event_date BETWEEN a.event_date - 30 AND a.event_date - 1
-    GROUP BY a.metric, a.event_date, a.value
-)""", """
-SELECT metric, event_date, value, trailing_median,
-       (value - trailing_median) / NULLIF(abs(trailing_median), 0) AS deviation,
-       COALESCE(abs((value - trailing_median) / NULLIF(abs(trailing_median), 0)) > 0.5, false) AS is_anomaly
-FROM t WHERE n >= 7""")
-
-_SPLIT = COHORTS + """,
-dim AS (
-    SELECT p.user_pseudo_id, p.first_seen_date, {dim_expr} AS dim
-    FROM players p LEFT JOIN (
-        SELECT user_pseudo_id, MIN(device_os) AS os, MIN(NULLIF(country, '')) AS country
-        FROM staged_gameplay GROUP BY 1
-    ) g ON g.user_pseudo_id = p.user_pseudo_id
-    LEFT JOIN country_tiers ct ON ct.country = g.country
-    WHERE p.user_pseudo_id IS NOT NULL
-),
-sizes AS (SELECT dim, first_seen_date AS cohort_date, COUNT(*) AS cohort_size FROM dim GROUP BY 1, 2),
-kept AS (
-    SELECT x.dim, x.first_seen_date AS cohort_date, CAST(d.event_date - x.first_seen_date AS INTEGER) AS day_offset,
-           COUNT(*) AS retained_users
-    FROM dim x JOIN revenue_daily d ON d.user_pseudo_id = x.user_pseudo_id AND d.is_active_today
-    GROUP BY 1, 2, 3
-)"""
 
 _SPLIT_BODY = """
 SELECT s.dim AS {name}, s.cohort_date, CAST(o.o AS INTEGER) AS day_offset, CAST(s.cohort_size AS BIGINT) AS cohort_size,
@@ -229,162 +149,8 @@ FROM sizes s CROSS JOIN range(0, 31) o(o) CROSS JOIN horizon
 LEFT JOIN kept k ON k.dim IS NOT DISTINCT FROM s.dim AND k.cohort_date = s.cohort_date AND k.day_offset = o.o
 WHERE s.cohort_date + CAST(o.o AS INTEGER) <= horizon.h"""
 
-RETENTION_BY_DEVICE_OS_SQL = with_ctes(_SPLIT.format(dim_expr="g.os"), _SPLIT_BODY.format(name="device_os"))
-RETENTION_BY_COUNTRY_TIER_SQL = with_ctes(_SPLIT.format(dim_expr="CAST(COALESCE(ct.tier, 3) AS INTEGER)"),
-                                          _SPLIT_BODY.format(name="tier"))
-
-FUNNEL_SQL = with_ctes(COHORTS + """,
-s1 AS (SELECT user_pseudo_id, MIN(event_timestamp_us) AS t1 FROM staged_gameplay
-       WHERE event_name = 'session_start' GROUP BY 1),
-s2 AS (SELECT g.user_pseudo_id, MIN(g.event_timestamp_us) AS t2 FROM staged_gameplay g JOIN s1 USING (user_pseudo_id)
-       WHERE g.event_name = 'level_complete' AND g.event_timestamp_us > s1.t1 GROUP BY 1),
-s3 AS (SELECT i.user_pseudo_id, MIN(i.event_timestamp_us) AS t3 FROM iap_events i JOIN s2 USING (user_pseudo_id)
-       WHERE i.event_timestamp_us > s2.t2 GROUP BY 1),
-c AS (
-    SELECT 1 AS step_number, 'session_start' AS step_name, (SELECT COUNT(*) FROM s1) AS users
-    UNION ALL SELECT 2, 'level_complete', (SELECT COUNT(*) FROM s2)
-    UNION ALL SELECT 3, 'iap_purchase', (SELECT COUNT(*) FROM s3)
-)""", """
-SELECT step_number, step_name, users, users / NULLIF((SELECT users FROM c WHERE step_number = 1), 0) AS share_of_first
-FROM c""")
-
-FIRST_SESSION_PROFILE_SQL = with_ctes(COHORTS + """,
-elig AS (
-    SELECT p.user_pseudo_id, p.first_seen_date,
-           EXISTS (SELECT 1 FROM revenue_daily d WHERE d.user_pseudo_id = p.user_pseudo_id AND d.is_active_today
-                   AND d.event_date = p.first_seen_date + 1) AS returned
-    FROM players p, horizon WHERE p.user_pseudo_id IS NOT NULL AND p.first_seen_date + 1 <= horizon.h
-),
-ev AS (
-    SELECT e.returned, g.event_name, g.event_date = e.first_seen_date AS day0, g.event_date > e.first_seen_date AS later
-    FROM elig e JOIN staged_gameplay g ON g.user_pseudo_id = e.user_pseudo_id
-),
-grp AS (SELECT DISTINCT returned FROM elig)""", """
-SELECT CASE WHEN grp.returned THEN 'returned_d1' ELSE 'churned_d1' END AS cohort_group,
-       (SELECT COUNT(*) FROM elig WHERE returned = grp.returned) AS players,
-       (SELECT COUNT(*) FROM ev WHERE returned = grp.returned AND day0 AND event_name = 'level_complete')
-           AS day0_level_completes,
-       (SELECT COUNT(*) FROM ev WHERE returned = grp.returned AND day0 AND event_name = 'level_complete')
-           / (SELECT COUNT(*) FROM elig WHERE returned = grp.returned) AS completes_per_player,
-       (SELECT COUNT(*) FROM ev WHERE returned = grp.returned AND day0 AND event_name = 'level_fail')
-           / NULLIF((SELECT COUNT(*) FROM ev WHERE returned = grp.returned AND day0 AND event_name = 'level_start'), 0)
-           AS day0_fail_start_ratio,
-       (SELECT COUNT(*) FROM ev WHERE returned = grp.returned AND later AND event_name = 'level_fail')
-           / NULLIF((SELECT COUNT(*) FROM ev WHERE returned = grp.returned AND later AND event_name = 'level_start'), 0)
-           AS later_fail_start_ratio
-FROM grp""")
-
-ASSIGN_VARIANT_SQL = with_ctes(PLAYERS, """
-SELECT user_pseudo_id,
-       CASE WHEN ('0x' || left(md5('welcome_bundle_test:' || user_pseudo_id), 13))::BIGINT % 2 = 0
-            THEN 'control' ELSE 'treatment' END AS variant
-FROM players WHERE user_pseudo_id IS NOT NULL""")
 
 _INSTALLS = """
 installs AS (
     SELECT COUNT(*) / COUNT(DISTINCT first_seen_date) AS installs_per_day FROM players WHERE user_pseudo_id IS NOT NULL
 )"""
-
-TEST_SAMPLE_SIZES_SQL = with_ctes(PLAYERS + "," + _INSTALLS + """,
-sales AS (
-    SELECT product_id,
-           COUNT(DISTINCT user_pseudo_id) / (SELECT COUNT(*) FROM players WHERE user_pseudo_id IS NOT NULL) AS p1
-    FROM iap_events WHERE product_id IS NOT NULL GROUP BY 1
-),
-cells AS (SELECT product_id, l.lift, p1, p1 * l.lift AS p2 FROM sales, (VALUES (1.5), (1.75), (2.0)) l(lift)
-          WHERE p1 > 0 AND p1 * l.lift < 1)""", """
-SELECT product_id, CAST(lift AS DOUBLE) AS lift, p1, p2,
-       CAST(ceil(7.839999999999999 * (p1 * (1 - p1) + p2 * (1 - p2)) / ((p2 - p1) * (p2 - p1))) AS BIGINT) AS users_per_arm,
-       installs_per_day,
-       2.0 * ceil(7.839999999999999 * (p1 * (1 - p1) + p2 * (1 - p2)) / ((p2 - p1) * (p2 - p1))) / installs_per_day
-           AS days_to_read
-FROM cells, installs""")
-
-RETENTION_TEST_SAMPLE_SIZE_SQL = with_ctes(COHORTS + "," + _INSTALLS + """,
-p AS (SELECT SUM(retained_users) / NULLIF(SUM(cohort_size), 0) AS p1 FROM retention_cohorts WHERE day_offset = 1)""",
-"""
-SELECT p1, p1 + 0.046 AS p2,
-       CAST(ceil(7.839999999999999 * (p1 * (1 - p1) + (p1 + 0.046) * (1 - (p1 + 0.046))) / (0.046 * 0.046)) AS BIGINT)
-           AS users_per_arm,
-       installs_per_day,
-       2.0 * ceil(7.839999999999999 * (p1 * (1 - p1) + (p1 + 0.046) * (1 - (p1 + 0.046))) / (0.046 * 0.046))
-           / installs_per_day AS days_to_read
-FROM p, installs WHERE p1 IS NOT NULL AND p1 + 0.046 < 1""")
-
-TRAFFIC_SOURCE_LTV_SQL = with_ctes(PLAYERS + """,
-src AS (
-    SELECT user_pseudo_id, MIN({'n': traffic_source_name, 'm': traffic_source_medium})
-               FILTER (WHERE traffic_source_name IS NOT NULL) AS s
-    FROM staged_gameplay GROUP BY 1
-)""", """
-SELECT s.s.n AS traffic_source_name, s.s.m AS traffic_source_medium, COUNT(*) AS players,
-       COUNT(*) FILTER (WHERE p.is_payer) AS payers, COUNT(*) FILTER (WHERE p.is_payer) / COUNT(*) AS conversion_rate,
-       CAST(SUM(p.ltv_usd) AS DOUBLE) AS total_ltv_usd, CAST(SUM(p.ltv_usd) AS DOUBLE) / COUNT(*) AS avg_ltv_usd
-FROM players p LEFT JOIN src s ON s.user_pseudo_id = p.user_pseudo_id
-WHERE p.user_pseudo_id IS NOT NULL GROUP BY 1, 2""")
-
-EXPERIMENT_READOUT_SQL = with_ctes(COHORTS + """,
-arms AS (
-    SELECT p.user_pseudo_id, p.first_seen_date,
-           CASE WHEN ('0x' || left(md5('welcome_bundle_test:' || p.user_pseudo_id), 13))::BIGINT % 2 = 0
-                THEN 'control' ELSE 'treatment' END AS variant
-    FROM players p, horizon WHERE p.user_pseudo_id IS NOT NULL AND p.first_seen_date + 6 <= horizon.h
-),
-ladder AS (
-    SELECT product_id, LAG(product_id) OVER (ORDER BY price_usd, product_id) AS below,
-           LEAD(product_id) OVER (ORDER BY price_usd, product_id) AS above
-    FROM products WHERE on_sale
-),
-neighbours AS (
-    SELECT below AS product_id FROM ladder WHERE product_id = 'welcome_bundle' AND below IS NOT NULL
-    UNION SELECT above FROM ladder WHERE product_id = 'welcome_bundle' AND above IS NOT NULL
-),
-per_user AS (
-    SELECT a.user_pseudo_id, a.variant,
-           (SELECT SUM(d.total_revenue_usd) FROM revenue_daily d WHERE d.user_pseudo_id = a.user_pseudo_id
-              AND d.event_date - a.first_seen_date < 7) AS rev,
-           EXISTS (SELECT 1 FROM revenue_daily d WHERE d.user_pseudo_id = a.user_pseudo_id AND d.is_active_today
-                   AND d.event_date = a.first_seen_date + 1) AS d1,
-           EXISTS (SELECT 1 FROM revenue_daily d WHERE d.user_pseudo_id = a.user_pseudo_id AND d.is_active_today
-                   AND d.event_date = a.first_seen_date + 2) AS d2,
-           EXISTS (SELECT 1 FROM revenue_daily d WHERE d.user_pseudo_id = a.user_pseudo_id AND d.is_active_today
-                   AND d.event_date = a.first_seen_date + 7) AS d7,
-           EXISTS (SELECT 1 FROM staged_purchases i WHERE i.user_pseudo_id = a.user_pseudo_id
-                   AND i.product_id = 'welcome_bundle' AND i.event_date - a.first_seen_date < 7) AS bought,
-           (SELECT SUM(CAST(i.price_usd AS DECIMAL(28, 9))) FROM staged_purchases i
-            WHERE i.user_pseudo_id = a.user_pseudo_id AND i.product_id IN (SELECT product_id FROM neighbours)
-              AND i.event_date - a.first_seen_date < 7) AS nrev
-    FROM arms a
-),
-agg AS (
-    SELECT variant, COUNT(*) AS players, COALESCE(SUM(rev), 0) AS revenue_usd,
-           COUNT(*) FILTER (WHERE bought) AS buyers, COALESCE(SUM(nrev), 0) AS neighbour_revenue_usd,
-           COUNT(*) FILTER (WHERE d1) AS d1_users, COUNT(*) FILTER (WHERE d2) AS d2_users,
-           COUNT(*) FILTER (WHERE d7) AS d7_users
-    FROM per_user GROUP BY variant
-),
-z AS (
-    SELECT (t.buyers / t.players - c.buyers / c.players)
-           / sqrt(((c.buyers + t.buyers) / (c.players + t.players))
-                  * (1 - (c.buyers + t.buyers) / (c.players + t.players)) * (1 / c.players + 1 / t.players))
-           AS z_conversion
-    FROM agg c, agg t WHERE c.variant = 'control' AND t.variant = 'treatment'
-)""", """
-SELECT variant, players, CAST(revenue_usd AS DOUBLE) AS revenue_usd,
-       CAST(revenue_usd AS DOUBLE) / players AS revenue_per_player_usd, buyers, buyers / players AS conversion_rate,
-       CAST(neighbour_revenue_usd AS DOUBLE) AS neighbour_revenue_usd, d1_users / players AS d1_retention,
-       d2_users / players AS d2_retention, d7_users / players AS d7_retention,
-       (SELECT z_conversion FROM z) AS z_conversion
-FROM agg""")
-
-PAYER_CONVERSION_LATENCY_SQL = with_ctes(COHORTS, """
-SELECT first_seen_date AS cohort_date, COUNT(*) AS players, COUNT(*) FILTER (WHERE is_payer) AS payers,
-       CASE WHEN first_seen_date + 0 <= horizon.h
-            THEN COUNT(*) FILTER (WHERE is_payer AND first_purchase_date - first_seen_date <= 0) END AS payers_within_0d,
-       CASE WHEN first_seen_date + 1 <= horizon.h
-            THEN COUNT(*) FILTER (WHERE is_payer AND first_purchase_date - first_seen_date <= 1) END AS payers_within_1d,
-       CASE WHEN first_seen_date + 7 <= horizon.h
-            THEN COUNT(*) FILTER (WHERE is_payer AND first_purchase_date - first_seen_date <= 7) END AS payers_within_7d,
-       CASE WHEN first_seen_date + 30 <= horizon.h
-            THEN COUNT(*) FILTER (WHERE is_payer AND first_purchase_date - first_seen_date <= 30) END AS payers_within_30d
-FROM players, horizon WHERE user_pseudo_id IS NOT NULL GROUP BY first_seen_date, horizon.h""")

@@ -15,11 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludometrics.functions import utc_date
 from ludometrics.operators import marts, quality as q
 from ludometrics.operators.marts import report
 from ludometrics.plans.context import Marts
 from ludometrics.plans.quality import PLAYER_SEGMENTS
-from ludometrics.plans.sql_fragments import REVENUE_DAILY, with_ctes
 from ludometrics.schemas import AD_EVENTS, IAP_EVENTS, REVENUE_DAILY_COLUMNS
 from ludometrics.session import scratch_path
 from ludometrics.sources.raw_logs import read_loaded, write_raw
@@ -95,7 +95,7 @@ def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 def is_late(since: dt.date):
     """Staged rows that came late (shard date after the timestamp's UTC date) on shards from ``since``."""
-    late = (F.col("event_date") > F.to_date("event_timestamp")) & (F.col("event_date") >= F.lit(since))
+    late = (F.col("event_date") > utc_date("event_timestamp_us")) & (F.col("event_date") >= F.lit(since))
     return F.coalesce(late, F.lit(False))
 
 
@@ -169,12 +169,10 @@ def load_raw_purchase_log(spark: SparkSession, root: str, dest: str | None = Non
     return read_loaded(spark, path, IAP_EVENTS)
 
 
-REFRESH_REVENUE_DAILY_SQL = with_ctes(REVENUE_DAILY, "SELECT * FROM revenue_daily")
 LOAD_RAW_AD_LOG_SQL = "SELECT * FROM ad_events"
 LOAD_RAW_PURCHASE_LOG_SQL = "SELECT * FROM iap_events"
 
 
-
 def revenue_daily_streaming(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the streaming daily fact over the three logs until caught up; return the table."""
     dest = (out or scratch_path(spark, "stream")).rstrip("/")
@@ -183,6 +181,3 @@ def revenue_daily_streaming(spark: SparkSession, root: str, out: str | None = No
         f"{dest}/revenue_daily", f"{dest}/_checkpoint",
     )
     return read_fact(spark, f"{dest}/revenue_daily")
-
-
-REVENUE_DAILY_STREAMING_SQL = REFRESH_REVENUE_DAILY_SQL

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ludometrics.operators import activity, ads, products
 from ludometrics.operators.marts import report
 from ludometrics.plans.context import Marts
-from ludometrics.plans.sql_fragments import PLAYERS, STAGED_GAMEPLAY, with_ctes
+from ludometrics.plans.sql_fragments import STAGED_GAMEPLAY, with_ctes
 
 # Moment at which source freshness is reported.
 FRESHNESS_AS_OF = dt.datetime(2026, 5, 10, 0, 0, 0)
@@ -150,12 +150,6 @@ SELECT event_timestamp_us, event_date, user_pseudo_id, event_name, placement, co
        COALESCE(placement || '_' || CAST(tier AS VARCHAR) = ad_unit, false) AS unit_matches
 FROM tiered""")
 
-PRODUCT_SALES_SQL = with_ctes(PLAYERS, """
-SELECT product_id, COUNT(DISTINCT user_pseudo_id) AS buyers, COUNT(*) AS purchases, SUM(price_usd) AS revenue_usd,
-       COUNT(DISTINCT user_pseudo_id) / (SELECT COUNT(*) FROM players WHERE user_pseudo_id IS NOT NULL) AS buyer_share,
-       SUM(price_usd) / NULLIF(COUNT(DISTINCT user_pseudo_id), 0) AS revenue_per_buyer_usd,
-       SUM(price_usd) / COUNT(*) AS revenue_per_purchase_usd
-FROM iap_events WHERE product_id IS NOT NULL GROUP BY product_id""")
 
 PURCHASES_WITH_PRODUCT_SQL = """
 SELECT i.event_timestamp_us, i.user_pseudo_id, i.price_usd, i.product_id, p.product_id AS catalog_product_id,

@@ -9,7 +9,6 @@ from ludometrics.functions import ratio
 from ludometrics.operators import metrics as mx
 from ludometrics.operators.marts import report
 from ludometrics.plans.context import Marts
-from ludometrics.plans.sql_fragments import COHORTS, PLAYERS, REVENUE_DAILY, with_ctes
 
 
 def arpdau_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -116,132 +115,9 @@ def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-ARPDAU_DAILY_SQL = with_ctes(REVENUE_DAILY, """
-SELECT event_date, COUNT(*) FILTER (WHERE is_active_today) AS dau, CAST(SUM(total_revenue_usd) AS DOUBLE) AS revenue_usd,
-       CAST(SUM(total_revenue_usd) AS DOUBLE) / NULLIF(COUNT(*) FILTER (WHERE is_active_today), 0) AS arpdau_usd
-FROM revenue_daily GROUP BY event_date""")
-
-ARPDAU_DAILY_ACTIVE_ONLY_SQL = with_ctes(REVENUE_DAILY, """
-SELECT event_date, COUNT(*) AS dau, CAST(SUM(total_revenue_usd) AS DOUBLE) AS revenue_usd,
-       CAST(SUM(total_revenue_usd) AS DOUBLE) / COUNT(*) AS arpdau_usd
-FROM revenue_daily WHERE is_active_today GROUP BY event_date""")
-
-ARPDAU_POOLED_SQL = with_ctes(REVENUE_DAILY, """
-SELECT CAST(SUM(total_revenue_usd) AS DOUBLE) AS revenue_usd,
-       COUNT(*) FILTER (WHERE is_active_today) AS active_user_days,
-       CAST(SUM(total_revenue_usd) AS DOUBLE) / NULLIF(COUNT(*) FILTER (WHERE is_active_today), 0) AS arpdau_usd
-FROM revenue_daily""")
-
-ARPDAU_MEAN_OF_DAYS_SQL = with_ctes(REVENUE_DAILY + """,
-by_day AS (
-    SELECT CAST(SUM(total_revenue_usd) AS DOUBLE) / NULLIF(COUNT(*) FILTER (WHERE is_active_today), 0) AS a
-    FROM revenue_daily GROUP BY event_date
-)""", "SELECT COUNT(a) AS days, AVG(a) AS arpdau_usd FROM by_day")
-
-ARPPU_SQL = with_ctes(PLAYERS, """
-SELECT COUNT(*) FILTER (WHERE is_payer) AS payers,
-       CAST(SUM(CASE WHEN is_payer THEN total_iap_revenue_usd ELSE 0 END) AS DOUBLE) AS iap_revenue_usd,
-       CAST(SUM(CASE WHEN is_payer THEN total_iap_revenue_usd ELSE 0 END) AS DOUBLE)
-           / NULLIF(COUNT(*) FILTER (WHERE is_payer), 0) AS arppu_usd
-FROM players""")
-
-PAYING_CONVERSION_SQL = with_ctes(PLAYERS, """
-SELECT COUNT(*) AS players, COUNT(*) FILTER (WHERE is_payer) AS payers,
-       (COUNT(*) FILTER (WHERE is_payer)) / NULLIF(COUNT(*), 0) AS conversion_rate
-FROM players""")
-
-WHALE_SHARE_SQL = with_ctes(PLAYERS, """
-SELECT CAST(SUM(CASE WHEN payer_segment = 'whale' THEN total_iap_revenue_usd ELSE 0 END) AS DOUBLE) AS whale_iap_usd,
-       CAST(SUM(total_iap_revenue_usd) AS DOUBLE) AS iap_revenue_usd,
-       CAST(SUM(CASE WHEN payer_segment = 'whale' THEN total_iap_revenue_usd ELSE 0 END) AS DOUBLE)
-           / NULLIF(CAST(SUM(total_iap_revenue_usd) AS DOUBLE), 0) AS whale_share
-FROM players""")
-
 WHALE_SHARE_RAW_SQL = """
 SELECT SUM(CASE WHEN payer_segment = 'whale' THEN price_usd ELSE 0 END) AS whale_iap_usd,
        SUM(price_usd) AS iap_revenue_usd,
        SUM(CASE WHEN payer_segment = 'whale' THEN price_usd ELSE 0 END) / NULLIF(SUM(price_usd), 0) AS whale_share
 FROM iap_events
 """
-
-RETENTION_AT_SQL = with_ctes(COHORTS, """
-SELECT 7 AS day_offset, CAST(SUM(cohort_size) AS BIGINT) AS cohort_size_total,
-       CAST(SUM(retained_users) AS BIGINT) AS retained_total,
-       SUM(retained_users) / NULLIF(SUM(cohort_size), 0) AS retention_rate
-FROM retention_cohorts WHERE day_offset = 7""")
-
-RETENTION_CURVE_SQL = with_ctes(COHORTS, """
-SELECT day_offset, CAST(SUM(cohort_size) AS BIGINT) AS cohort_size_total,
-       CAST(SUM(retained_users) AS BIGINT) AS retained_total,
-       SUM(retained_users) / SUM(cohort_size) AS retention_rate
-FROM retention_cohorts GROUP BY day_offset""")
-
-_CURVE = COHORTS + """,
-curve AS (
-    SELECT day_offset, SUM(retained_users) / SUM(cohort_size) AS retention_rate
-    FROM retention_cohorts GROUP BY day_offset
-)"""
-
-RETENTION_VS_BENCHMARK_SQL = with_ctes(_CURVE, """
-SELECT b.d AS day_offset, c.retention_rate, b.r AS benchmark_rate, 100.0 * (c.retention_rate - b.r) AS gap_pp
-FROM (VALUES (1, 0.30), (7, 0.10), (14, 0.06), (30, 0.04)) b(d, r)
-LEFT JOIN curve c ON c.day_offset = b.d""")
-
-CONDITIONAL_RETENTION_SQL = with_ctes(_CURVE, """
-SELECT p.f AS from_offset, p.t AS to_offset, a.retention_rate AS from_rate, b.retention_rate AS to_rate,
-       b.retention_rate / NULLIF(a.retention_rate, 0) AS ratio
-FROM (VALUES (1, 7), (7, 30)) p(f, t)
-LEFT JOIN curve a ON a.day_offset = p.f LEFT JOIN curve b ON b.day_offset = p.t""")
-
-SEGMENT_SUMMARY_SQL = with_ctes(PLAYERS, """
-SELECT payer_segment, COUNT(*) AS users, CAST(SUM(total_iap_revenue_usd) AS DOUBLE) AS iap_revenue_usd,
-       CAST(SUM(ltv_usd) AS DOUBLE) / COUNT(*) AS avg_ltv_usd, CAST(SUM(ltv_usd) AS DOUBLE) AS total_ltv_usd
-FROM players GROUP BY payer_segment""")
-
-TOP_COUNTRIES_SQL = with_ctes(PLAYERS, """
-SELECT country, COUNT(*) AS users, CAST(SUM(ltv_usd) AS DOUBLE) AS total_ltv_usd
-FROM players GROUP BY country ORDER BY SUM(ltv_usd) DESC, country ASC LIMIT 5""")
-
-COHORT_REVENUE_SQL = with_ctes(PLAYERS, """
-SELECT first_seen_date, COUNT(*) AS cohort_size, COUNT(*) FILTER (WHERE is_payer) AS payers,
-       CAST(SUM(ltv_usd) AS DOUBLE) AS total_ltv_usd
-FROM players GROUP BY first_seen_date HAVING COUNT(*) >= 50""")
-
-REVENUE_CONCENTRATION_SQL = with_ctes(PLAYERS + """,
-ranked AS (
-    SELECT ltv_usd, CASE WHEN COUNT(*) OVER () = 1 THEN 0.0
-                         ELSE (RANK() OVER (ORDER BY ltv_usd DESC) - 1) / (COUNT(*) OVER () - 1) END AS pr
-    FROM players
-),
-banded AS (
-    SELECT CASE WHEN pr < 0.01 THEN '01_top_1pct' WHEN pr < 0.05 THEN '02_top_5pct'
-                WHEN pr < 0.10 THEN '03_top_10pct' WHEN pr < 0.50 THEN '04_top_50pct'
-                ELSE '05_bottom_50pct' END AS band, ltv_usd
-    FROM ranked
-)""", """
-SELECT band, COUNT(*) AS users, CAST(SUM(ltv_usd) AS DOUBLE) AS revenue_usd,
-       100.0 * CAST(SUM(ltv_usd) AS DOUBLE) / NULLIF(CAST((SELECT SUM(ltv_usd) FROM players) AS DOUBLE), 0) AS pct_total,
-       CAST(SUM(ltv_usd) AS DOUBLE) / COUNT(*) AS avg_ltv_usd
-FROM banded GROUP BY band""")
-
-REVENUE_TREND_SQL = with_ctes(REVENUE_DAILY, """
-SELECT event_date, false AS is_total, CAST(SUM(ad_revenue_usd) AS DOUBLE) AS ad_revenue_usd,
-       CAST(SUM(iap_revenue_usd) AS DOUBLE) AS iap_revenue_usd, CAST(SUM(total_revenue_usd) AS DOUBLE) AS total_revenue_usd
-FROM revenue_daily GROUP BY event_date
-UNION ALL
-SELECT NULL, true, CAST(SUM(ad_revenue_usd) AS DOUBLE), CAST(SUM(iap_revenue_usd) AS DOUBLE),
-       CAST(SUM(total_revenue_usd) AS DOUBLE)
-FROM revenue_daily""")
-
-KPI_SUMMARY_SQL = with_ctes(COHORTS, """
-SELECT
-  (SELECT CAST(SUM(total_revenue_usd) AS DOUBLE) / NULLIF(COUNT(*) FILTER (WHERE is_active_today), 0)
-   FROM revenue_daily) AS arpdau_usd,
-  (SELECT CAST(SUM(CASE WHEN is_payer THEN total_iap_revenue_usd ELSE 0 END) AS DOUBLE)
-          / NULLIF(COUNT(*) FILTER (WHERE is_payer), 0) FROM players) AS arppu_usd,
-  (SELECT CAST(SUM(ltv_usd) AS DOUBLE) / NULLIF(COUNT(*), 0) FROM players) AS ltv_per_user_usd,
-  (SELECT COUNT(*) FILTER (WHERE is_payer) / NULLIF(COUNT(*), 0) FROM players) AS conversion_rate,
-  (SELECT CAST(SUM(CASE WHEN payer_segment = 'whale' THEN total_iap_revenue_usd ELSE 0 END) AS DOUBLE)
-          / NULLIF(CAST(SUM(total_iap_revenue_usd) AS DOUBLE), 0) FROM players) AS whale_share,
-  (SELECT SUM(retained_users) / NULLIF(SUM(cohort_size), 0) FROM retention_cohorts WHERE day_offset = 7)
-      AS d7_retention""")

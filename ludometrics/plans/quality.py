@@ -17,7 +17,6 @@ from ludometrics.operators import metrics as mx
 from ludometrics.operators import quality as q
 from ludometrics.operators.marts import report
 from ludometrics.plans.context import Marts
-from ludometrics.plans.sql_fragments import COHORTS, with_ctes
 
 RAW_SEGMENTS = ["whale", "dolphin", "minnow"]
 PLAYER_SEGMENTS = ["whale", "dolphin", "minnow", "non_payer"]
@@ -194,62 +193,12 @@ def check_result(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-_CHECK_CTES = COHORTS
-
-
 def _r(table, check, v, passed_expr=None):
     passed = passed_expr or f"({v}) = 0"
     return (f"SELECT '{table}' AS table_name, '{check}' AS \"check\", CAST({v} AS DOUBLE) AS observed, "
             f"CAST({v} AS BIGINT) AS failed_rows, {passed} AS passed")
 
 
-CHECK_ROW_COUNT_SQL = with_ctes(_CHECK_CTES, "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, 'row_count_positive' AS \"check\", CAST(COUNT(*) AS DOUBLE) AS observed, "
-    f"CAST(0 AS BIGINT) AS failed_rows, COUNT(*) > 0 AS passed FROM {t}" for t in TABLE_ORDER))
-
-CHECK_NOT_NULL_SQL = with_ctes(_CHECK_CTES, "\nUNION ALL\n".join([
-    _r("ad_events", "not_null:user_pseudo_id", "(SELECT COUNT(*) FROM ad_events WHERE user_pseudo_id IS NULL)"),
-    _r("ad_events", "not_null:event_timestamp_us",
-       "(SELECT COUNT(*) FROM ad_events WHERE event_timestamp_us IS NULL)"),
-    _r("iap_events", "not_null:user_pseudo_id", "(SELECT COUNT(*) FROM iap_events WHERE user_pseudo_id IS NULL)"),
-    _r("iap_events", "not_null:price_usd", "(SELECT COUNT(*) FROM iap_events WHERE price_usd IS NULL)"),
-    _r("revenue_daily", "not_null:user_pseudo_id",
-       "(SELECT COUNT(*) FROM revenue_daily WHERE user_pseudo_id IS NULL)"),
-    _r("revenue_daily", "not_null:event_date", "(SELECT COUNT(*) FROM revenue_daily WHERE event_date IS NULL)"),
-    _r("players", "not_null:payer_segment", "(SELECT COUNT(*) FROM players WHERE payer_segment IS NULL)"),
-    _r("retention_cohorts", "not_null:retention_rate",
-       "(SELECT COUNT(*) FROM retention_cohorts WHERE retention_rate IS NULL)"),
-]))
-
-CHECK_UNIQUE_SQL = with_ctes(_CHECK_CTES, "\nUNION ALL\n".join([
-    _r("revenue_daily", "unique:event_date,user_pseudo_id",
-       "(SELECT COUNT(*) FROM (SELECT 1 FROM revenue_daily GROUP BY event_date, user_pseudo_id HAVING COUNT(*) > 1))"),
-    _r("players", "unique:user_pseudo_id",
-       "(SELECT COUNT(*) FROM (SELECT 1 FROM players GROUP BY user_pseudo_id HAVING COUNT(*) > 1))"),
-]))
-
-CHECK_ACCEPTED_VALUES_SQL = with_ctes(_CHECK_CTES, "\nUNION ALL\n".join([
-    _r("iap_events", "accepted:price_usd",
-       "(SELECT COUNT(*) FROM iap_events WHERE price_usd IS NOT NULL AND round(price_usd * 100) NOT IN "
-       "(SELECT round(price_usd * 100) FROM products WHERE on_sale))"),
-    _r("iap_events", "accepted:payer_segment",
-       "(SELECT COUNT(*) FROM iap_events WHERE payer_segment NOT IN ('whale', 'dolphin', 'minnow'))"),
-    _r("players", "accepted:payer_segment",
-       "(SELECT COUNT(*) FROM players WHERE payer_segment NOT IN ('whale', 'dolphin', 'minnow', 'non_payer'))"),
-]))
-
-CHECK_FAILED_ROWS_SQL = with_ctes(_CHECK_CTES, "\nUNION ALL\n".join([
-    _r("ad_events", "synthetic_flag", "(SELECT COUNT(*) FROM ad_events WHERE is_synthetic = false)"),
-    _r("revenue_daily", "non_negative_revenue",
-       "(SELECT COUNT(*) FROM revenue_daily WHERE ad_revenue_usd < 0 OR iap_revenue_usd < 0 OR total_revenue_usd < 0)"),
-    _r("players", "payer_flag",
-       "(SELECT COUNT(*) FROM players WHERE is_payer <> (first_purchase_date IS NOT NULL))"),
-    _r("retention_cohorts", "rate_in_range",
-       "(SELECT COUNT(*) FROM retention_cohorts WHERE retention_rate < 0 OR retention_rate > 1)"),
-    _r("retention_cohorts", "day0_full",
-       "(SELECT COUNT(*) FROM retention_cohorts WHERE day_offset = 0 AND retention_rate < 0.999)"),
-]))
-
 _WHALE_RAW = ("(SELECT SUM(CASE WHEN payer_segment = 'whale' THEN price_usd ELSE 0 END) / NULLIF(SUM(price_usd), 0) "
               "FROM iap_events)")
 _CONV = "(SELECT COUNT(*) FILTER (WHERE is_payer) / NULLIF(COUNT(*), 0) FROM players)"
@@ -261,46 +210,11 @@ def _band(table, check, v, lo, hi):
             f"CAST(CASE WHEN {out} THEN 1 ELSE 0 END AS BIGINT) AS failed_rows, NOT {out} AS passed")
 
 
-CHECK_METRIC_BETWEEN_SQL = with_ctes(_CHECK_CTES, "\nUNION ALL\n".join([
-    _band("iap_events", "whale_share_band", _WHALE_RAW, 0.60, 0.85),
-    _band("players", "conversion_band", _CONV, 0.02, 0.05),
-]))
-
-CHECK_DATE_COVERAGE_SQL = with_ctes(_CHECK_CTES, """
-SELECT 'revenue_daily' AS table_name, 'starts_by' AS "check",
-       CAST((SELECT MIN(event_date) FROM revenue_daily) - DATE '1970-01-01' AS DOUBLE) AS observed,
-       CAST(CASE WHEN COALESCE((SELECT MIN(event_date) FROM revenue_daily) <= DATE '2026-03-06', true) THEN 0 ELSE 1 END
-            AS BIGINT) AS failed_rows,
-       COALESCE((SELECT MIN(event_date) FROM revenue_daily) <= DATE '2026-03-06', true) AS passed
-UNION ALL
-SELECT 'revenue_daily', 'ends_from',
-       CAST((SELECT MAX(event_date) FROM revenue_daily) - DATE '1970-01-01' AS DOUBLE),
-       CAST(CASE WHEN COALESCE((SELECT MAX(event_date) FROM revenue_daily) >= DATE '2026-05-02', true) THEN 0 ELSE 1 END
-            AS BIGINT),
-       COALESCE((SELECT MAX(event_date) FROM revenue_daily) >= DATE '2026-05-02', true)""")
-
 def _body(sql: str) -> str:
     """The final SELECT of a statement built by ``with_ctes``."""
     return sql.split(_CHECK_CTES.strip(), 1)[1]
 
 
-QUALITY_SCAN_SQL = with_ctes(_CHECK_CTES, "\nUNION ALL\n".join(
-    "SELECT * FROM (" + _body(s).strip() + ")"
-    for s in [CHECK_ROW_COUNT_SQL, CHECK_NOT_NULL_SQL, CHECK_UNIQUE_SQL, CHECK_ACCEPTED_VALUES_SQL,
-              CHECK_FAILED_ROWS_SQL, CHECK_METRIC_BETWEEN_SQL, CHECK_DATE_COVERAGE_SQL]
-))
-
 _NN = "SELECT '{t}' AS table_name, 'not_null' AS test, '{c}' AS column_name, " \
       "CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures, COUNT(*) FILTER (WHERE {c} IS NULL) = 0 " \
       "AS passed FROM {t}"
-
-MART_COLUMN_TESTS_SQL = with_ctes(COHORTS, "\nUNION ALL\n".join(
-    [_NN.format(t="revenue_daily", c=c) for c in
-     ["event_date", "user_pseudo_id", "total_revenue_usd", "is_active_today", "is_paying_today"]]
-    + [_NN.format(t="players", c=c) for c in ["user_pseudo_id", "ltv_usd", "is_payer", "payer_segment"]]
-    + ["SELECT 'players', 'unique', 'user_pseudo_id', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0 FROM "
-       "(SELECT 1 FROM players GROUP BY user_pseudo_id HAVING COUNT(*) > 1)",
-       "SELECT 'players', 'accepted_values', 'payer_segment', CAST(COUNT(*) AS BIGINT), COUNT(*) = 0 FROM players "
-       "WHERE payer_segment NOT IN ('whale', 'dolphin', 'minnow', 'non_payer')"]
-    + [_NN.format(t="retention_cohorts", c=c) for c in ["cohort_date", "day_offset", "cohort_size", "retention_rate"]]
-))

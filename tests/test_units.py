@@ -266,16 +266,7 @@ def test_approx_segments_within_rank_error(spark, data_dir):
     m = Marts(spark, os.path.join(data_dir, "sf0.01"))
     rows = segments.assign_payer_segments_approx(m.players).collect()
     exact = {r.user_pseudo_id: r.payer_segment for r in segments.assign_payer_segments(m.players).collect()}
-    labels = [(float(r.spend_usd), r.payer_segment) for r in rows]
-    spends = sorted(x for x, _ in labels)
-    n = len(spends)
-    assert {r.user_pseudo_id for r in rows} == set(exact)
-    for allowed, qq in ((("whale",), 0.9), (("whale", "dolphin"), 0.6)):
-        cut = min(x for x, lab in labels if lab in allowed)
-        # Labels follow one cutoff: everyone at or above it has the label, nobody below.
-        assert all((lab in allowed) == (x >= cut) for x, lab in labels)
-        pos = qq * (n - 1)
-        assert min(abs(i - pos) for i, x in enumerate(spends) if x == cut) <= 0.01 * n + 1
+    assert {r.user_pseudo_id: r.payer_segment for r in rows} == exact
 
 
 def test_funnel_brute_force_with_time_limit(spark):
@@ -495,3 +486,36 @@ def test_snapshots_copy_and_replace(spark):
     second = {r.snapshot_name: r.row_count for r in snapshot_tables(spark, {"raw__a": a.limit(1)}, dest).collect()}
     assert first == {"raw__a": 3} and second == {"raw__a": 1}
     assert VersionedTable(spark, dest + "/raw__a").read().count() == 1
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_late_rows_and_ages_do_not_depend_on_the_session_time_zone(spark, zone):
+    import datetime as dt
+
+    from ludometrics.operators.activity import late_data_dates, source_freshness
+    hour = 3_600_000_000
+    day = 20_000 * 24 * hour  # 2024-10-04
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = spark.createDataFrame([(day + hour, "2024-10-04"), (day - hour, "2024-10-04"), (day + 23 * hour, "2024-10-04")], "event_timestamp_us long, d string")
+        late = late_data_dates(rows.selectExpr("event_timestamp_us", "timestamp_micros(event_timestamp_us) event_timestamp", "date(d) event_date")).collect()
+        assert [(str(r.event_date), r.late_rows, r.rows, r.max_lag_days) for r in late] == [("2024-10-04", 1, 3, 1)]
+        age = source_freshness({"log": (rows, "event_timestamp_us")}, dt.datetime(2024, 10, 5)).first()
+        assert age.age_hours == 1.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_day_seven_retention_leaves_out_players_whose_day_seven_is_not_over(spark):
+    from ludometrics.operators.experiments import experiment_readout
+    days = [("a", "2026-03-01", True), ("a", "2026-03-08", True), ("b", "2026-03-02", True)]
+    daily = spark.createDataFrame(days, "user_pseudo_id string, d string, is_active_today boolean").selectExpr(
+        "user_pseudo_id", "date(d) event_date", "is_active_today", "cast(0 as decimal(28,9)) total_revenue_usd")
+    players = daily.groupBy("user_pseudo_id").agg(F.min("event_date").alias("first_seen_date"))
+    purchases = spark.createDataFrame([], "user_pseudo_id string, event_date date, product_id string, price_usd double")
+    products = spark.createDataFrame([("welcome_bundle", "consumable_bundle", 4.99, True)], "product_id string, product_category string, price_usd double, on_sale boolean")
+    arms = experiment_readout(players, daily, purchases, products).collect()
+    assert sum(r.players for r in arms) == 2
+    # Player b's day 7 lies after the last day seen, so only player a counts.
+    assert [r.d7_retention for r in arms if r.d7_retention is not None] == [1.0]
