@@ -13,8 +13,8 @@ Plan shape, chosen for very large logs:
   the purchase rows' segment labels in one more shuffle on the player id,
   instead of two aggregations and a join.
 * Picking one country (or label) per group is a string ``min``, which Spark
-  cannot hash-aggregate. Over raw rows the strings are replaced by dictionary
-  codes (``ludometrics.operators.dictionary``); over the daily fact the pick
+  cannot hash-aggregate. Raw rows are first grouped by the string as
+  well, which leaves a few rows per group to pick from; over the daily fact the pick
   runs after a per-(player, country) reduction, on a few rows per player.
 * ``cohort_grid`` works on cohorts (one row per first-seen date), never on
   players, and joins the one-row horizon by broadcast.
@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ludometrics.functions import MONEY, money, money_sum, ratio
-from ludometrics.operators.dictionary import build_dictionary, decode, encode, non_empty_first
-
 
 
 def _zero():
@@ -57,17 +55,9 @@ def _day_country(country: Column) -> Column:
 
 def daily_activity(gameplay: DataFrame) -> DataFrame:
     """Per (date, player) of staged gameplay: event count and the day's country."""
-    codes = build_dictionary(gameplay, "country", non_empty_first(F.col("value")))
-    if codes is None:
-        return gameplay.groupBy("event_date", "user_pseudo_id").agg(
-            F.count(F.lit(1)).alias("gameplay_event_count"),
-            _day_country(F.col("country")).alias("country"),
-        )
-    rows = encode(gameplay.select("event_date", "user_pseudo_id", "country"), "country", codes, "_cc")
-    agg = rows.groupBy("event_date", "user_pseudo_id").agg(
-        F.count(F.lit(1)).alias("gameplay_event_count"), F.min("_cc").alias("_cc"))
-    return decode(agg, "_cc", codes, "country").select(
-        "event_date", "user_pseudo_id", "gameplay_event_count", "country")
+    by_country = gameplay.groupBy("event_date", "user_pseudo_id", "country").agg(F.count(F.lit(1)).alias("n"))
+    return by_country.groupBy("event_date", "user_pseudo_id").agg(
+        F.sum("n").alias("gameplay_event_count"), _day_country(F.col("country")).alias("country"))
 
 
 def daily_ads(ads: DataFrame) -> DataFrame:
@@ -88,20 +78,15 @@ def daily_purchases(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _measure_rows(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame, country: str = "country",
-                  country_type: str = "string") -> DataFrame:
-    """The three sources in one narrow shape, one row per source row.
-
-    ``country`` names the gameplay column carried along (the name itself or
-    its dictionary code); the other sources carry NULL there.
-    """
+def _measure_rows(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The three sources in one narrow shape, one row per source row; only gameplay carries a country."""
     zero = F.lit(0).cast("long")
     no_money = F.lit(None).cast(MONEY)
     name = F.col("event_name")
     g = gameplay.select(
         "event_date",
         "user_pseudo_id",
-        F.col(country).alias("country"),
+        "country",
         F.lit(1).cast("long").alias("gp"),
         zero.alias("req"),
         zero.alias("imp"),
@@ -112,7 +97,7 @@ def _measure_rows(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame, cou
     a = ads.select(
         "event_date",
         "user_pseudo_id",
-        F.lit(None).cast(country_type).alias("country"),
+        F.lit(None).cast("string").alias("country"),
         zero.alias("gp"),
         (name == "ad_request").cast("long").alias("req"),
         (name == "ad_impression").cast("long").alias("imp"),
@@ -123,7 +108,7 @@ def _measure_rows(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame, cou
     p = purchases.select(
         "event_date",
         "user_pseudo_id",
-        F.lit(None).cast(country_type).alias("country"),
+        F.lit(None).cast("string").alias("country"),
         zero.alias("gp"),
         zero.alias("req"),
         zero.alias("imp"),
@@ -141,16 +126,13 @@ def revenue_daily(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) ->
     logs) gives one row per date with every measure 0, both flags false and
     country 'unknown', as a left join onto known players would.
     """
-    codes = build_dictionary(gameplay, "country", non_empty_first(F.col("value")))
-    if codes is not None:
-        gameplay = encode(gameplay, "country", codes, "_cc")
-        rows = _measure_rows(gameplay, ads, purchases, "_cc", "int")
-        day_country = F.min("country").alias("_cc")
-    else:
-        rows = _measure_rows(gameplay, ads, purchases)
-        day_country = _day_country(F.col("country")).alias("country")
+    rows = _measure_rows(gameplay, ads, purchases)
+    if not rows.isStreaming:  # a stream aggregates once
+        counts = [F.sum(c).alias(c) for c in ("gp", "req", "imp", "iap_n")]
+        rows = rows.groupBy("event_date", "user_pseudo_id", "country").agg(
+            *counts, money_sum("ad_rev").alias("ad_rev"), money_sum("iap_rev").alias("iap_rev"))
     agg = rows.groupBy("event_date", "user_pseudo_id").agg(
-        day_country,
+        _day_country(F.col("country")).alias("country"),
         F.sum("gp").alias("gameplay_event_count"),
         F.sum("req").alias("ad_request_count"),
         F.sum("imp").alias("ad_impression_count"),
@@ -158,8 +140,6 @@ def revenue_daily(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) ->
         F.sum("iap_n").alias("iap_purchase_count"),
         F.coalesce(money_sum("iap_rev"), _zero()).alias("iap_revenue_usd"),
     )
-    if codes is not None:
-        agg = decode(agg, "_cc", codes, "country")
     known = F.col("user_pseudo_id").isNotNull()
 
     def measure(c: str, zero: Column) -> Column:
@@ -204,12 +184,8 @@ def payer_segment_lookup(purchases: DataFrame) -> DataFrame:
     A player whose rows carry several labels gets the greatest one, so the
     choice does not depend on row order.
     """
-    codes = build_dictionary(purchases, "payer_segment", [F.col("value").asc()])
-    if codes is None:
-        return purchases.groupBy("user_pseudo_id").agg(F.max("payer_segment").alias("payer_segment"))
-    rows = encode(purchases.select("user_pseudo_id", "payer_segment"), "payer_segment", codes, "_lc")
-    agg = rows.groupBy("user_pseudo_id").agg(F.max("_lc").alias("_lc"))
-    return decode(agg, "_lc", codes, "payer_segment")
+    labels = purchases.select("user_pseudo_id", "payer_segment").distinct()
+    return labels.groupBy("user_pseudo_id").agg(F.max("payer_segment").alias("payer_segment"))
 
 
 def _player_country(country: Column) -> Column:

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludometrics.operators.lookups import bounded_broadcast
 
 REPORT_COLUMNS = ["table_name", "check", "observed", "failed_rows", "passed"]
 
@@ -114,7 +113,7 @@ def accepted_lookup(df: DataFrame, table: str, col: str, allowed: DataFrame, all
 
     ``key`` normalises both sides before comparing (e.g. rounding to cents).
     """
-    look = bounded_broadcast(allowed.select(key(F.col(allowed_col)).alias("_ok")).distinct())
+    look = allowed.select(key(F.col(allowed_col)).alias("_ok")).distinct()
     joined = df.select(key(F.col(col)).alias("_v")).join(look, F.col("_v") == F.col("_ok"), "left")
     v = F.count_if(F.col("_v").isNotNull() & F.col("_ok").isNull())
     return joined.agg(v.alias("v")).select(

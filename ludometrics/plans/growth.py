@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludometrics.operators import activity, experiments, growth, metrics as mx, products, segments
-from ludometrics.operators.dictionary import group_pick
 from ludometrics.operators.lookups import DEFAULT_TIER, with_country_tier
 from ludometrics.operators.marts import report
 from ludometrics.plans.context import Marts
@@ -53,8 +52,7 @@ def metric_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def retention_by_device_os(spark: SparkSession, root: str) -> DataFrame:
     """Retention cohorts split by each player's device operating system."""
     m = Marts(spark, root, share=True)
-    dims = group_pick(m.gameplay.select("user_pseudo_id", "device_os"), ["user_pseudo_id"], "device_os", "device_os",
-                      [F.col("value").asc()], F.min("device_os"))
+    dims = m.gameplay.select("user_pseudo_id", "device_os").distinct().groupBy("user_pseudo_id").agg(F.min("device_os").alias("device_os"))
     return growth.retention_by(m.players, m.daily, dims, ["device_os"], m.max_offset)
 
 
@@ -62,7 +60,7 @@ def retention_by_country_tier(spark: SparkSession, root: str) -> DataFrame:
     """Retention cohorts split by the market tier of each player's country."""
     m = Marts(spark, root, share=True)
     named = m.gameplay.select("user_pseudo_id", F.nullif(F.col("country"), F.lit("")).alias("country"))
-    countries = group_pick(named, ["user_pseudo_id"], "country", "country", [F.col("value").asc()], F.min("country"))
+    countries = named.distinct().groupBy("user_pseudo_id").agg(F.min("country").alias("country"))
     dims = with_country_tier(countries, m.tables.country_tiers)
     out = growth.retention_by(m.players, m.daily, dims, ["tier"], m.max_offset)
     # Players without gameplay have no country: the default tier.

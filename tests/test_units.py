@@ -415,15 +415,17 @@ def test_relationships_finds_orphans(spark):
 def test_heavy_aggregations_are_hash_based(spark, data_dir):
     from ludometrics.plans.context import Marts
     m = Marts(spark, os.path.join(data_dir, "sf0.01"))
-    daily_plan = m.daily._jdf.queryExecution().executedPlan().toString()
-    assert "SortAggregate" not in daily_plan and "HashAggregate" in daily_plan
-    # The player table may pick strings with a sort-based aggregate only after
-    # its per-(player, country, label) reduction, never next to a file scan.
-    players_plan = m.players._jdf.queryExecution().executedPlan().toString()
-    lines = players_plan.split("\n")
-    sort_lines = [i for i, line in enumerate(lines) if "SortAggregate" in line]
-    first_hash = min(i for i, line in enumerate(lines) if "HashAggregate" in line)
-    assert all(i < first_hash for i in sort_lines)
+    # Strings are picked with a sort-based aggregate only after the reduction by
+    # (group, string): the aggregate next to each file scan is hash-based.
+    for table in (m.daily, m.players):
+        nearest, scans = None, 0
+        for line in table._jdf.queryExecution().executedPlan().toString().split("\n"):
+            if "Aggregate" in line:
+                nearest = line
+            elif "FileScan" in line:
+                scans += 1
+                assert "HashAggregate" in nearest
+        assert scans >= 3
 
 
 def test_streaming_many_batches_equals_batch_fact(spark):
