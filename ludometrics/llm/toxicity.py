@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludometrics.llm.common import batch_of, text_slices
+from ludometrics.llm.common import batch_of, saved, text_slices
 from ludometrics.llm.quality import fit_odds, id_and_text, labelled_sample, unique_pairs, words_of
 
 #: Labelled documents that the model is fitted on, at most, and the word parts that it keeps, at most.
@@ -166,7 +166,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: int
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return None
-    sums = rows.mapInArrow(counted, "part string, bad long, good long, times long").groupBy("part").agg(*[F.sum(c).alias(c) for c in ("bad", "good", "times")])
+    sums = saved(rows.mapInArrow(counted, "part string, bad long, good long, times long").groupBy("part").agg(*[F.sum(c).alias(c) for c in ("bad", "good", "times")]))
     telling = sums.where("bad >= 3").orderBy(F.desc(F.col("bad") / (F.col("good") + 1)), "part").limit(PARTS).collect()
     common = sums.where(F.col("part").endswith("$")).orderBy(F.desc("times"), "part").limit(PARTS).collect()
     characters = CharacterModel(Counter({r["part"][:-1]: r["times"] for r in common}))
