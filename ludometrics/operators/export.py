@@ -22,6 +22,13 @@ TIMELINE_COLUMNS = ["user_pseudo_id", "event_timestamp_us", "event_name", "count
                     "product_id", "payer_segment"]
 
 
+def known_players(gameplay: DataFrame, ads: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Every player of the staged logs and whether they ever bought, without building the marts."""
+    ids = [log.select("user_pseudo_id", F.lit(payer).alias("is_payer"))
+           for log, payer in ((gameplay, False), (ads, False), (purchases, True))]
+    return ids[0].unionByName(ids[1]).unionByName(ids[2]).groupBy("user_pseudo_id").agg(F.max("is_payer").alias("is_payer"))
+
+
 def stratified_user_sample(players_df: DataFrame, n: int = 50) -> DataFrame:
     """The first ``max(n // 2, 5)`` payers and the first ``n`` minus that many players in hash order.
 

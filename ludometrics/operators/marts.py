@@ -43,6 +43,11 @@ def report(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
+def exact(df: DataFrame) -> DataFrame:
+    """Stored money columns (doubles named ``*_usd``) as exact decimals again."""
+    return df.select([money(c).alias(c) if c.endswith("_usd") else F.col(c) for c in df.columns])
+
+
 def _day_country(country: Column) -> Column:
     """One country out of a group's values: a non-empty one when there is one.
 

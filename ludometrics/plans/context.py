@@ -5,10 +5,10 @@ A plan asks for what it needs; each piece is built once per context.
 Branches of one plan that read the daily fact or the player table push
 different filters and column sets into them, so Spark cannot reuse their
 shuffles and would rebuild them from the raw logs once per branch. Plans
-that consume the marts more than once therefore create the context with
-``share=True``: the daily fact and the player table are then materialised
-once with a reliable checkpoint in the shared ``spark.checkpoint.dir`` (which
-also cuts the lineage, so a lost executor does not replay the log scans).
+that consume a mart more than once therefore name it in ``share`` (True for
+both): it is then written once as Parquet under the shared
+``spark.checkpoint.dir``, where each branch reads only its columns, and a lost
+executor does not replay the log scans.
 """
 
 from __future__ import annotations
@@ -19,16 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludometrics.operators import marts, staging
 from ludometrics.schemas import PLAYERS_COLUMNS, RETENTION_COHORTS_COLUMNS, REVENUE_DAILY_COLUMNS
-from ludometrics.session import ensure_checkpoint_dir
+from ludometrics.session import scratch_path
 from ludometrics.sources.tables import LogTables
-from ludometrics.sources.versioned import VersionedTable
+from ludometrics.sources.folders import FolderTable
 
 
 class Marts:
     def __init__(self, spark: SparkSession, root: str, window: tuple[str, str] = staging.GAMEPLAY_WINDOW,
-                 max_offset: int = 30, share: bool = False):
+                 max_offset: int = 30, share: bool | tuple[str, ...] = False):
         self.spark = spark
-        self.share = share
+        self.share = ("daily", "players") if share is True else share or ()
         self.root = root
         self.tables = LogTables(spark, root)
         self.window = window
@@ -46,19 +46,20 @@ class Marts:
     def purchases(self) -> DataFrame:
         return staging.stage_purchases(self.tables.iap_events)
 
-    def _shared(self, df: DataFrame) -> DataFrame:
-        if not self.share:
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        if name not in self.share:
             return df
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self._shared(marts.revenue_daily(self.gameplay, self.ads, self.purchases))
+        return self._shared("daily", marts.revenue_daily(self.gameplay, self.ads, self.purchases))
 
     @cached_property
     def players(self) -> DataFrame:
-        return self._shared(marts.players(self.daily, self.purchases))
+        return self._shared("players", marts.players(self.daily, self.purchases))
 
     @cached_property
     def cohorts(self) -> DataFrame:
@@ -66,7 +67,7 @@ class Marts:
 
 
 class StoredMarts(Marts):
-    """Marts read from the versioned tables a mart build wrote under ``store``.
+    """Marts read from the tables a mart build wrote under ``store``.
 
     Reports run this way scan the stored daily fact (pruned by date
     partition) and player table instead of rebuilding them from the logs;
@@ -78,15 +79,15 @@ class StoredMarts(Marts):
         self.store = store.rstrip("/")
 
     def _stored(self, name: str) -> DataFrame:
-        return VersionedTable(self.spark, f"{self.store}/{name}").read()
+        return FolderTable(self.spark, f"{self.store}/{name}").read()
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self._stored("revenue_daily").select(*REVENUE_DAILY_COLUMNS)
+        return marts.exact(self._stored("revenue_daily")).select(*REVENUE_DAILY_COLUMNS)
 
     @cached_property
     def players(self) -> DataFrame:
-        return self._stored("players").select(*PLAYERS_COLUMNS)
+        return marts.exact(self._stored("players")).select(*PLAYERS_COLUMNS)
 
     @cached_property
     def cohorts(self) -> DataFrame:

@@ -14,8 +14,12 @@ MAX_EVENTS = 500
 SAMPLE_SEED = 42
 
 
+def _sample(m: Marts) -> DataFrame:
+    return export.stratified_user_sample(export.known_players(m.gameplay, m.ads, m.purchases), SAMPLE_PLAYERS)
+
+
 def _timeline(m: Marts) -> DataFrame:
-    users = export.stratified_user_sample(m.players, SAMPLE_PLAYERS)
+    users = _sample(m)
     return export.event_timeline(m.gameplay, m.tables.ad_events, m.tables.iap_events, users, MAX_EVENTS)
 
 
@@ -26,7 +30,7 @@ def _payloads(m: Marts) -> DataFrame:
 
 def stratified_user_sample(spark: SparkSession, root: str) -> DataFrame:
     """Fifty players in hash order, payers over-represented."""
-    return export.stratified_user_sample(Marts(spark, root).players, SAMPLE_PLAYERS)
+    return _sample(Marts(spark, root))
 
 
 def event_timeline(spark: SparkSession, root: str) -> DataFrame:

@@ -13,12 +13,12 @@ from ludometrics.plans.context import Marts
 
 def assign_payer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Whale/dolphin/minnow by actual spend against exact percentiles."""
-    return report(segments.assign_payer_segments(Marts(spark, root, share=True).players))
+    return report(segments.assign_payer_segments(Marts(spark, root, share=("players",)).players))
 
 
 def assign_payer_segments_approx(spark: SparkSession, root: str) -> DataFrame:
     """Spend segments with sketch-based percentile cutoffs."""
-    return report(segments.assign_payer_segments_approx(Marts(spark, root, share=True).players))
+    return report(segments.assign_payer_segments_approx(Marts(spark, root, share=("players",)).players))
 
 
 def players_spend_segments(spark: SparkSession, root: str) -> DataFrame:

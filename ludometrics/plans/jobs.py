@@ -1,8 +1,8 @@
 """Jobs that write: the nightly mart build, the late-data refresh, snapshots
 and raw log loads.
 
-Outputs go to versioned tables (``ludometrics.sources.versioned``): each
-table is replaced in one commit, so a job stopped part way and started again
+Outputs are ordinary Parquet folders (``ludometrics.sources.folders``) that
+finished files replace by rename, so a job stopped part way and started again
 leaves the same tables as one clean run. Each job takes its output folder;
 when none is given a fresh folder under the session's checkpoint folder is
 used.
@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludometrics.functions import utc_date
-from ludometrics.operators import marts, quality as q
-from ludometrics.operators.marts import report
+from ludometrics.operators import marts, quality as q, staging
+from ludometrics.operators.marts import exact, report
 from ludometrics.plans.context import Marts
 from ludometrics.plans.quality import PLAYER_SEGMENTS
 from ludometrics.schemas import AD_EVENTS, IAP_EVENTS, REVENUE_DAILY_COLUMNS
 from ludometrics.session import scratch_path
 from ludometrics.sources.raw_logs import read_loaded, write_raw
 from ludometrics.sources.snapshots import snapshot_tables as write_snapshots
-from ludometrics.sources.tables import table_path
-from ludometrics.sources.versioned import VersionedTable
+from ludometrics.sources.tables import LogTables, table_path
+from ludometrics.sources.folders import FolderTable
 from ludometrics.streaming.revenue_daily import read_fact, run_revenue_daily_stream
 
 # Late gameplay rows on shards from this date on are held back to build the
@@ -54,7 +54,7 @@ def by_date_and_player(daily: DataFrame) -> DataFrame:
 
 
 def write_marts(spark: SparkSession, daily: DataFrame, purchases: DataFrame, out: str,
-                max_offset: int = 30) -> dict[str, VersionedTable]:
+                max_offset: int = 30) -> dict[str, FolderTable]:
     """Write the daily fact, then players and cohorts built from the written fact.
 
     Re-reading the written fact cuts the lineage: players and cohorts do not
@@ -63,14 +63,14 @@ def write_marts(spark: SparkSession, daily: DataFrame, purchases: DataFrame, out
     players are sorted by id and cohorts by date for min/max skipping.
     """
     root = out.rstrip("/")
-    fact = VersionedTable(spark, f"{root}/revenue_daily")
-    fact.replace(by_date_and_player(daily), partition_by="event_date", sort_by=["user_pseudo_id"])
-    stored = fact.read()
+    fact = FolderTable(spark, f"{root}/revenue_daily")
+    fact.replace(report(by_date_and_player(daily)), partition_by="event_date", sort_by=["user_pseudo_id"])
+    stored = exact(fact.read())
     players_df = marts.players(stored, purchases)
-    pl = VersionedTable(spark, f"{root}/players")
-    pl.replace(players_df.repartitionByRange("user_pseudo_id"), sort_by=["user_pseudo_id"])
+    pl = FolderTable(spark, f"{root}/players")
+    pl.replace(report(players_df.repartitionByRange("user_pseudo_id")), sort_by=["user_pseudo_id"])
     cohorts = marts.retention_cohorts(pl.read(), stored, max_offset)
-    co = VersionedTable(spark, f"{root}/retention_cohorts")
+    co = FolderTable(spark, f"{root}/retention_cohorts")
     co.replace(cohorts.repartition(1, "cohort_date").sortWithinPartitions("cohort_date", "day_offset"))
     return {"revenue_daily": fact, "players": pl, "retention_cohorts": co}
 
@@ -86,7 +86,7 @@ def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataF
     m = Marts(spark, root)
     written = write_marts(spark, m.daily, m.purchases, dest, m.max_offset)
     tables = {name: t.read() for name, t in written.items()}
-    VersionedTable(spark, f"{dest.rstrip('/')}/mart_column_tests").replace(
+    FolderTable(spark, f"{dest.rstrip('/')}/mart_column_tests").replace(
         _mart_column_tests(tables["revenue_daily"], tables["players"], tables["retention_cohorts"]).coalesce(1)
     )
     counts = [(name, df.count()) for name, df in tables.items()]
@@ -99,24 +99,26 @@ def is_late(since: dt.date):
     return F.coalesce(late, F.lit(False))
 
 
-def refresh_dates(spark: SparkSession, fact: VersionedTable, gameplay: DataFrame, ads: DataFrame,
-                          purchases: DataFrame, dates: list[dt.date]) -> VersionedTable:
-    """Rebuild only ``dates`` of a stored daily fact from the full logs.
+def logs_of_dates(tables: LogTables, dates: list[dt.date]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three staged logs of some dates, chosen by the raw text columns so that the scans skip other dates."""
+    days = [d.isoformat() for d in dates]
+    shards = F.col("shard_suffix").isin([d.replace("-", "") for d in days])
+    dated = F.col("event_date").isin(days)
+    return (staging.stage_gameplay(tables.game_events.where(shards)), staging.stage_ads(tables.ad_events.where(dated)),
+            staging.stage_purchases(tables.iap_events.where(dated)))
 
-    Each source is filtered to the dates before aggregating (pushed into the
-    scans), the fact's partitions for those dates are swapped in one commit,
-    and dates that no longer have rows lose their partition. Rerunning with
-    the same dates changes nothing.
-    """
-    wanted = [F.lit(d) for d in dates]
 
-    def only(df: DataFrame) -> DataFrame:
-        return df.where(F.col("event_date").isin(wanted))
+def refresh_dates(fact: FolderTable, tables: LogTables, dates: list[dt.date]) -> None:
+    """Rebuild only ``dates`` of a stored daily fact from the logs.
 
-    fresh = marts.revenue_daily(only(gameplay), only(ads), only(purchases))
-    fact.replace_partitions(by_date_and_player(fresh), "event_date", [d.isoformat() for d in dates],
+    Other dates keep their files, and dates that no longer have rows lose
+    their partition. Rerunning with the same dates changes nothing.
+    """
+    if not dates:
+        return
+    fresh = marts.revenue_daily(*logs_of_dates(tables, dates))
+    fact.replace_partitions(report(by_date_and_player(fresh)), "event_date", [d.isoformat() for d in dates],
                             sort_by=["user_pseudo_id"])
-    return fact
 
 
 def refresh_revenue_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -129,22 +131,22 @@ def refresh_revenue_daily(spark: SparkSession, root: str, out: str | None = None
     held_back = m.gameplay.where(is_late(REFRESH_FROM))
     stale_gameplay = m.gameplay.where(~is_late(REFRESH_FROM))
     stale = marts.revenue_daily(stale_gameplay, m.ads, m.purchases)
-    fact = VersionedTable(spark, f"{dest}/revenue_daily")
-    fact.replace(by_date_and_player(stale), partition_by="event_date", sort_by=["user_pseudo_id"])
+    fact = FolderTable(spark, f"{dest}/revenue_daily")
+    fact.replace(report(by_date_and_player(stale)), partition_by="event_date", sort_by=["user_pseudo_id"])
     # One row per touched shard date: a short list.
     dates = [r[0] for r in held_back.select("event_date").distinct().collect()]
-    refresh_dates(spark, fact, m.gameplay, m.ads, m.purchases, dates)
-    stored = fact.read()
+    refresh_dates(fact, m.tables, dates)
+    stored = exact(fact.read())
     players_df = marts.players(stored, m.purchases)
-    pl = VersionedTable(spark, f"{dest}/players")
-    pl.replace(players_df, sort_by=["user_pseudo_id"])
-    VersionedTable(spark, f"{dest}/retention_cohorts").replace(marts.retention_cohorts(pl.read(), stored))
-    return report(fact.read()).select(*REVENUE_DAILY_COLUMNS)
+    pl = FolderTable(spark, f"{dest}/players")
+    pl.replace(report(players_df), sort_by=["user_pseudo_id"])
+    FolderTable(spark, f"{dest}/retention_cohorts").replace(marts.retention_cohorts(pl.read(), stored))
+    return fact.read().select(*REVENUE_DAILY_COLUMNS)
 
 
 def snapshot_tables(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Copy the three marts and the two raw revenue logs for ad-hoc analysis."""
-    m = Marts(spark, root)
+    m = Marts(spark, root, share=True)
     tables = {
         "analytics__revenue_daily": report(m.daily),
         "analytics__players": report(m.players),

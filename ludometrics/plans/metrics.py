@@ -88,7 +88,7 @@ def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Revenue share of the top 1/5/10/50% of players by LTV."""
-    return report(mx.revenue_concentration(Marts(spark, root, share=True).players))
+    return report(mx.revenue_concentration(Marts(spark, root, share=("players",)).players))
 
 
 def revenue_trend(spark: SparkSession, root: str) -> DataFrame:

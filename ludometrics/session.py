@@ -42,14 +42,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder this application checkpoints to.
 
     On a cluster ``spark.checkpoint.dir`` must name a shared file system; it
-    is read from the session. Only when it is unset (local runs and tests) a
-    fresh local folder is created for it.
+    is read from the session. Only a local session without it gets a fresh
+    local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ludometrics-ckpt-"))
     return sc.getCheckpointDir()
 

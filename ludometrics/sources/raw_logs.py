@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ludometrics.sources.versioned import VersionedTable
+from ludometrics.sources.folders import FolderTable
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -33,7 +33,7 @@ def write_raw(spark: SparkSession, df: DataFrame, path: str, schema: StructType,
     rows = conform(df, schema)
     if rows.isEmpty():
         return False
-    table = VersionedTable(spark, path)
+    table = FolderTable(spark, path)
     if mode == "replace":
         table.replace(rows)
     else:
@@ -42,5 +42,5 @@ def write_raw(spark: SparkSession, df: DataFrame, path: str, schema: StructType,
 
 
 def read_loaded(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The committed rows of a loaded raw log."""
-    return VersionedTable(spark, path).read(schema)
+    """The rows of a loaded raw log; none if nothing was ever loaded."""
+    return FolderTable(spark, path).read(schema)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludometrics.sources.versioned import VersionedTable
+from ludometrics.sources.folders import FolderTable
 
 
 def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str) -> DataFrame:
     """Copy each table to ``<dest>/<name>``, replacing older copies; rows written per name."""
     counts = []
     for name, df in tables.items():
-        table = VersionedTable(spark, f"{dest.rstrip('/')}/{name}")
+        table = FolderTable(spark, f"{dest.rstrip('/')}/{name}")
         table.replace(df)
         counts.append((name, table.read().count()))
     return spark.createDataFrame(counts, "snapshot_name string, row_count bigint")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ludometrics.functions import hash13, session_id
 from ludometrics.operators import export, marts, metrics as mx, quality as q, ranking, sampling, segments, staging
 from ludometrics.schemas import AD_EVENTS, GAME_EVENTS, IAP_EVENTS
-from ludometrics.sources.versioned import VersionedTable
+from ludometrics.sources.folders import FolderTable
 from tests.compare import assert_same_rows
 
 D = dt.date
@@ -169,9 +169,9 @@ def test_exact_sample_is_exact_and_stable(spark):
     assert s3 != s1
 
 
-def test_versioned_table_replace_append_partitions(spark):
+def test_folder_table_replace_append_partitions(spark):
     path = tempfile.mkdtemp(prefix="lm-test-")
-    t = VersionedTable(spark, path + "/t")
+    t = FolderTable(spark, path + "/t")
     a = spark.createDataFrame([(D(2026, 3, 1), "a"), (D(2026, 3, 2), "b")], "d date, v string")
     t.replace(a, partition_by="d")
     assert sorted(tuple(r) for r in t.read().select("d", "v").collect()) == [(D(2026, 3, 1), "a"), (D(2026, 3, 2), "b")]
@@ -180,7 +180,8 @@ def test_versioned_table_replace_append_partitions(spark):
     assert [tuple(r) for r in t.read().select("d", "v").collect()] == [(D(2026, 3, 2), "c")]
     t.replace_partitions(new, "d", ["2026-03-02", "2026-03-01"])
     assert t.read().count() == 1
-    u = VersionedTable(spark, path + "/u")
+    assert [f for f in os.listdir(path + "/t") if f.startswith("d=")] == ["d=2026-03-02"]
+    u = FolderTable(spark, path + "/u")
     u.append(a.select("v"))
     u.append(a.select("v"))
     assert u.read().count() == 4
@@ -198,7 +199,8 @@ def test_event_batches_bounded_and_sparse(spark):
     dest = tempfile.mkdtemp(prefix="lm-test-") + "/batches"
     back = write_event_batches(spark, events, dest, 100)
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in events.collect())
-    files = [f for f in glob.glob(dest + "/_data/*/*.json")]
+    write_event_batches(spark, events, dest, 100)  # a rewrite leaves only its own files
+    files = glob.glob(dest + "/*.json")
     lines = [open(f).read().splitlines() for f in files]
     assert all(len(x) <= 100 for x in lines) and sum(map(len, lines)) == 250
     first = json.loads(lines[0][0])
@@ -395,13 +397,18 @@ def test_mart_build_restart_matches_clean_run(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     out = tempfile.mkdtemp(prefix="lm-restart-")
     first = {r.table_name: r.row_count for r in build_marts(spark, root, out).collect()}
-    before = VersionedTable(spark, out + "/players").read().collect()
-    # A run that stopped part way: data written without its commit marker.
-    spark.createDataFrame([("junk",)], "user_pseudo_id string").write.parquet(out + "/players/_data/99999999999999999999-x")
-    assert_same_rows(VersionedTable(spark, out + "/players").read().collect(), before, rel=0.0)
+    before = FolderTable(spark, out + "/players").read().collect()
+    # Two runs that stopped part way: one while writing, one between taking the old files away and placing the new ones.
+    spark.createDataFrame([("junk",)], "user_pseudo_id string").write.parquet(out + "/_versions/players/0-x/writing")
+    os.makedirs(out + "/_versions/players/1-x")
+    os.rename(out + "/players", out + "/_versions/players/1-x/table")
+    table = FolderTable(spark, out + "/players")
+    assert not table.exists()
+    table.recover()
+    assert_same_rows(spark.read.parquet(out + "/players").collect(), before, rel=0.0)
     again = {r.table_name: r.row_count for r in build_marts(spark, root, out).collect()}
     assert again == first
-    assert_same_rows(VersionedTable(spark, out + "/players").read().collect(), before, rel=0.0)
+    assert_same_rows(FolderTable(spark, out + "/players").read().collect(), before, rel=0.0)
 
 
 def test_relationships_finds_orphans(spark):
@@ -450,7 +457,7 @@ def test_streaming_many_batches_equals_batch_fact(spark):
         staging.stage_ads(spark.read.schema(AD_EVENTS).parquet(f"{base}/ads/*")),
         staging.stage_purchases(spark.read.schema(IAP_EVENTS).parquet(f"{base}/iap/*"))))
     assert_same_rows(streamed.collect(), batch.select(*streamed.columns).collect())
-    assert len(glob.glob(f"{base}/fact/_incoming/*")) >= 3
+    assert len(glob.glob(f"{base}/ckpt/commits/[0-9]*")) >= 3
 
 
 def test_check_result_criteria(spark):
@@ -477,7 +484,8 @@ def test_raw_loads_replace_append_and_skip_empty(spark):
     write_raw(spark, rows, dest, AD_EVENTS, "replace")
     back = read_loaded(spark, dest, AD_EVENTS)
     assert back.schema == AD_EVENTS and back.count() == 2
-    assert glob.glob(dest + "/_data/*/*.snappy.parquet")
+    assert glob.glob(dest + "/*.snappy.parquet") and spark.read.parquet(dest).count() == 2
+    assert read_loaded(spark, dest + "-never", AD_EVENTS).count() == 0
 
 
 def test_snapshots_copy_and_replace(spark):
@@ -487,7 +495,7 @@ def test_snapshots_copy_and_replace(spark):
     first = {r.snapshot_name: r.row_count for r in snapshot_tables(spark, {"raw__a": a}, dest).collect()}
     second = {r.snapshot_name: r.row_count for r in snapshot_tables(spark, {"raw__a": a.limit(1)}, dest).collect()}
     assert first == {"raw__a": 3} and second == {"raw__a": 1}
-    assert VersionedTable(spark, dest + "/raw__a").read().count() == 1
+    assert FolderTable(spark, dest + "/raw__a").read().count() == 1
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
@@ -521,3 +529,30 @@ def test_day_seven_retention_leaves_out_players_whose_day_seven_is_not_over(spar
     assert sum(r.players for r in arms) == 2
     # Player b's day 7 lies after the last day seen, so only player a counts.
     assert [r.d7_retention for r in arms if r.d7_retention is not None] == [1.0]
+
+
+def test_refresh_reads_and_rewrites_only_its_dates(spark):
+    from ludometrics.plans.jobs import logs_of_dates, refresh_dates
+    from ludometrics.sources.tables import LogTables
+    base = tempfile.mkdtemp(prefix="lm-refresh-")
+
+    def logs(game, ads):
+        spark.createDataFrame(game, GAME_EVENTS).write.mode("overwrite").parquet(f"{base}/game_events.parquet")
+        spark.createDataFrame(ads, AD_EVENTS).write.mode("overwrite").parquet(f"{base}/ad_events.parquet")
+
+    spark.createDataFrame([], IAP_EVENTS).write.parquet(f"{base}/iap_events.parquet")
+    tables, fact = LogTables(spark, base), FolderTable(spark, f"{base}/out/revenue_daily")
+    days = [D(2026, 3, 2), D(2026, 3, 3), D(2026, 3, 4)]
+    logs([_game("a", "2026-03-02"), _game("a", "2026-03-03")], [_ad("b", "2026-03-04", "ad_revenue", rev=0.5)])
+    fact.replace(marts.report(marts.revenue_daily(*logs_of_dates(tables, days))), partition_by="event_date")
+    untouched = os.listdir(f"{base}/out/revenue_daily/event_date=2026-03-02")
+    # One more event on each of the first two dates; the third date is gone.
+    logs([_game("a", "2026-03-02")] * 2 + [_game("a", "2026-03-03")] * 2, [])
+    for _ in range(2):
+        refresh_dates(fact, tables, days[1:])
+        rows = spark.read.parquet(f"{base}/out/revenue_daily").select("event_date", "user_pseudo_id", "gameplay_event_count").collect()
+        assert sorted(map(tuple, rows)) == [(days[0], "a", 1), (days[1], "a", 2)]
+    assert os.listdir(f"{base}/out/revenue_daily/event_date=2026-03-02") == untouched
+    for log, column in zip(logs_of_dates(tables, days[1:]), ("shard_suffix", "event_date", "event_date")):
+        pushed = [x for x in log._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1:]]
+        assert pushed and f"In({column}" in pushed[0]
