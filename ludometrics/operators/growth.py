@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludometrics.functions import MONEY, money_sum, ratio
+from ludometrics.functions import MONEY, money, money_sum, ratio
 from ludometrics.operators.marts import activity_horizon, retained_counts
 from ludometrics.operators.skew import skew_safe_join
 
@@ -117,6 +117,43 @@ def purchase_trend(purchases: DataFrame, by: str = "country", period: str = "wee
     )
 
 
+def hourly_purchase_trend(purchases: DataFrame) -> DataFrame:
+    """Purchases per UTC hour and country with the change on the hour before.
+
+    A country's first hour without purchases appears with zeros, so the start of
+    an outage shows; no row lies after the last hour of the log.
+    """
+    hour = 3_600_000_000
+    at = (F.col("event_timestamp_us") - F.pmod(F.col("event_timestamp_us"), F.lit(hour))).alias("at")
+    per_buyer = purchases.groupBy(at, "country", "user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("purchases"), money_sum("price_usd").alias("revenue"))
+    now = per_buyer.groupBy("at", "country").agg(
+        F.count("user_pseudo_id").alias("buyers"), F.sum("purchases").alias("purchases"), money_sum("revenue").alias("revenue"))
+    nothing = F.lit(0).cast("long")
+    # Each hour counts for itself and, as the value before, for the next one.
+    own = F.struct(F.col("at"), "buyers", "purchases", "revenue", nothing.alias("purchases_before"), money(F.lit(0)).alias("revenue_before"))
+    following = F.struct((F.col("at") + hour).alias("at"), nothing.alias("buyers"), nothing.alias("purchases"), money(F.lit(0)).alias("revenue"),
+                         F.col("purchases").alias("purchases_before"), F.col("revenue").alias("revenue_before"))
+    last = purchases.agg(F.max(at).alias("last"))
+    hours = now.select("country", F.explode(F.array(own, following)).alias("x")).select("country", "x.*").groupBy("at", "country").agg(
+        *[F.sum(c).alias(c) for c in ("buyers", "purchases", "purchases_before")], *[money_sum(c).alias(c) for c in ("revenue", "revenue_before")])
+    hours = hours.crossJoin(F.broadcast(last)).where(F.col("at").isNull() | (F.col("at") <= F.col("last")))
+    return hours.select(
+        F.timestamp_micros("at").alias("hour_start"), "country", "buyers", "purchases", F.col("revenue").alias("revenue_usd"),
+        ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("at"))).alias("revenue_share"),
+        (F.col("purchases") - F.col("purchases_before")).alias("purchases_change"),
+        money(F.col("revenue") - F.col("revenue_before")).alias("revenue_change_usd"),
+    )
+
+
+def retention_curve_by(players_df: DataFrame, daily: DataFrame, by: str, max_offset: int = 30) -> DataFrame:
+    """Size-weighted retention per day offset for each value of the player column ``by``."""
+    cohorts = retention_by(players_df, daily, players_df, [by], max_offset)
+    totals = cohorts.groupBy(by, "day_offset").agg(
+        F.sum("cohort_size").alias("cohort_size_total"), F.sum("retained_users").alias("retained_total"))
+    return totals.withColumn("retention_rate", ratio(F.col("retained_total"), F.col("cohort_size_total")))
+
+
 def metric_anomalies(series: DataFrame, metrics: list[str], trailing_days: int = 30, min_points: int = 7,
                      threshold: float = 0.5) -> DataFrame:
     """Flags daily values far from their trailing median.

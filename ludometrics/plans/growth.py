@@ -56,13 +56,42 @@ def retention_by_device_os(spark: SparkSession, root: str) -> DataFrame:
     return growth.retention_by(m.players, m.daily, dims, ["device_os"], m.max_offset)
 
 
+def _player_tiers(m: Marts) -> DataFrame:
+    """Market tier of each player with gameplay, by the smallest name among the player's countries."""
+    named = m.gameplay.select("user_pseudo_id", F.nullif(F.col("country"), F.lit("")).alias("country"))
+    countries = named.distinct().groupBy("user_pseudo_id").agg(F.min("country").alias("country"))
+    return with_country_tier(countries, m.tables.country_tiers)
+
+
+def arpdau_breakdown_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ARPDAU by payer segment and by market tier, split into ads and purchases, with change."""
+    m = Marts(spark, root, share=True)
+    ids = m.players.select("user_pseudo_id", "payer_segment")
+    # Players without gameplay have no country: the default tier.
+    tiers = ids.join(_player_tiers(m).select("user_pseudo_id", "tier"), "user_pseudo_id", "left").select(
+        "user_pseudo_id", F.coalesce(F.col("tier"), F.lit(DEFAULT_TIER)).cast("int").cast("string").alias("country_tier"))
+    splits = [
+        growth.arpdau_breakdown(m.daily, by, attributes).withColumnRenamed(by, "group_value").select(F.lit(by).alias("split_by"), "*")
+        for by, attributes in (("payer_segment", ids), ("country_tier", tiers))
+    ]
+    return splits[0].unionByName(splits[1])
+
+
+def hourly_purchase_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly buyers, purchases and revenue per country, to find where and when a store outage began."""
+    return report(growth.hourly_purchase_trend(Marts(spark, root).purchases))
+
+
+def retention_by_payer_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Retention curve of each payer segment, to see whether those who bring the revenue keep coming back."""
+    m = Marts(spark, root, share=True)
+    return growth.retention_curve_by(m.players, m.daily, "payer_segment", m.max_offset)
+
+
 def retention_by_country_tier(spark: SparkSession, root: str) -> DataFrame:
     """Retention cohorts split by the market tier of each player's country."""
     m = Marts(spark, root, share=True)
-    named = m.gameplay.select("user_pseudo_id", F.nullif(F.col("country"), F.lit("")).alias("country"))
-    countries = named.distinct().groupBy("user_pseudo_id").agg(F.min("country").alias("country"))
-    dims = with_country_tier(countries, m.tables.country_tiers)
-    out = growth.retention_by(m.players, m.daily, dims, ["tier"], m.max_offset)
+    out = growth.retention_by(m.players, m.daily, _player_tiers(m), ["tier"], m.max_offset)
     # Players without gameplay have no country: the default tier.
     return out.withColumn("tier", F.coalesce(F.col("tier"), F.lit(DEFAULT_TIER)).cast("int")).groupBy(
         "tier", "cohort_date", "day_offset"

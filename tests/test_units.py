@@ -556,3 +556,35 @@ def test_refresh_reads_and_rewrites_only_its_dates(spark):
     for log, column in zip(logs_of_dates(tables, days[1:]), ("shard_suffix", "event_date", "event_date")):
         pushed = [x for x in log._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1:]]
         assert pushed and f"In({column}" in pushed[0]
+
+
+def test_hourly_trend_shows_the_first_silent_hour(spark):
+    from ludometrics.operators.growth import hourly_purchase_trend
+    rows = [_iap("a", "2026-03-02", 2.0, "minnow", sec=10), _iap("a", "2026-03-02", 1.0, "minnow", sec=3599),
+            _iap(None, "2026-03-02", 4.0, "minnow", sec=3600)]
+    brazil = list(_iap("b", "2026-03-02", 1.0, "minnow"))
+    brazil[8] = "Brazil"
+    log = staging.stage_purchases(spark.createDataFrame([*rows, tuple(brazil)], IAP_EVENTS))
+    out = marts.report(hourly_purchase_trend(log)).withColumn("h", F.unix_micros("hour_start")).orderBy("h", "country").drop("hour_start").collect()
+    first, second = _micros("2026-03-02"), _micros("2026-03-02", 3600)
+    assert [(r.h, r.country, r.buyers, r.purchases, r.revenue_usd, r.revenue_share, r.purchases_change, r.revenue_change_usd) for r in out] == [
+        (first, "Brazil", 1, 1, 1.0, 0.25, 1, 1.0), (first, "Canada", 1, 2, 3.0, 0.75, 2, 3.0),
+        (second, "Brazil", 0, 0, 0.0, 0.0, -1, -1.0), (second, "Canada", 0, 1, 4.0, 1.0, -1, 1.0)]
+
+
+def test_retention_curve_by_segment(fixture_logs):
+    from ludometrics.operators.growth import retention_curve_by
+    rows = retention_curve_by(fixture_logs["players"], fixture_logs["daily"], "payer_segment").collect()
+    # u1 (whale) plays on days 0 and 1; u3 (minnow) buys on its day 0 and plays on day 1; u2 plays on days 0 and 2, u4 on day 0.
+    assert {(r.payer_segment, r.day_offset): (r.cohort_size_total, r.retained_total) for r in rows} == {
+        ("whale", 0): (1, 1), ("whale", 1): (1, 1), ("whale", 2): (1, 0), ("minnow", 0): (1, 0), ("minnow", 1): (1, 1),
+        ("non_payer", 0): (2, 2), ("non_payer", 1): (2, 0), ("non_payer", 2): (1, 1)}
+
+
+def test_segment_and_tier_splits_add_up(spark, data_dir):
+    from ludometrics.plans import growth as reports, metrics as mp
+    root = os.path.join(data_dir, "odd")
+    days = {r.event_date: r.dau for r in mp.arpdau_daily(spark, root).collect() if r.dau}
+    split = reports.arpdau_breakdown_by_segment(spark, root).groupBy("split_by", "event_date").agg(F.sum("dau").alias("dau")).collect()
+    for by in ("payer_segment", "country_tier"):
+        assert {r.event_date: r.dau for r in split if r.split_by == by and r.dau} == days
