@@ -33,10 +33,12 @@ BATCHES = 4
 POSITION = np.uint64((1 << 28) - 1)
 NO_ID = -(1 << 63)
 KEYS = ["anchor", "suffix"]
-PLACE = ["doc_id", "start", "windows", "left", "right"]
-SUFFIX = pa.schema([("anchor", pa.int64()), ("suffix", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()),
+#: A document is one text under one id; several texts may share an id, or have none.
+DOC = ["doc_id", "text_hash"]
+PLACE = [*DOC, "start", "windows", "left", "right"]
+SUFFIX = pa.schema([("anchor", pa.int64()), ("suffix", pa.int64()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()),
                     ("left", pa.int32()), ("right", pa.int32()), ("known", pa.bool_())])
-SUFFIX_SCHEMA = "anchor long, suffix long, doc_id long, start int, windows int, left int, right int, known boolean"
+SUFFIX_SCHEMA = "anchor long, suffix long, doc_id long, text_hash long, start int, windows int, left int, right int, known boolean"
 
 
 def rolling(data: np.ndarray, size: int) -> dict[int, np.ndarray]:
@@ -111,7 +113,7 @@ def only_repeated(entries: DataFrame) -> DataFrame:
             keep = (np.asarray(table["known"]) | (times[code] > 1)) & (np.asarray(table["windows"]) > 0)
             yield from table.filter(pa.array(keep)).to_batches()
 
-    place = F.when(F.col("known"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
+    place = F.when(F.col("known"), F.xxhash64(*DOC, "start")).otherwise(F.col("anchor"))
     return entries.repartition(partitions(entries.sparkSession), place).mapInArrow(repeated, SUFFIX_SCHEMA).drop("known")
 
 
@@ -127,13 +129,13 @@ def suffixes(docs: DataFrame, length: int) -> DataFrame:
             new = np.append(True, (text[1:] != text[:-1]) | (start[1:] + offset[1:] != start[:-1] + offset[:-1]))
             first = np.flatnonzero(new)
             last = np.append(first[1:], len(text)) - 1
-            doc = np.asarray(batch.column("doc_id"))[text[first]]
+            doc = [np.asarray(batch.column(c))[text[first]] for c in DOC]
             count = (last - first + 1).astype(np.int32)
             side = (length - ANCHOR + 1) // 2
             left = np.where(offset[first] >= side, (left[first] >> np.uint64(33)).astype(np.int64) + 1, 0)
             right = np.where(offset[last] <= length - ANCHOR - side, (right[last] >> np.uint64(33)).astype(np.int64) + 1, 0)
             beside = [np.minimum(x, (1 << 31) - 1).astype(np.int32) for x in (left, right)]
-            yield flagged(anchor[first], mixed(whole[first], whole[last], count).view(np.int64), doc, start[first].astype(np.int32), count, *beside)
+            yield flagged(anchor[first], mixed(whole[first], whole[last], count).view(np.int64), *doc, start[first].astype(np.int32), count, *beside)
 
     return only_repeated(docs.mapInArrow(cut, SUFFIX_SCHEMA))
 
@@ -151,7 +153,7 @@ class SuffixLevels:
             own = own.join(self.firsts().select(*KEYS), KEYS, "left_anti")
         own = saved(own.sortWithinPartitions(*KEYS))
         self.levels.append((0, own))
-        later = saved(batch.join(self.firsts(), KEYS).where(F.struct(*PLACE) > F.col("first")).select("doc_id", "start", "windows"))
+        later = saved(batch.join(self.firsts(), KEYS).where(F.struct(*PLACE) > F.col("first")).select(*DOC, "start", "windows"))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, a), (_, b) = self.levels.pop(), self.levels.pop()
             self.levels.append((size + 1, saved(a.union(b).sortWithinPartitions(*KEYS))))
@@ -183,11 +185,11 @@ def unsettled_windows(docs: DataFrame, firsts: DataFrame, length: int) -> DataFr
 
     Two suffixes can only share a window if they agree on the left or on the right of the anchor.
     """
-    sides = firsts.select("anchor", F.col("first.doc_id").alias("doc_id"), F.struct("first.start", "first.windows").alias("run"),
+    sides = firsts.select("anchor", *(F.col(f"first.{c}").alias(c) for c in DOC), F.struct("first.start", "first.windows").alias("run"),
                           F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("first.left").alias("text")), F.struct(F.lit(1).alias("side"), F.col("first.right").alias("text")))).alias("beside"))
     sides = sides.where("beside.text <> 0")
     several = sides.groupBy("anchor", "beside").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    open_ones = sides.join(several, ["anchor", "beside"], "left_semi").groupBy("doc_id")
+    open_ones = sides.join(several, ["anchor", "beside"], "left_semi").groupBy(*DOC)
     open_ones = open_ones.agg(F.collect_set("run").alias("runs"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,34 +203,38 @@ def unsettled_windows(docs: DataFrame, firsts: DataFrame, length: int) -> DataFr
             at = np.concatenate([first[i] + np.arange(r["start"], r["start"] + r["windows"]) for i, own in enumerate(runs) for r in own])
             one, none = np.ones(len(at), np.int32), np.zeros(len(at), np.int32)
             own = mixed(anchor[at], whole[at], offset[at])
-            yield flagged(own, whole[at].view(np.int64), np.asarray(batch.column("doc_id"))[text[at]], start[at].astype(np.int32), one, none, none)
+            doc = [np.asarray(batch.column(c))[text[at]] for c in DOC]
+            yield flagged(own, whole[at].view(np.int64), *doc, start[at].astype(np.int32), one, none, none)
 
-    return only_repeated(docs.join(open_ones, "doc_id").select("doc_id", "text", "runs").mapInArrow(spread, SUFFIX_SCHEMA))
+    return only_repeated(docs.join(open_ones, DOC).select(*DOC, "text", "runs").mapInArrow(spread, SUFFIX_SCHEMA))
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id`` and ``spans``, the unmerged (start, end) byte ranges of windows that also start earlier."""
+    """``doc_id``, ``text_hash`` and ``spans``, the unmerged (start, end) byte ranges of windows that also start earlier."""
     entries = saved(suffixes(docs, length))
     edges = sorted(set(entries.approxQuantile("doc_id", [i / BATCHES for i in range(1, BATCHES)], 0.01)))
     edges = [int(e) for e in edges]
     whole, firsts = indexed(entries, edges)
     parts, _ = indexed(saved(unsettled_windows(docs, firsts, length)), edges)
     span = F.struct(F.col("start"), (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    return whole.union(parts).groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
+    return whole.union(parts).groupBy(*DOC).agg(F.collect_set(span).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = 100, carried: list[str] | None = None) -> DataFrame:
     """Take out every byte that a string of ``length`` bytes covers which also starts earlier in the corpus.
 
-    Earlier means a smaller ``doc_id``, or a smaller start in the same document;
-    strings are judged on the texts as given and never cross documents. Returns
-    ``doc_id, n_bytes, n_removed, n_spans, kept`` (the remaining bytes) for each
-    row, and the row's ``carried`` columns in the struct ``row``. Null texts count as empty; rows that repeat an id and its text count as
-    one document; an empty table gives no rows.
+    Earlier means a smaller ``doc_id`` (null comes first), or a smaller start in
+    the same document; texts that share an id are documents of their own, ordered
+    by their hash. Strings are judged on the texts as given and never cross
+    documents. Returns ``doc_id, n_bytes, n_removed, n_spans, kept`` (the remaining
+    bytes) for each row, and the row's ``carried`` columns in the struct ``row``.
+    Null texts count as empty; rows that repeat an id and its text count as one
+    document; an empty table gives no rows.
     """
     row = F.struct(F.lit(0).alias("_"), *(carried or []))
     full = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), row.alias("row"))
-    spans = repeated_spans(full.select("doc_id", "text"), length)
+    full = full.withColumn("text_hash", F.xxhash64("text"))
+    spans = repeated_spans(full.select(*DOC, "text"), length)
     arrow = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,4 +253,4 @@ def without_repeats(docs: DataFrame, length: int = 100, carried: list[str] | Non
             yield pa.record_batch([*out.columns, batch.column("row")], [*arrow.names, "row"])
 
     schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, row {full.schema['row'].dataType.simpleString()}"
-    return full.join(spans, "doc_id", "left").select("doc_id", "text", "spans", "row").mapInArrow(cut, schema)
+    return full.join(spans, DOC, "left").select("doc_id", "text", "spans", "row").mapInArrow(cut, schema)
