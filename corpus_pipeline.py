@@ -26,7 +26,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
+    """One document, the one with the smallest id, of each group of near duplicates. Of rows that repeat an id and its text, one stays."""
+    rest = [c for c in COLUMNS if c not in ("doc_id", "text")]
+    once = docs.groupBy("doc_id", "text").agg(F.min(F.struct(*rest)).alias("rest"))
+    docs = saved(once.select("doc_id", "text", "rest.*"))
     copies = near_duplicates.near_duplicates(docs, size=5, percent=80).where("NOT kept").select("doc_id").distinct()
     return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
 
