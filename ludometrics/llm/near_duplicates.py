@@ -25,8 +25,8 @@ from ludometrics.llm.quality import mixed, words_of
 GROUPS, GROUP_SIZE = 12, 2
 #: Minhashes whose low bytes form a document's sketch, and the share of equal bytes from which a candidate is worth comparing.
 SKETCH, SKETCH_LEAST = 64, 0.35
-#: Documents compared at once; larger gatherings are cut into blocks, and every two blocks meet.
-BLOCK = 2048
+#: Documents and shingles of a block; larger gatherings are cut into blocks, and every two blocks meet. Comparing takes about 60 bytes a shingle.
+BLOCK, BLOCK_SHINGLES = 2048, 3 << 20
 NO_ID = -(1 << 63)
 
 
@@ -107,18 +107,25 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
         groups = np.unique(root[near])
         if len(groups) > 1:
             root[np.isin(root, groups)] = groups[0]
+            if (root == root[0]).all():  # no further pair can change the groups
+                break
     least = np.full(len(sets), np.iinfo(np.int64).max)
     np.minimum.at(least, root, ids)
     return least[root]
 
 
-def confirmed(gathered: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``doc_id, other`` that connect what is similar within each gathering."""
-    counts = gathered.groupBy("center").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+def dealt(gathered: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``doc_id, center, low, high``: the pairs of blocks that each document is compared in; ``sizes`` has its ``n_shingles``."""
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    counts = gathered.join(sizes, "doc_id").groupBy("center").agg(blocks.cast("int").alias("blocks"))
     members = gathered.join(counts, "center")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     members = members.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select("doc_id", "center", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+    return members.select("doc_id", "center", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+
+
+def confirmed(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``doc_id, other`` that connect what is similar within each pair of blocks."""
     places = members.groupBy("doc_id").agg(F.collect_list(F.struct("center", "low", "high")).alias("places"))
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +183,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     near = near.join(firsts.select("doc_id", "sketch"), "doc_id")
     near = saved(alike(near.join(firsts.select(F.col("doc_id").alias("center"), F.col("sketch").alias("its_sketch")), "center")))
     gathered = near.union(near.select("center", F.col("center").alias("doc_id")).distinct())
-    groups = components(confirmed(gathered, docs, size, percent))
+    groups = components(confirmed(dealt(gathered, firsts.select("doc_id", "n_shingles")), docs, size, percent))
     firsts = same.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select("set_hash", "n_shingles", F.coalesce("component_id", "first").alias("component_id"))
     rows = signed.select("doc_id", "n_shingles", "set_hash").join(firsts, ["set_hash", "n_shingles"], "left")
     group = F.coalesce("component_id", "doc_id")
