@@ -8,9 +8,8 @@ meant. The restored words are then scored with weights learned from labels.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +27,24 @@ DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 #: What may stand between letters without a meaning.
 FILLERS = "*.-_~'`,:;/\\#^=" + '"'
-#: Words worth restoring: a disguising sign or a filler next to a letter, or a letter three times in a row.
-DISGUISED = r"[0-9@$!|+(€£*.\-_~'`,:;/\\#^=]\p{L}|aaa|bbb|ccc|ddd|eee|fff|ggg|hhh|iii|jjj|kkk|lll|mmm|nnn|ooo|ppp|qqq|rrr|sss|ttt|uuu|vvv|www|xxx|yyy|zzz"
-#: Three or more single signs with a space between them: a word spelled out.
-SPELLED = re.compile(r"(?<!\S)\S(?:[\x20\x09]\S){2,}(?!\S)")
+#: Signs that may stand for a letter or for nothing.
+OPTIONAL = "!|+("
+#: Marks around a word that neither belong to it nor disguise a letter.
+AROUND = ".,;:?\"')[]{}*&%#-_"
 EDGE = "\x02"
-#: Cost, in natural log, of reading a repeated letter once, and of dropping a filler.
-REPEAT_COST, FILLER_COST = 0.7, 0.1
+#: Cost, in natural log, of reading a repeated letter once, of dropping a filler, and of dropping a space.
+REPEAT_COST, FILLER_COST, SPACE_COST = 0.7, 0.1, 1.0
+#: Single signs on each side of a spelled-out word that are read with it.
+BESIDE = 8
+#: Readings that a process remembers.
+REMEMBERED = 200_000
 
 
 class CharacterModel:
     """Probabilities of a character after the two before it, smoothed with shorter contexts."""
 
     def __init__(self, words: Counter):
+        self.words, self.total = words, sum(words.values())
         self.counts: list[Counter] = [Counter(), Counter(), Counter()]
         self.totals: list[Counter] = [Counter(), Counter(), Counter()]
         for word, times in words.items():
@@ -60,8 +64,8 @@ class CharacterModel:
             self.known[gram] = float(np.log(p))
         return self.known[gram]
 
-    def restore(self, word: str) -> str:
-        """The likeliest word behind a disguised one."""
+    def restore(self, word: str) -> tuple[float, str]:
+        """The likeliest word behind a disguised one, with its log probability."""
         best = {EDGE * 2: (0.0, "")}
         for sign in word + EDGE:
             step: dict[str, tuple[float, str]] = {}
@@ -75,10 +79,24 @@ class CharacterModel:
                     offer(context[1] + c, score + self.log(context, c), text + c)
                     if c == context[1] and c != EDGE:
                         offer(context, score - REPEAT_COST, text)
-                if sign in FILLERS or sign in "!|+(":
+                if sign in FILLERS or sign in OPTIONAL:
                     offer(context, score - FILLER_COST - 3.0 * (sign not in FILLERS), text)
             best = step
-        return max(best.values())[1].rstrip(EDGE)
+        score, text = max(best.values())
+        return score, text.rstrip(EDGE)
+
+    def split(self, pieces: list[str]) -> list[str]:
+        """The likeliest words behind neighbouring pieces; each space between them is kept or dropped."""
+        best: list[tuple[float, list[str]]] = [(0.0, [])]
+        for stop in range(1, len(pieces) + 1):
+            ends = []
+            for start in range(stop):
+                score, word = self.restore("".join(pieces[start:stop]))
+                if word in self.words:
+                    score = max(score, float(np.log(self.words[word] / self.total)))
+                ends.append((best[start][0] + score - SPACE_COST * (stop - start - 1), [*best[start][1], word]))
+            best.append(max(ends))
+        return best[-1][1]
 
 
 def word_parts(words: list[str]) -> tuple[np.ndarray, list[str]]:
@@ -91,22 +109,76 @@ def word_parts(words: list[str]) -> tuple[np.ndarray, list[str]]:
     return np.array(at, np.int64), parts
 
 
-def read_words(texts: pa.Array, model: CharacterModel | None) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Lower-case words without outer marks, the disguised ones restored and spelled-out ones joined."""
-    words, text = words_of(pc.utf8_lower(texts))
-    table = pc.utf8_trim(words.dictionary, characters=".,;:!?\"'()[]{}*&%$#-_|")
-    if model:
-        odd = np.flatnonzero(np.asarray(pc.match_substring_regex(words.dictionary, DISGUISED)))
-        plain = table.to_pylist() if len(odd) else []
-        for i in odd:
-            plain[i] = model.restore(words.dictionary[i].as_py())
-        table = pa.array(plain, pa.string()) if len(odd) else table
-        spelled = [(i, model.restore(re.sub(r"\s", "", m[0]))) for i, t in enumerate(pc.utf8_lower(texts).to_pylist()) for m in SPELLED.finditer(t)]
-        if spelled:
-            table = pa.concat_arrays([table, pa.array([w for _, w in spelled])])
-            more = np.arange(len(table) - len(spelled), len(table))
-            return pa.DictionaryArray.from_arrays(np.concatenate([np.asarray(words.indices), more]), table), np.concatenate([text, [i for i, _ in spelled]])
-    return pa.DictionaryArray.from_arrays(words.indices, table), text
+def bare(words: pa.Array) -> list[str]:
+    """Words without outer marks."""
+    return pc.utf8_trim(words, characters=".,;:!?\"'()[]{}*&%$#-_|").to_pylist()
+
+
+class Prospects:
+    """Tells which words have a reading that holds weight, so that only these need the search for the likeliest one.
+
+    A state is the set of beginnings of weighted parts that the signs so far may
+    stand for; ``HIT`` in it means that a whole part has been read.
+    """
+
+    HIT = "$"
+
+    def __init__(self, parts: Iterable[str]):
+        self.whole = {p[:-1] for p in parts if p.endswith("$")}
+        self.stems = {p for p in parts if not p.endswith("$")}
+        self.open = {p[:n] for p in self.whole | self.stems for n in range(1, len(p) + 1)}
+        self.longest = max(map(len, self.open), default=0)
+        self.steps: dict[tuple[frozenset, str], frozenset] = {}
+        self.ids: dict[frozenset, int] = {}
+        self.states: list[frozenset] = []
+        self.id_of(frozenset())
+
+    def id_of(self, state: frozenset) -> int:
+        """A number for each state; 0 leads nowhere."""
+        if state not in self.ids:
+            self.ids[state] = len(self.states)
+            self.states.append(state)
+        return self.ids[state]
+
+    def step(self, state: frozenset, sign: str) -> frozenset:
+        if (state, sign) not in self.steps:
+            new = state & {self.HIT}
+            for start in state - {self.HIT}:
+                readings = DISGUISES.get(sign, sign if sign not in FILLERS else "")
+                new |= {start + c for c in readings if start + c in self.open}
+                if sign in FILLERS or sign in OPTIONAL or start[-1:] in tuple(readings):
+                    new |= {start}
+            self.steps[state, sign] = new | {self.HIT} if new & self.stems else new
+        return self.steps[state, sign]
+
+    def after(self, state: frozenset, word: str) -> frozenset:
+        for sign in word:
+            state = self.step(state, sign)
+            if not state:
+                break
+        return state
+
+    def hit(self, state: frozenset) -> bool:
+        return self.HIT in state or not self.whole.isdisjoint(state)
+
+    def spelled(self, words: list[str], word: np.ndarray, text: np.ndarray, first: list[frozenset]) -> set[tuple[int, int]]:
+        """First and last position of neighbouring words that may be one weighted word with spaces in it."""
+        at = np.arange(len(word))
+        state = np.array([self.id_of(s - {self.HIT}) for s in first] + [0])[word]
+        found: set[tuple[int, int]] = set()
+        for n in range(1, 2 * self.longest):
+            go = (state > 0) & (at + n < len(word))
+            at, state = at[go], state[go]
+            same = text[at + n] == text[at]
+            at, state = at[same], state[same]
+            if not len(at):
+                break
+            pairs, code = np.unique(state * len(words) + word[at + n], return_inverse=True)
+            new = [self.after(self.states[p // len(words)], words[p % len(words)]) for p in pairs.tolist()]
+            hits = np.array([self.hit(s) for s in new])[code]
+            found.update(zip(at[hits].tolist(), (at[hits] + n).tolist()))
+            state = np.array([self.id_of(s - {self.HIT}) for s in new])[code]
+        return found
 
 
 class ToxicityModel:
@@ -114,14 +186,48 @@ class ToxicityModel:
 
     def __init__(self, characters: CharacterModel, weights: dict[str, float], odds: tuple[float, float]):
         self.characters, self.weights, self.odds = characters, weights, odds
+        self.prospects = Prospects(weights)
+        self.known: dict[str, float] = {}
+
+    def weight(self, word: str) -> float:
+        return max(self.weights.get(f"{word}$", 0.0), *(self.weights.get(word[:n], 0.0) for n in (4, 5, 6)))
+
+    def restored_weight(self, words: str) -> float:
+        """Weight of the most telling word in the likeliest reading."""
+        if words not in self.known:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[words] = max((self.weight(w.strip(AROUND)) for w in self.characters.split(words.split())), default=0.0)
+        return self.known[words]
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        words, text = read_words(texts, self.characters)
-        value = np.zeros(len(words.dictionary))
-        for i, word in enumerate(words.dictionary.to_pylist()):
-            value[i] = max(self.weights.get(f"{word}$", 0.0), *(self.weights.get(word[:n], 0.0) for n in (4, 5, 6)))
+        words, text = words_of(pc.utf8_lower(texts))
+        value = np.array([self.weight(w) for w in bare(words.dictionary)] + [0.0])
+        signs = pc.utf8_trim(words.dictionary, characters=AROUND).to_pylist()
+        lettered = np.asarray(pc.match_substring_regex(words.dictionary, r"\p{L}"))
+        states = [self.prospects.after(frozenset([""]), w) for w in signs]
+        for i, state in enumerate(states):
+            if lettered[i] and self.prospects.hit(state):
+                value[i] = max(value[i], self.restored_weight(signs[i]))
+        word = np.asarray(words.indices).astype(np.int64)
         strongest = np.zeros(len(texts))
-        np.maximum.at(strongest, text, value[np.asarray(words.indices)])
+        np.maximum.at(strongest, text, value[word])
+        # Marks alone say nothing between letters, and of a longer run of one word two are enough.
+        held = np.array([bool(w.strip(FILLERS)) for w in signs] + [False])[word]
+        word, text = word[held], text[held]
+        again = np.append([False, False], (word[2:] == word[1:-1]) & (word[2:] == word[:-2]) & (text[2:] == text[:-2]))[: len(word)]
+        word, text = word[~again], text[~again]
+        short = np.array([len(w) == 1 for w in signs] + [False])
+        for low, high in self.prospects.spelled(signs, word, text, states):
+            row = text[low]
+            if not lettered[word[low : high + 1]].any():
+                continue
+            start, stop = low, high + 1
+            while start > max(low - BESIDE, 0) and text[start - 1] == row and short[word[start - 1]]:
+                start -= 1
+            while stop < min(high + 1 + BESIDE, len(word)) and text[stop] == row and short[word[stop]]:
+                stop += 1
+            strongest[row] = max(strongest[row], self.restored_weight(" ".join(signs[w] for w in word[start:stop])))
         return strongest
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -145,10 +251,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: int
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("part", pa.string()), ("bad", pa.int64()), ("good", pa.int64()), ("times", pa.int64())])
         for batch in text_slices(batches):
-            words, text = read_words(batch.column("text"), None)
+            words, text = words_of(pc.utf8_lower(batch.column("text")))
             toxic = np.asarray(batch.column("label")) == 1
             (rows, kinds), times = unique_pairs(text, np.asarray(words.indices).astype(np.int64))
-            at, parts = word_parts(words.dictionary.to_pylist())
+            at, parts = word_parts(bare(words.dictionary))
             codes = pa.array(parts, pa.string()).dictionary_encode()
             code = np.asarray(codes.indices).astype(np.int64)
             order = np.argsort(kinds, kind="stable")
