@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from ludometrics.llm.common import batch_of, id_and_text, text_slices
 
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE = 16_000
-DIMENSIONS = 1 << 16
+DIMENSIONS = 1 << 20
 #: Runs of letters and digits, and the sign that stands for them in a word's outline.
 RUNS = {r"\p{Lu}+": "A", r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}]+": "a", r"\p{N}+": "0"}
 
@@ -47,7 +48,8 @@ def mixed(*parts: np.ndarray | int) -> np.ndarray:
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Features of each text as sorted (text, feature) pairs.
 
-    The n-grams (1 to 3) are of word outlines; a word that repeats one of the two
+    There are n-grams of the words themselves (1 to 2, in lower case), which tell
+    wording, and of word outlines (1 to 3), which tell form. A word that repeats one of the two
     before it has an outline of its own, and so has one seen earlier in the text.
     Each outline also counts by its share of the text, in powers of two.
     """
@@ -60,11 +62,12 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     outline = names[np.asarray(shapes.indices)][word]
     same = lambda n: np.concatenate([np.zeros(min(n, len(word)), bool), (word[n:] == word[:-n]) & (text[n:] == text[:-n])])
     outline = np.where(same(1) | same(2), np.uint64(1), outline)
+    wording = np.array([xxhash.xxh64_intdigest(w) for w in pc.utf8_lower(words.dictionary).to_pylist()], np.uint64)[word]
     found = []
-    for n in (1, 2, 3):
+    for kind, units, n in [(1, outline, 1), (2, outline, 2), (3, outline, 3), (11, wording, 1), (12, wording, 2)]:
         if len(word) >= n:
             whole = text[n - 1 :] == text[: len(text) - n + 1]
-            grams = mixed(n, *(outline[i : len(outline) - n + 1 + i] for i in range(n)))
+            grams = mixed(kind, *(units[i : len(units) - n + 1 + i] for i in range(n)))
             found.append((text[n - 1 :][whole], grams[whole]))
     count = np.bincount(text, minlength=len(texts))
     pairs, times = unique_pairs(text, outline)
@@ -88,7 +91,7 @@ def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cos
     """Weights that minimise the squared hinge loss, by dual coordinate descent; the last one is the constant's."""
     weights, alpha = np.zeros(len(scale) + 1), np.zeros(len(rows))
     scale, signs = np.append(scale, 1.0), 2.0 * labels - 1
-    rows = [np.append(r, len(scale) - 1) for r in rows]
+    rows = [np.append(r, np.uint32(len(scale) - 1)) for r in rows]
     norm = np.array([np.sqrt((scale[r] ** 2).sum()) for r in rows])
     rng = np.random.default_rng(seed)
     for _ in range(rounds):
@@ -125,9 +128,8 @@ class QualityModel:
         self.scale = np.append(ratio, 1.0)
         self.weights = fit_hinge([r for r, t in zip(rows, third) if not t], labels[~third], ratio)
         self.odds = 1.0, 0.0
-        text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        margins = self.margins(text, np.concatenate([*rows, []]).astype(np.int64), len(rows))
-        self.odds = fit_odds(margins[third], labels[third])
+        margins = [self.margins(np.zeros(len(r), np.int64), r, 1)[0] for r, t in zip(rows, third) if t]
+        self.odds = fit_odds(np.array(margins), labels[third])
 
     def margins(self, text: np.ndarray, feature: np.ndarray, n: int) -> np.ndarray:
         norm = np.sqrt(np.bincount(text, self.scale[feature] ** 2, n) + 1)
@@ -160,7 +162,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: int
     truth = np.asarray(rows["label"]).astype(int)
     if len(set(truth.tolist())) < 2:
         return None
-    return QualityModel([np.frombuffer(b, "<u4").astype(np.int64) for b in rows["features"].to_pylist()], truth)
+    return QualityModel([np.frombuffer(b.as_buffer(), "<u4") for b in rows["features"]], truth)
 
 
 def quality_score(spark: SparkSession, model: QualityModel | None) -> Callable[[Column], Column]:
