@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -61,3 +62,29 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
 
 def batch_of(schema: pa.Schema, **columns) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
+
+
+def respelled(texts: pa.Array, table: np.ndarray) -> pa.Array:
+    """The texts with each byte replaced by its entry in ``table``, which must leave the bytes beyond ASCII alone."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(table[data]))
+
+
+#: Bits of a hash table that tells workers which keys are worth a look. Its size is fixed: more keys only let more strangers pass.
+FILTER_BITS = 1 << 27
+
+
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """The filter of the 64-bit hashes in the only column of ``hashes``."""
+    slots = hashes.toDF("h").selectExpr(f"h & {FILTER_BITS - 1} AS slot").selectExpr("slot >> 6 AS place", "shiftleft(1L, CAST(slot & 63 AS INT)) AS bit")
+    found = slots.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS >> 6, np.uint64)
+    table[np.asarray(found["place"], np.int64)] = np.asarray(found["bits"], np.int64).view(np.uint64)
+    return table
+
+
+def passing(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter lets through."""
+    slot = hashes & np.uint64(FILTER_BITS - 1)
+    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1

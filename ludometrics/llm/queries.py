@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludometrics.llm import bpe, near_duplicates, ngrams, packing, partitions, quality, repeats, secrets, toxicity, vectors
+from ludometrics.llm import bpe, collocations, decontamination, near_duplicates, ngrams, packing, partitions, quality, repeats, runs, secrets, toxicity, vectors
 from ludometrics.llm.common import read_table
 
 
@@ -82,3 +82,25 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under a bigram model of six sevenths of them."""
     apart = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False))
     return ngrams.score_texts(read_table(spark, root, "documents"), ~apart).withColumn("held_out", apart)
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Which words of every document stand in ten-word windows of benchmark items, and of which items."""
+    found = decontamination.find_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), size=10)
+    items = F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, root, "documents"), longest=5, least=100, inside=100, top=2000)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The run of each text that repeats its period most often, and digests of all runs and of the text without them."""
+    stronger = "(best IS NULL OR r.length * best.period > best.length * r.period)"
+    best = F.expr(f"aggregate(runs, CAST(NULL AS STRUCT<start: BIGINT, length: BIGINT, period: BIGINT>), (best, r) -> IF({stronger}, r, best))")
+    lines = F.expr("array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\\n'), '')")
+    found = runs.periodic_runs(docs).withColumn("best", best)
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.expr("1000 * best.length div best.period").alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
