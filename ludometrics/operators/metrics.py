@@ -166,15 +166,12 @@ def cohort_revenue(players_df: DataFrame, min_size: int = 50) -> DataFrame:
 
 
 def revenue_trend(daily: DataFrame) -> DataFrame:
-    """Daily ad, purchase and total revenue plus one grand-total row."""
-    agg = daily.rollup("event_date").agg(
-        F.grouping("event_date").alias("g"),
-        money_sum("ad_revenue_usd").alias("ad_revenue_usd"),
-        money_sum("iap_revenue_usd").alias("iap_revenue_usd"),
-        money_sum("total_revenue_usd").alias("total_revenue_usd"),
-    )
-    return agg.select("event_date", (F.col("g") == 1).alias("is_total"), "ad_revenue_usd", "iap_revenue_usd",
-                      "total_revenue_usd")
+    """Daily ad, purchase and total revenue plus one grand-total row, which is 0 without any days."""
+    parts = ["ad_revenue_usd", "iap_revenue_usd", "total_revenue_usd"]
+    days = daily.groupBy("event_date").agg(*[money_sum(c).alias(c) for c in parts])
+    whole = days.agg(*[F.coalesce(money_sum(c), F.lit(0).cast(MONEY)).alias(c) for c in parts])
+    return days.select("event_date", F.lit(False).alias("is_total"), *parts).unionByName(
+        whole.select(F.lit(None).cast("date").alias("event_date"), F.lit(True).alias("is_total"), *parts))
 
 
 def revenue_concentration(players_df: DataFrame) -> DataFrame:

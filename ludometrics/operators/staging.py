@@ -16,15 +16,18 @@ from ludometrics.functions import event_param_int
 GAMEPLAY_WINDOW = ("20260302", "20261231")
 
 
+def counted_gameplay(raw: DataFrame, window: tuple[str, str] = GAMEPLAY_WINDOW) -> DataFrame:
+    """The raw gameplay rows that count: those with a player, from shards inside the window."""
+    return raw.where(F.col("user_pseudo_id").isNotNull() & F.col("shard_suffix").between(*window))
+
+
 def stage_gameplay(raw: DataFrame, window: tuple[str, str] = GAMEPLAY_WINDOW) -> DataFrame:
     """Thirteen flat columns of gameplay, rows without a player dropped.
 
     ``event_date`` is the shard date. Repeated rows are kept: the log is
     counted as exported.
     """
-    lo, hi = window
-    kept = raw.where(F.col("user_pseudo_id").isNotNull() & F.col("shard_suffix").between(lo, hi))
-    return kept.select(
+    return counted_gameplay(raw, window).select(
         F.col("event_timestamp").alias("event_timestamp_us"),
         F.timestamp_micros("event_timestamp").alias("event_timestamp"),
         F.to_date("shard_suffix", "yyyyMMdd").alias("event_date"),

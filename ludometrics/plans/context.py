@@ -21,7 +21,7 @@ from ludometrics.operators import marts, staging
 from ludometrics.schemas import PLAYERS_COLUMNS, RETENTION_COHORTS_COLUMNS, REVENUE_DAILY_COLUMNS
 from ludometrics.session import scratch_path
 from ludometrics.sources.tables import LogTables
-from ludometrics.sources.folders import FolderTable
+from ludometrics.sources.releases import Releases
 
 
 class Marts:
@@ -67,19 +67,24 @@ class Marts:
 
 
 class StoredMarts(Marts):
-    """Marts read from the tables a mart build wrote under ``store``.
+    """Marts read from the tables that a mart build published under ``store``, or from one release's ``folder``.
+
+    All marts come from the release that is live when the object is made, also if
+    another one is published meanwhile.
 
     Reports run this way scan the stored daily fact (pruned by date
     partition) and player table instead of rebuilding them from the logs;
     staged logs are still read from ``root`` when a report needs them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, store: str, **kwargs):
+    def __init__(self, spark: SparkSession, root: str, store: str | None = None, folder: str | None = None, **kwargs):
         super().__init__(spark, root, **kwargs)
-        self.store = store.rstrip("/")
+        self.folder = folder or (Releases(spark, store).live() if store else None)
+        if self.folder is None:
+            raise FileNotFoundError(f"no marts are published under {store}")
 
     def _stored(self, name: str) -> DataFrame:
-        return FolderTable(self.spark, f"{self.store}/{name}").read()
+        return self.spark.read.parquet(f"{self.folder}/{name}")
 
     @cached_property
     def daily(self) -> DataFrame:

@@ -69,6 +69,3 @@ def event_export(spark: SparkSession, root: str, dest: str | None = None) -> Dat
 def exact_sample(spark: SparkSession, root: str) -> DataFrame:
     """One percent of the ad log rows, seeded, exact in size."""
     return sampling.exact_sample(Marts(spark, root).tables.ad_events, SAMPLE_SEED, fraction=0.01)
-
-
-_H = "('0x' || left(md5(user_pseudo_id), 13))::BIGINT"

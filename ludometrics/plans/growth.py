@@ -17,7 +17,7 @@ def assign_payer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_payer_segments_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Spend segments with sketch-based percentile cutoffs."""
+    """Spend segments with cutoffs that may be off by a small rank error."""
     return report(segments.assign_payer_segments_approx(Marts(spark, root, share=("players",)).players))
 
 
@@ -166,18 +166,3 @@ SELECT CAST(a.week_start AS DATE) AS week_start, a.country, a.buyers, a.purchase
        a.revenue_usd - b.revenue_usd AS revenue_change_usd
 FROM w a LEFT JOIN w b ON b.country = a.country AND b.week_start = a.week_start - INTERVAL 7 DAY
 """
-
-
-_SPLIT_BODY = """
-SELECT s.dim AS {name}, s.cohort_date, CAST(o.o AS INTEGER) AS day_offset, CAST(s.cohort_size AS BIGINT) AS cohort_size,
-       CAST(COALESCE(k.retained_users, 0) AS BIGINT) AS retained_users,
-       COALESCE(k.retained_users, 0) / s.cohort_size AS retention_rate
-FROM sizes s CROSS JOIN range(0, 31) o(o) CROSS JOIN horizon
-LEFT JOIN kept k ON k.dim IS NOT DISTINCT FROM s.dim AND k.cohort_date = s.cohort_date AND k.day_offset = o.o
-WHERE s.cohort_date + CAST(o.o AS INTEGER) <= horizon.h"""
-
-
-_INSTALLS = """
-installs AS (
-    SELECT COUNT(*) / COUNT(DISTINCT first_seen_date) AS installs_per_day FROM players WHERE user_pseudo_id IS NOT NULL
-)"""

@@ -1,9 +1,10 @@
 """Jobs that write: the nightly mart build, the late-data refresh, snapshots
 and raw log loads.
 
-Outputs are ordinary Parquet folders (``ludometrics.sources.folders``) that
-finished files replace by rename, so a job stopped part way and started again
-leaves the same tables as one clean run. Each job takes its output folder;
+Marts go live together as one release (``ludometrics.sources.releases``); other
+outputs are ordinary Parquet folders (``ludometrics.sources.folders``) that finished
+files replace by rename. A job stopped part way and started again leaves the same
+tables as one clean run. Each job takes its output folder;
 when none is given a fresh folder under the session's checkpoint folder is
 used.
 """
@@ -11,6 +12,7 @@ used.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +20,19 @@ from pyspark.sql import functions as F
 from ludometrics.functions import utc_date
 from ludometrics.operators import marts, quality as q, staging
 from ludometrics.operators.marts import exact, report
-from ludometrics.plans.context import Marts
-from ludometrics.plans.quality import PLAYER_SEGMENTS
+from ludometrics.plans.context import Marts, StoredMarts
+from ludometrics.plans.quality import PLAYER_SEGMENTS, scan
 from ludometrics.schemas import AD_EVENTS, IAP_EVENTS, REVENUE_DAILY_COLUMNS
 from ludometrics.session import scratch_path
+from ludometrics.sources.releases import Releases
 from ludometrics.sources.raw_logs import read_loaded, write_raw
 from ludometrics.sources.snapshots import snapshot_tables as write_snapshots
 from ludometrics.sources.tables import LogTables, table_path
 from ludometrics.sources.folders import FolderTable
 from ludometrics.streaming.revenue_daily import read_fact, run_revenue_daily_stream
 
+log = logging.getLogger(__name__)
+
 # Late gameplay rows on shards from this date on are held back to build the
 # stale fact that the refresh then repairs.
 REFRESH_FROM = dt.date(2026, 4, 21)
@@ -53,46 +58,71 @@ def by_date_and_player(daily: DataFrame) -> DataFrame:
     return daily.repartitionByRange("event_date", "user_pseudo_id")
 
 
-def write_marts(spark: SparkSession, daily: DataFrame, purchases: DataFrame, out: str,
-                max_offset: int = 30) -> dict[str, FolderTable]:
-    """Write the daily fact, then players and cohorts built from the written fact.
+def write_marts(spark: SparkSession, daily: DataFrame, purchases: DataFrame, folder: str,
+                max_offset: int = 30) -> dict[str, DataFrame]:
+    """Write the daily fact into a new folder, then players and cohorts built from the written fact.
 
     Re-reading the written fact cuts the lineage: players and cohorts do not
     recompute the fact, and a lost executor only reruns the current stage.
     The fact is partitioned by date and sorted by player inside each file;
     players are sorted by id and cohorts by date for min/max skipping.
     """
-    root = out.rstrip("/")
-    fact = FolderTable(spark, f"{root}/revenue_daily")
-    fact.replace(report(by_date_and_player(daily)), partition_by="event_date", sort_by=["user_pseudo_id"])
-    stored = exact(fact.read())
-    players_df = marts.players(stored, purchases)
-    pl = FolderTable(spark, f"{root}/players")
-    pl.replace(report(players_df.repartitionByRange("user_pseudo_id")), sort_by=["user_pseudo_id"])
-    cohorts = marts.retention_cohorts(pl.read(), stored, max_offset)
-    co = FolderTable(spark, f"{root}/retention_cohorts")
-    co.replace(cohorts.repartition(1, "cohort_date").sortWithinPartitions("cohort_date", "day_offset"))
-    return {"revenue_daily": fact, "players": pl, "retention_cohorts": co}
+    def written(name: str, df: DataFrame, *partition_by: str) -> DataFrame:
+        df.write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}").select(*df.columns)
+
+    fact = written("revenue_daily", report(by_date_and_player(daily)).sortWithinPartitions("event_date", "user_pseudo_id"), "event_date")
+    players_df = marts.players(exact(fact), purchases)
+    players_df = written("players", report(players_df.repartitionByRange("user_pseudo_id")).sortWithinPartitions("user_pseudo_id"))
+    cohorts = marts.retention_cohorts(players_df, exact(fact), max_offset)
+    cohorts = written("retention_cohorts", cohorts.repartition(1, "cohort_date").sortWithinPartitions("cohort_date", "day_offset"))
+    return {"revenue_daily": fact, "players": players_df, "retention_cohorts": cohorts}
 
 
 def build_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Nightly full rebuild: stage, write the three marts, run their column tests.
+    """Nightly full rebuild: stage, write the three marts, run their column tests, publish all together.
 
     Returns one row per written table with its row count. Column test
-    failures are written to ``<out>/mart_column_tests`` and do not stop the
-    build.
+    failures are written beside the marts as ``mart_column_tests`` and do not
+    stop the build; ``gated_mart_refresh`` is the build that they stop.
     """
-    dest = out or scratch_path(spark, "marts")
-    m = Marts(spark, root)
-    written = write_marts(spark, m.daily, m.purchases, dest, m.max_offset)
-    tables = {name: t.read() for name, t in written.items()}
-    FolderTable(spark, f"{dest.rstrip('/')}/mart_column_tests").replace(
-        _mart_column_tests(tables["revenue_daily"], tables["players"], tables["retention_cohorts"]).coalesce(1)
-    )
+    releases = Releases(spark, out or scratch_path(spark, "marts"))
+    folder, m = releases.new(), Marts(spark, root)
+    tables = write_marts(spark, m.daily, m.purchases, folder, m.max_offset)
+    _mart_column_tests(*tables.values()).coalesce(1).write.parquet(f"{folder}/mart_column_tests")
     counts = [(name, df.count()) for name, df in tables.items()]
+    releases.publish(folder)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def gated_mart_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the marts and publish them only if every check on them and on the raw logs passes.
+
+    The checks are those of the daily quality scan and the marts' column tests, all
+    evaluated on the new tables before anything is decided. Their results stay beside
+    the tables as ``quality_scan`` and ``mart_column_tests``. A build that fails is
+    left where it was written, the live marts stay as they are, and the failed checks
+    are logged by name. Returns per mart its new row count, the failed checks of the
+    whole gate, and whether it went live.
+    """
+    releases = Releases(spark, out or scratch_path(spark, "marts"))
+    folder, m = releases.new(), Marts(spark, root)
+    tables = write_marts(spark, m.daily, m.purchases, folder, m.max_offset)
+    fresh = StoredMarts(spark, root, folder=folder)
+    results = {"quality_scan": (scan(fresh), F.concat_ws(".", "table_name", "check")),
+               "mart_column_tests": (_mart_column_tests(*tables.values()), F.concat_ws(".", "table_name", "test", "column_name"))}
+    failed: list[str] = []
+    for name, (rows, label) in results.items():
+        rows.coalesce(1).write.parquet(f"{folder}/{name}")
+        failed += [r[0] for r in spark.read.parquet(f"{folder}/{name}").where("NOT passed").select(label).collect()]
+    counts = [(name, df.count(), len(failed), not failed) for name, df in tables.items()]
+    if failed:
+        log.error("marts in %s are held back; failed: %s", folder, ", ".join(sorted(failed)))
+    else:
+        releases.publish(folder)
+    return spark.createDataFrame(counts, "table_name string, candidate_rows bigint, failed_checks bigint, published boolean")
+
+
 def is_late(since: dt.date):
     """Staged rows that came late (shard date after the timestamp's UTC date) on shards from ``since``."""
     late = (F.col("event_date") > utc_date("event_timestamp_us")) & (F.col("event_date") >= F.lit(since))

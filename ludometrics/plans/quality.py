@@ -148,7 +148,11 @@ def check_date_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_scan(spark: SparkSession, root: str, row_count_bands: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """The full report of every check; see ``run_quality_scan`` for the failing job."""
-    m = Marts(spark, root, share=True)
+    return scan(Marts(spark, root, share=True), row_count_bands)
+
+
+def scan(m: Marts, row_count_bands: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+    """Every check on the raw logs and marts of ``m``."""
     row_level = _run(m, [_row_checks(c, row_count_bands) if c == "row_count" else _row_checks(c)
                          for c in ("row_count", "not_null", "accepted", "failed")])
     return q.union_reports([*row_level, _price_check(m), *_unique_checks(m), *_metric_checks(m), _coverage(m)])
@@ -191,30 +195,3 @@ def check_result(spark: SparkSession, root: str) -> DataFrame:
         q.check_result(report(mx.revenue_concentration(m.players)), "revenue_concentration", row_count_max=5,
                        column_count=5),
     ])
-
-
-def _r(table, check, v, passed_expr=None):
-    passed = passed_expr or f"({v}) = 0"
-    return (f"SELECT '{table}' AS table_name, '{check}' AS \"check\", CAST({v} AS DOUBLE) AS observed, "
-            f"CAST({v} AS BIGINT) AS failed_rows, {passed} AS passed")
-
-
-_WHALE_RAW = ("(SELECT SUM(CASE WHEN payer_segment = 'whale' THEN price_usd ELSE 0 END) / NULLIF(SUM(price_usd), 0) "
-              "FROM iap_events)")
-_CONV = "(SELECT COUNT(*) FILTER (WHERE is_payer) / NULLIF(COUNT(*), 0) FROM players)"
-
-
-def _band(table, check, v, lo, hi):
-    out = f"COALESCE({v} < {lo} OR {v} > {hi}, false)"
-    return (f"SELECT '{table}' AS table_name, '{check}' AS \"check\", CAST({v} AS DOUBLE) AS observed, "
-            f"CAST(CASE WHEN {out} THEN 1 ELSE 0 END AS BIGINT) AS failed_rows, NOT {out} AS passed")
-
-
-def _body(sql: str) -> str:
-    """The final SELECT of a statement built by ``with_ctes``."""
-    return sql.split(_CHECK_CTES.strip(), 1)[1]
-
-
-_NN = "SELECT '{t}' AS table_name, 'not_null' AS test, '{c}' AS column_name, " \
-      "CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures, COUNT(*) FILTER (WHERE {c} IS NULL) = 0 " \
-      "AS passed FROM {t}"

@@ -37,6 +37,14 @@ class Files:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(self._path(path)) if s.isDirectory())
 
+    def names(self, path: str) -> list[str]:
+        """Names of the files and folders directly under ``path``, sorted."""
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(self._path(path))) if self.exists(path) else []
+
+    def create(self, path: str) -> None:
+        """An empty new file."""
+        self._fs.create(self._path(path), False).close()
+
     def move(self, source: str, target: str) -> None:
         self._fs.mkdirs(self._path(target).getParent())
         if not self._fs.rename(self._path(source), self._path(target)):

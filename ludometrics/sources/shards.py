@@ -38,11 +38,6 @@ def read_event_shards(spark: SparkSession, path: str, start: dt.date | str, end:
     return raw.where(F.col("shard_suffix").between(lo, hi)).withColumn("event_date", shard_date())
 
 
-def shards_in_range(raw: DataFrame, start: str, end: str) -> DataFrame:
-    """Filter an already loaded gameplay log to shard suffixes in ``[start, end]``."""
-    return raw.where(F.col("shard_suffix").between(start, end))
-
-
 def read_shard_folders(spark: SparkSession, root: str, start: dt.date | str, end: dt.date | str,
                        prefix: str = "events_") -> DataFrame:
     """Gameplay stored as one folder per daily shard (``<root>/<prefix>YYYYMMDD``).

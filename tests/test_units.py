@@ -14,6 +14,7 @@ from ludometrics.functions import hash13, session_id
 from ludometrics.operators import export, marts, metrics as mx, quality as q, ranking, sampling, segments, staging
 from ludometrics.schemas import AD_EVENTS, GAME_EVENTS, IAP_EVENTS
 from ludometrics.sources.folders import FolderTable
+from ludometrics.sources.releases import Releases
 from tests.compare import assert_same_rows
 
 D = dt.date
@@ -397,18 +398,16 @@ def test_mart_build_restart_matches_clean_run(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     out = tempfile.mkdtemp(prefix="lm-restart-")
     first = {r.table_name: r.row_count for r in build_marts(spark, root, out).collect()}
-    before = FolderTable(spark, out + "/players").read().collect()
-    # Two runs that stopped part way: one while writing, one between taking the old files away and placing the new ones.
-    spark.createDataFrame([("junk",)], "user_pseudo_id string").write.parquet(out + "/_versions/players/0-x/writing")
-    os.makedirs(out + "/_versions/players/1-x")
-    os.rename(out + "/players", out + "/_versions/players/1-x/table")
-    table = FolderTable(spark, out + "/players")
-    assert not table.exists()
-    table.recover()
-    assert_same_rows(spark.read.parquet(out + "/players").collect(), before, rel=0.0)
+    releases = Releases(spark, out)
+    before, live = releases.read("players").collect(), releases.live()
+    # A run that stopped part way: readers still find all tables of the run before.
+    spark.createDataFrame([("junk",)], "user_pseudo_id string").write.parquet(releases.new() + "/players")
+    assert releases.live() == live
+    assert_same_rows(releases.read("players").collect(), before, rel=0.0)
     again = {r.table_name: r.row_count for r in build_marts(spark, root, out).collect()}
     assert again == first
-    assert_same_rows(FolderTable(spark, out + "/players").read().collect(), before, rel=0.0)
+    assert releases.live() != live
+    assert_same_rows(releases.read("players").collect(), before, rel=0.0)
 
 
 def test_relationships_finds_orphans(spark):
