@@ -61,8 +61,7 @@ def test_items_and_documents_may_be_missing(spark, docs, rows):
 
 
 @pytest.mark.parametrize(("least", "inside"), [(3, 100), (20, 60)])
-def test_phrases_match_counts_of_all_phrases(docs, rows, monkeypatch, least, inside):
-    monkeypatch.setattr(collocations, "COUNT_BYTES", 500)
+def test_phrases_match_counts_of_all_phrases(docs, rows, least, inside):
     count, total = Counter(), Counter()
     for _, own, lang, *_ in rows:
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", small(own)):
