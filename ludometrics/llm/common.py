@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 #: Text handled at once inside a task, so that a task's memory does not follow the size of its partition.
 SLICE_BYTES = 8 << 20
 
-#: A word: what lies between spaces and the control characters tab to carriage return.
-SPACES = r"[\x20\x09-\x0D]+"
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -49,7 +46,7 @@ def partitions(spark: SparkSession) -> int:
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text; a longer text stands alone."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column("text")).to_pylist()
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
         start = held = 0
         for i, size in enumerate(sizes):
             if i > start and held + size > limit:

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ludometrics.llm.common import batch_of, id_and_text, text_slices
 
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE = 16_000
 DIMENSIONS = 1 << 20
+#: Text whose features are built at once; they take about fifty times its size.
+FEATURED = 2 << 20
 #: Runs of letters and digits, and the sign that stands for them in a word's outline.
 RUNS = {r"\p{Lu}+": "A", r"[\p{Ll}\p{Lt}\p{Lm}\p{Lo}]+": "a", r"\p{N}+": "0"}
 
@@ -24,7 +27,7 @@ def outlines(words: pa.Array) -> pa.Array:
     """Each word's outline: runs of capitals, small letters and digits shrink to A, a and 0; other marks stay."""
     for run, sign in RUNS.items():
         words = pc.replace_substring_regex(words, run, sign)
-    return pc.utf8_slice_codeunits(words, 0, 8)
+    return words
 
 
 def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -58,7 +61,7 @@ def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     word = np.asarray(words.indices).astype(np.int64)
     shapes = outlines(words.dictionary).dictionary_encode()
-    names = np.array([int.from_bytes(s.encode()[:8].ljust(8, b"_"), "little") for s in shapes.dictionary.to_pylist()], np.uint64)
+    names = np.array([xxhash.xxh64_intdigest(s) for s in shapes.dictionary.to_pylist()], np.uint64)
     outline = names[np.asarray(shapes.indices)][word]
     same = lambda n: np.concatenate([np.zeros(min(n, len(word)), bool), (word[n:] == word[:-n]) & (text[n:] == text[:-n])])
     outline = np.where(same(1) | same(2), np.uint64(1), outline)
@@ -141,10 +144,11 @@ class QualityModel:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, limit: int) -> DataFrame:
-    """``doc_id``, ``text`` and 0/1 ``label`` of at most ``limit`` labelled documents, those with the smallest hash of the id."""
+    """``doc_id``, ``text`` and 0/1 ``label`` of at most ``limit`` labelled documents, those with the smallest hash of the id; an id counts once."""
     known = labels.where(usable & F.col(label).isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    rows = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    return rows.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE) -> QualityModel | None:
@@ -152,7 +156,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: int
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("features", pa.binary())])
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, FEATURED):
             text, feature = indicators(batch.column("text"))
             at = np.searchsorted(text, np.arange(len(batch) + 1))
             packed = [feature[a:b].astype("<u4").tobytes() for a, b in zip(at, at[1:])]
@@ -165,15 +169,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: int
     return QualityModel([np.frombuffer(b.as_buffer(), "<u4") for b in rows["features"]], truth)
 
 
-def quality_score(spark: SparkSession, model: QualityModel | None) -> Callable[[Column], Column]:
-    """A column function from text to its score (0 to 1, higher: better); 0.5 without a model. Null texts count as empty."""
-    shared = spark.sparkContext.broadcast(model)
+def quality_scores(docs: DataFrame, model: QualityModel | None, carried: list[str], least: float = 0.0) -> DataFrame:
+    """The ``carried`` columns of ``docs`` and a ``score`` from 0 to 1 (higher: better) of each ``text``; 0.5 without a model.
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        if not shared.value:
-            return pa.array(np.full(len(texts), 0.5))
-        parts = text_slices([pa.record_batch([texts], ["text"])])
-        return pa.array(np.concatenate([shared.value.score(part.column("text")) for part in parts] or [np.zeros(0)]))
+    Rows that score below ``least`` stay out. Null texts count as empty. Rows
+    pass through in small slices, so no task holds more than one of them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, FEATURED):
+            texts = pc.fill_null(batch.column("text"), "")
+            scores = shared.value.score(texts) if shared.value else np.full(len(batch), 0.5)
+            rows = pa.record_batch([*(batch.column(c) for c in carried), pa.array(scores)], [*carried, "score"])
+            yield rows.filter(pa.array(scores >= least))
 
-    return lambda text: score(F.coalesce(text, F.lit("")))
+    schema = StructType([*(docs.schema[c] for c in carried), StructField("score", DoubleType())])
+    return docs.select(*{*carried, "text"}).mapInArrow(score, schema)

@@ -51,8 +51,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
     docs = read_table(spark, root, "documents")
     model = quality.fit_quality(docs, read_table(spark, root, "labels"), remainder("doc_id", 5) != 0)
-    score = quality.quality_score(spark, model)
-    return judged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), score(F.col("text")).alias("score")), 0.3)
+    return judged(quality.quality_scores(docs.withColumn("doc_id", F.col("doc_id").cast("long")), model, ["doc_id"]), 0.3)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
