@@ -21,8 +21,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents that the quality classifier does not reject."""
     usable = queries.remainder("doc_id", 5) != 0
     model = quality.fit_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), usable)
-    score = quality.quality_score(spark, model)
-    return docs.select(*COLUMNS, score(F.col("text")).alias("score")).where("score >= 0.3").drop("score")
+    return quality.quality_scores(docs, model, COLUMNS, least=0.3).drop("score")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +29,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     rest = [c for c in COLUMNS if c not in ("doc_id", "text")]
     once = docs.groupBy("doc_id", "text").agg(F.min(F.struct(*rest)).alias("rest"))
     docs = saved(once.select("doc_id", "text", "rest.*"))
-    copies = near_duplicates.near_duplicates(docs, size=5, percent=80).where("NOT kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti")
+    copies = near_duplicates.near_duplicates(docs, size=5, percent=80).where("NOT kept").select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("its_hash"))
+    return docs.select(*COLUMNS).join(copies, same, "left_anti")
 
 
 def fresh_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
