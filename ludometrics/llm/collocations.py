@@ -29,7 +29,7 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Small letters for capitals, and spaces for ends of pieces.
 PLAIN = np.array([32 if c in ENDS else c + 32 if 65 <= c <= 90 else c for c in range(256)], np.uint8)
 #: Text counted at once; entries that repeat inside it leave as one.
-COUNT_BYTES = 16 << 20
+COUNT_BYTES = 8 << 20
 #: Stripes of prefixes made of words with a thousandth of all occurrences are dealt out in parts by the next word.
 HOT_SHARE, PARTS = 1000, 64
 STRIPE = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("part", pa.int32()), ("next", pa.list_(pa.string())), ("times", pa.list_(pa.int64()))])

@@ -92,20 +92,20 @@ def unique_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_hinge(rows: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, cost: float = 0.1, rounds: int = 12, seed: int = 1) -> np.ndarray:
     """Weights that minimise the squared hinge loss, by dual coordinate descent; the last one is the constant's."""
-    weights, alpha = np.zeros(len(scale) + 1), np.zeros(len(rows))
-    scale, signs = np.append(scale, 1.0), 2.0 * labels - 1
-    rows = [np.append(r, np.uint32(len(scale) - 1)) for r in rows]
-    norm = np.array([np.sqrt((scale[r] ** 2).sum()) for r in rows])
+    weights, alpha, constant = np.zeros(len(scale)), np.zeros(len(rows)), 0.0
+    signs = 2.0 * labels - 1
+    norm = np.array([np.sqrt((scale[r] ** 2).sum() + 1) for r in rows])
     rng = np.random.default_rng(seed)
     for _ in range(rounds):
         for i in rng.permutation(len(rows)):
             x = scale[rows[i]] / norm[i]
-            slope = signs[i] * (weights[rows[i]] @ x) - 1 + alpha[i] / (2 * cost)
+            slope = signs[i] * (weights[rows[i]] @ x + constant / norm[i]) - 1 + alpha[i] / (2 * cost)
             new = max(alpha[i] - slope / (1 + 1 / (2 * cost)), 0.0)
             if new != alpha[i]:
                 weights[rows[i]] += (new - alpha[i]) * signs[i] * x
+                constant += (new - alpha[i]) * signs[i] / norm[i]
                 alpha[i] = new
-    return weights
+    return np.append(weights, constant)
 
 
 def fit_odds(margins: np.ndarray, labels: np.ndarray, rounds: int = 50) -> tuple[float, float]:
@@ -162,11 +162,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: int
             packed = [feature[a:b].astype("<u4").tobytes() for a, b in zip(at, at[1:])]
             yield batch_of(schema, doc_id=batch.column("doc_id"), label=batch.column("label"), features=packed)
 
-    rows = labelled_sample(docs, labels, "quality", usable, sample).mapInArrow(featured, "doc_id long, label int, features binary").toArrow().sort_by("doc_id")
-    truth = np.asarray(rows["label"]).astype(int)
+    rows = labelled_sample(docs, labels, "quality", usable, sample).mapInArrow(featured, "doc_id long, label int, features binary").toArrow()
+    order = np.argsort(np.asarray(rows["doc_id"]), kind="stable")
+    truth = np.asarray(rows["label"]).astype(int)[order]
     if len(set(truth.tolist())) < 2:
         return None
-    return QualityModel([np.frombuffer(b.as_buffer(), "<u4") for b in rows["features"]], truth)
+    features = [np.frombuffer(b.as_buffer(), "<u4") for b in rows["features"]]  # these share the table's memory
+    return QualityModel([features[i] for i in order], truth)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel | None, carried: list[str], least: float = 0.0) -> DataFrame:
