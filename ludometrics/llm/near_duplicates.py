@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludometrics.llm.common import batch_of, id_and_text, saved, text_slices
+from ludometrics.llm.common import batch_of, discard, id_and_text, saved, text_slices
 from ludometrics.llm.quality import mixed, words_of
 
 #: Groups of two minhashes; 12 give 66 keys, of which a pair at similarity 0.8 misses all with a chance of 1 in 10,000.
@@ -167,7 +167,10 @@ def confirmed(near: DataFrame, texts: DataFrame, sizes: DataFrame, size: int, pe
     apart = saved(in_blocks(apart, sizes, "part"))
     others = members.join(apart.select("center", "parts").distinct(), "center").select("center", "node", "block", each("parts").alias("part"))
     again = others.union(apart.select("center", "node", each("blocks").alias("block"), "part")).distinct()
-    return first.select("node", "other").union(compared(again, texts, size, percent).select("node", "other")).where("node <> other").distinct()
+    links = first.select("node", "other").union(compared(again, texts, size, percent).select("node", "other"))
+    links = saved(links.where("node <> other").distinct())
+    discard(members, first, apart)
+    return links
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -182,11 +185,12 @@ def components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")
-        links = saved(small.select("a", F.col("m").alias("b")).union(small.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct())
+        old, links = links, saved(small.select("a", F.col("m").alias("b")).union(small.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct())
         now = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("least"))
         before = now
+        discard(old)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -209,7 +213,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     near = saved(alike(near.join(nodes.select(F.col("node").alias("center"), F.col("sketch").alias("its_sketch")), "center")))
     wanted = near.select("node").union(near.select("center")).distinct().join(nodes.select("node", "first"), "node").select("node", "first.*")
     texts = saved(docs.join(wanted, DOC).groupBy(*DOC, "node").agg(F.any_value("text").alias("text")).select("node", "text"))
-    groups = components(confirmed(near, texts, nodes.select("node", "n_shingles"), size, percent))
+    links = confirmed(near, texts, nodes.select("node", "n_shingles"), size, percent)
+    discard(near, texts)
+    groups = components(links)
     groups = nodes.select("node", "first").join(groups, "node", "left").withColumn("least", F.coalesce("least", "node"))
     heads = groups.groupBy("least").agg(F.min("first").alias("head"))
     rows = signed.select(*DOC, "n_shingles", "node").join(groups.join(heads, "least").select("node", "head"), "node", "left")

@@ -23,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludometrics.llm.common import batch_of, partitions, saved, text_slices
+from ludometrics.llm.common import batch_of, discard, partitions, saved, text_slices
 from ludometrics.llm.quality import mixed
-from ludometrics.sources.folders import Files
 
 #: Bytes of an anchor.
 ANCHOR = 32
@@ -157,12 +156,6 @@ def suffixes(docs: DataFrame, length: int) -> DataFrame:
     return only_repeated(docs.mapInArrow(cut, SUFFIX_SCHEMA))
 
 
-def discard(table: DataFrame) -> None:
-    """Remove the files of a table that ``saved`` wrote and nobody reads any more."""
-    for folder in {f.rpartition("/")[0] for f in table.inputFiles()}:
-        Files(table.sparkSession, folder).remove(folder)
-
-
 class SuffixLevels:
     """Suffix arrays of growing size: each distinct suffix with the place where it first occurs."""
 
