@@ -28,10 +28,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """One document, the one with the smallest id, of each group of near duplicates. Of rows that repeat an id and its text, one stays."""
     rest = [c for c in COLUMNS if c not in ("doc_id", "text")]
     once = docs.groupBy("doc_id", "text").agg(F.min(F.struct(*rest)).alias("rest"))
-    docs = saved(once.select("doc_id", "text", "rest.*"))
     copies = near_duplicates.near_duplicates(docs, size=5, percent=80).where("NOT kept").select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("its_hash"))
-    return docs.select(*COLUMNS).join(copies, same, "left_anti")
+    return once.select("doc_id", "text", "rest.*").select(*COLUMNS).join(copies, same, "left_anti")
 
 
 def fresh_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
