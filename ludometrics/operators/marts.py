@@ -6,8 +6,8 @@ Money columns stay ``DECIMAL(28, 9)`` inside the marts (see
 Plan shape, chosen for very large logs:
 
 * ``revenue_daily`` unions the three staged sources into one narrow row shape
-  and aggregates once on (date, player): a single shuffle, with map-side
-  partial aggregation that also absorbs hot keys such as a test device that
+  and aggregates it by (date, player, country), then by (date, player), with
+  map-side partial aggregation that also absorbs hot keys such as a test device that
   logs a tenth of all rows.
 * ``players`` aggregates the daily fact (one row per player-day) together with
   the purchase rows' segment labels in one more shuffle on the player id,
