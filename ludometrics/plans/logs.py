@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ludometrics.operators import activity, ads, products
 from ludometrics.operators.marts import report
 from ludometrics.plans.context import Marts
-from ludometrics.plans.sql_fragments import STAGED_GAMEPLAY, with_ctes
+from ludometrics.plans.sql_fragments import SESSION_ID, STAGED_GAMEPLAY, with_ctes
 
 # Moment at which source freshness is reported.
 FRESHNESS_AS_OF = dt.datetime(2026, 5, 10, 0, 0, 0)
@@ -209,15 +209,12 @@ FROM (
 )
 """
 
-_SID = """CAST((('0x' || left(sha1(user_pseudo_id || '|' || event_date), 16))::UBIGINT
-             & 9223372036854775807::UBIGINT) AS BIGINT)"""
-
 SESSION_ID_AUDIT_SQL = f"""
 SELECT 'ad_events' AS source_table, COUNT(*) AS checked_rows,
-       COUNT(*) FILTER (WHERE ga_session_id IS DISTINCT FROM {_SID}) AS mismatched_rows
+       COUNT(*) FILTER (WHERE ga_session_id IS DISTINCT FROM {SESSION_ID}) AS mismatched_rows
 FROM ad_events WHERE user_pseudo_id IS NOT NULL
 UNION ALL
-SELECT 'iap_events', COUNT(*), COUNT(*) FILTER (WHERE ga_session_id IS DISTINCT FROM {_SID})
+SELECT 'iap_events', COUNT(*), COUNT(*) FILTER (WHERE ga_session_id IS DISTINCT FROM {SESSION_ID})
 FROM iap_events WHERE user_pseudo_id IS NOT NULL
 """
 
