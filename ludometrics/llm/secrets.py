@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludometrics.llm.common import saved
+from ludometrics.operators.skew import skew_safe_join
 
 #: Kinds in their order of output: pattern, group that holds the value, least length of that group.
 PATTERNS = {
@@ -22,8 +23,8 @@ PATTERNS = {
     "owned": (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", 0, 20),
 }
 BASE = ("assign", "access", "hex")
-#: A value that more owners than this hold is an example that people copy.
-LIVE_OWNERS = 1
+#: A value that more owners hold, or more repositories of one owner, is an example that people copy.
+LIVE_OWNERS, LIVE_REPOSITORIES = 1, 2
 
 HIT = "struct<start:int,kind:int,end:int,value:string>"
 
@@ -81,8 +82,8 @@ def find_secrets(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     ``repository`` and ``owner`` name columns of ``docs``; a null one counts as
     one unnamed repository or owner. Returns one row per row of ``docs``:
     ``doc_id``, ``text_hash`` (xxhash64 of the text), ``base`` (spans that the fixed patterns give), ``spans`` (those and
-    unlabelled random-looking strings that only one owner has), ``n_live`` (hits
-    held by one owner) and ``n_copied`` (by more). Null and empty texts have no spans.
+    unlabelled random-looking strings that only one owner has, in two repositories at
+    most), ``n_live`` (hits held that narrowly) and ``n_copied`` (more widely). Null and empty texts have no spans.
     """
     named = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
@@ -93,8 +94,10 @@ def find_secrets(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     places = hits.select("value_hash", "owner", "repository").distinct()
     spread = places.groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
     spread = spread.groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    judged = hits.select("doc_id", "text_hash", "value_hash").distinct().join(spread, "value_hash")
-    judged = judged.groupBy("doc_id", "text_hash").agg(F.collect_set(F.when(F.col("owners") <= LIVE_OWNERS, F.col("value_hash"))).alias("live"))
+    narrow = spread.where((F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)).select("value_hash")
+    # One value may fill a large share of all hits.
+    judged = skew_safe_join(hits.select("doc_id", "text_hash", "value_hash").distinct(), narrow, "value_hash")
+    judged = judged.groupBy("doc_id", "text_hash").agg(F.collect_set("value_hash").alias("live"))
     judged = judged.toDF("its_doc", "its_hash", "live")
     same = F.col("doc_id").eqNullSafe(F.col("its_doc")) & (F.col("text_hash") == F.col("its_hash"))
     rows = found.join(judged, same, "left").withColumn("live", F.coalesce("live", F.array().cast("array<string>")))

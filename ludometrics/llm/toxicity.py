@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from ludometrics.llm.common import batch_of, saved, text_slices
 from ludometrics.llm.quality import fit_odds, id_and_text, labelled_sample, unique_pairs, words_of
 
-#: Labelled documents that the model is fitted on, at most, and the word parts that it keeps, at most.
-SAMPLE, PARTS = 16_000, 50_000
+#: Labelled documents that the weights are fitted on, at most.
+SAMPLE = 16_000
+#: Labelled documents that must hold a word or a word part before the model goes by it.
+SEEN_IN = 3
 #: Letters that a sign may stand for.
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
              "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
@@ -34,7 +36,7 @@ AROUND = ".,;:?\"')[]{}*&%#-_"
 EDGE = "\x02"
 #: Cost, in natural log, of reading a repeated letter once, of dropping a filler, and of dropping a space.
 REPEAT_COST, FILLER_COST, SPACE_COST = 0.7, 0.1, 1.0
-#: Single signs on each side of a spelled-out word that are read with it.
+#: Single signs on each side of a spelled-out word that are read with it, as context. Each such word of a run has its own.
 BESIDE = 8
 #: Readings that a process remembers.
 REMEMBERED = 200_000
@@ -43,16 +45,15 @@ REMEMBERED = 200_000
 class CharacterModel:
     """Probabilities of a character after the two before it, smoothed with shorter contexts."""
 
-    def __init__(self, words: Counter):
+    def __init__(self, trigrams: dict[str, int], words: dict[str, int]):
+        """``trigrams`` come from words with two edges before and one after them; ``words`` are common ones with their counts."""
         self.words, self.total = words, sum(words.values())
         self.counts: list[Counter] = [Counter(), Counter(), Counter()]
         self.totals: list[Counter] = [Counter(), Counter(), Counter()]
-        for word, times in words.items():
-            run = EDGE * 2 + word + EDGE
-            for i in range(2, len(run)):
-                for n in range(3):
-                    self.counts[n][run[i - n : i + 1]] += times
-                    self.totals[n][run[i - n : i]] += times
+        for gram, times in trigrams.items():
+            for n in range(3):
+                self.counts[n][gram[2 - n :]] += times
+                self.totals[n][gram[2 - n : 2]] += times
         self.known: dict[str, float] = {}
 
     def log(self, context: str, c: str) -> float:
@@ -235,14 +236,38 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(slope * self.evidence(texts) + constant, -30, 30)))
 
 
-def part_weights(counts: dict[str, tuple[int, int]], toxic: int, clean: int) -> dict[str, float]:
-    """Log ratio of a part's share of toxic and of clean texts, where toxic ones have it clearly more often."""
-    weights = {}
-    for part, (bad, good) in counts.items():
-        ratio = np.log(((bad + 0.1) / (toxic + 1)) / ((good + 0.5) / (clean + 1)))
-        if bad >= 3 and ratio > 2.5:
-            weights[part] = float(ratio)
-    return weights
+def trigrams_of(words: list[str], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Character trigrams of words that occur ``times`` often, edges included, as numbers of 21 bits a character, and their counts."""
+    sizes = np.array([len(w) + 3 for w in words], np.int64)
+    signs = np.frombuffer("".join(f"{EDGE}{EDGE}{w}{EDGE}" for w in words).encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+    grams = signs[:-2] << 42 | signs[1:-1] << 21 | signs[2:]
+    inside = np.ones(len(signs), bool)
+    ends = np.cumsum(sizes)
+    inside[ends - 1] = inside[ends - 2] = False  # these would reach into the next word
+    found, code = np.unique(grams[inside[:-2]], return_inverse=True)
+    return found, np.bincount(code, np.repeat(times, sizes - 2), len(found)).astype(np.int64)
+
+
+def corpus_trigrams(docs: DataFrame) -> dict[str, int]:
+    """Character trigrams of every word in every text. There are as many as the alphabet allows, however large the corpus."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("gram", pa.int64()), ("times", pa.int64())])
+        for batch in text_slices(batches):
+            words, _ = words_of(pc.utf8_lower(batch.column("text")))
+            if len(words):
+                grams, times = trigrams_of(bare(words.dictionary), np.bincount(np.asarray(words.indices), minlength=len(words.dictionary)))
+                yield batch_of(schema, gram=grams, times=times)
+
+    sums = id_and_text(docs).mapInArrow(counted, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).toArrow()
+    spelled = lambda gram: "".join(chr(gram >> bits & 0x1FFFFF) for bits in (42, 21, 0))
+    return {spelled(gram): times for gram, times in zip(sums["gram"].to_pylist(), sums["times"].to_pylist())}
+
+
+def telling_parts(sums: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """``part, weight``: log ratio of a part's share of toxic and of clean texts, where toxic ones have it clearly more often."""
+    ratio = F.log((F.col("bad") + 0.1) / (toxic + 1) / ((F.col("good") + 0.5) / (clean + 1)))
+    return sums.where(F.col("bad") >= SEEN_IN).select("part", ratio.alias("weight")).where("weight > 2.5")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE) -> ToxicityModel | None:
@@ -273,10 +298,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, sample: int
     if len(sizes) < 2:
         return None
     sums = saved(rows.mapInArrow(counted, "part string, bad long, good long, times long").groupBy("part").agg(*[F.sum(c).alias(c) for c in ("bad", "good", "times")]))
-    telling = sums.where("bad >= 3").orderBy(F.desc(F.col("bad") / (F.col("good") + 1)), "part").limit(PARTS).collect()
-    common = sums.where(F.col("part").endswith("$")).orderBy(F.desc("times"), "part").limit(PARTS).collect()
-    characters = CharacterModel(Counter({r["part"][:-1]: r["times"] for r in common}))
-    model = ToxicityModel(characters, part_weights({r["part"]: (r["bad"], r["good"]) for r in telling}, sizes[1], sizes[0]), (1.0, 0.0))
+    # Both lists are as long as the labelled sample makes them.
+    weights = {r["part"]: r["weight"] for r in telling_parts(sums, sizes[1], sizes[0]).collect()}
+    common = sums.where(F.col("part").endswith("$") & (F.col("bad") + F.col("good") >= SEEN_IN)).collect()
+    characters = CharacterModel(corpus_trigrams(docs), {r["part"][:-1]: r["times"] for r in common})
+    model = ToxicityModel(characters, weights, (1.0, 0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
