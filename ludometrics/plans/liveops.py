@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludometrics.operators import activity, experiments, growth, liveops, marts, staging
+from ludometrics.operators import activity, experiments, growth, liveops, marts, prediction, staging
 from ludometrics.operators.marts import report
 from ludometrics.plans.context import Marts
 from ludometrics.plans.jobs import REFRESH_FROM, is_late
@@ -19,6 +19,10 @@ from ludometrics.streaming.ad_fill import read_ad_fill, run_ad_fill_monitor
 
 # Dates up to which revenue is known when cohorts are projected; what follows the first checks the method.
 PROJECTED_FROM = (dt.date(2026, 4, 20), dt.date(2026, 5, 4))
+# Players first seen by the first date teach what later buyers do at first; those of the next two are scored.
+BUYERS_LEARNED_UNTIL, BUYERS_SCORED = dt.date(2026, 3, 23), (dt.date(2026, 3, 24), dt.date(2026, 4, 28))
+# Last day of the logs: outcomes of later days are not known.
+LOGS_END = dt.date(2026, 5, 4)
 # Groups of players that a refresh of their days of play rewrites one by one.
 PLAYER_GROUPS = 64
 
@@ -141,6 +145,15 @@ def projected_ltv(spark: SparkSession, root: str) -> DataFrame:
     return report(first.unionByName(second))
 
 
+def likely_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that a player buys in the two weeks after their first, from that first week alone."""
+    m = Marts(spark, root, share=("daily",))
+    path = scratch_path(spark, "first-weeks")
+    seen = prediction.first_days(m.players, m.daily, days=7, ahead=14, known_until=LOGS_END)
+    seen.write.parquet(path)
+    return prediction.buying_chances(spark.read.schema(seen.schema).parquet(path), BUYERS_LEARNED_UNTIL, *BUYERS_SCORED)
+
+
 def ad_fill_monitor(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the hourly watch on ad delivery until it has caught up with the log; returns its table."""
     dest = (out or scratch_path(spark, "ad-fill")).rstrip("/")
