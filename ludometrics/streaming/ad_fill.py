@@ -18,6 +18,8 @@ from ludometrics.sources.releases import Releases
 from ludometrics.streaming.revenue_daily import stream_source
 
 TABLE = "ad_fill_hours"
+#: Files that a published table is written to.
+FILES = 4
 SCHEMA = "hour_start timestamp, ad_unit string, requests long, impressions long, fill_rate double, missing_impressions double"
 
 
@@ -50,7 +52,8 @@ def run_ad_fill_monitor(spark: SparkSession, ads_path: str, rate_card: DataFrame
 
     def publish(hours: DataFrame, batch_id: int) -> None:
         folder = releases.new()
-        against_plan(hours, rate_card).coalesce(1).write.parquet(f"{folder}/{TABLE}")
+        # A shuffle, so that each part of the state keeps a task of its own however few files there are.
+        against_plan(hours, rate_card).repartition(FILES, "hour_start").write.parquet(f"{folder}/{TABLE}")
         releases.publish(folder)
 
     writer = hourly_delivery(ads).writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)

@@ -198,6 +198,17 @@ def test_hours_of_ad_delivery_survive_a_restart_and_late_rows(spark):
     assert_same_rows(read_ad_fill(spark, f"{base}/out").collect(), want)
 
 
+def test_hours_of_ad_delivery_are_counted_by_many_tasks(spark):
+    base = tempfile.mkdtemp(prefix="lm-adfill-")
+    card = spark.createDataFrame([("rewarded_1", 0.5)], "ad_unit string, fill_rate double").coalesce(1)
+    spark.createDataFrame([_ad("u", "2026-03-05", "ad_request", sec=3600 * n) for n in range(24)], AD_EVENTS).coalesce(1).write.parquet(f"{base}/ads")
+    query = run_ad_fill_monitor(spark, f"{base}/ads", card, f"{base}/out", f"{base}/progress")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in {s.numTasks for s in stages if s}
+    assert read_ad_fill(spark, f"{base}/out").count() == 24
+
+
 @pytest.fixture
 def clean_logs(spark, data_dir):
     """Made-up logs that pass every check, and a function that writes one of them again."""
