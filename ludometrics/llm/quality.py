@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -162,13 +163,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, sample: int
             packed = [feature[a:b].astype("<u4").tobytes() for a, b in zip(at, at[1:])]
             yield batch_of(schema, doc_id=batch.column("doc_id"), label=batch.column("label"), features=packed)
 
-    rows = labelled_sample(docs, labels, "quality", usable, sample).mapInArrow(featured, "doc_id long, label int, features binary").toArrow()
-    order = np.argsort(np.asarray(rows["doc_id"]), kind="stable")
-    truth = np.asarray(rows["label"]).astype(int)[order]
-    if len(set(truth.tolist())) < 2:
-        return None
-    features = [np.frombuffer(b.as_buffer(), "<u4") for b in rows["features"]]  # these share the table's memory
-    return QualityModel([features[i] for i in order], truth)
+    def fit(rows: pa.Table) -> pa.Table:
+        order = np.argsort(np.asarray(rows["doc_id"]), kind="stable")
+        truth = np.asarray(rows["label"]).astype(int)[order]
+        if len(set(truth.tolist())) < 2:
+            return pa.table({"model": pa.array([], pa.binary())})
+        features = [np.frombuffer(b.as_buffer(), "<u4") for b in rows["features"]]  # these share the table's memory
+        return pa.table({"model": pa.array([pickle.dumps(QualityModel([features[i] for i in order], truth))], pa.binary())})
+
+    rows = labelled_sample(docs, labels, "quality", usable, sample).mapInArrow(featured, "doc_id long, label int, features binary")
+    found = rows.groupBy().applyInArrow(fit, "model binary").toArrow()["model"]  # the driver gets the model, not the features
+    return pickle.loads(found[0].as_buffer()) if len(found) else None
 
 
 def quality_scores(docs: DataFrame, model: QualityModel | None, carried: list[str], least: float = 0.0) -> DataFrame:
