@@ -51,5 +51,5 @@ def buying_chances(seen: DataFrame, learn_until: dt.date, score_from: dt.date, s
         scored = new.withColumn("score", F.lit(0.0))
     else:
         model = LogisticRegression(labelCol="label", regParam=0.001).fit(past.select("features", F.col("bought").cast("double").alias("label")))
-        scored = model.transform(new).withColumn("score", vector_to_array("probability")[1])
+        scored = model.transform(new).withColumn("score", F.round(vector_to_array("probability")[1], 12))  # later digits depend on the order of rows
     return scored.select("user_pseudo_id", "first_seen_date", "score", "bought")
